@@ -6,7 +6,7 @@ later ``received_at``, and a delivery appended twice repeats rows exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,3 +61,32 @@ def first_deliveries(landed: DataFrame) -> DataFrame:
     first = landed.groupBy("source_file").agg(F.min("received_at").alias("_first"))
     joined = landed.join(first, "source_file")
     return joined.where(F.col("received_at") == F.col("_first")).drop("_first")
+
+
+def late_readings(landed: DataFrame, kept: DataFrame) -> DataFrame:
+    """Kept readings whose year is below the newest year already landed.
+
+    Files enter in order of first delivery; files with the same first
+    delivery time enter together. ``newest_year`` is the greatest kept year
+    among files that entered strictly earlier. ``kept`` are the kept
+    readings of ``landed``, one row per file line.
+
+    The ordered scan runs over one row per arrival time (not per line); the
+    per-file result joins back to the readings, and the planner broadcasts
+    it when its measured size is small.
+    """
+    entered = landed.groupBy("source_file").agg(F.min("received_at").alias("entered"))
+    file_max = kept.groupBy("source_file").agg(F.max("year").alias("_max_year"))
+    per_arrival = (
+        entered.join(file_max, "source_file", "left")
+        .groupBy("entered")
+        .agg(F.max("_max_year").alias("_arrival_max"))
+    )
+    before = Window.orderBy("entered").rowsBetween(Window.unboundedPreceding, -1)
+    newest = per_arrival.select("entered", F.max("_arrival_max").over(before).alias("newest_year"))
+    per_file = entered.join(newest, "entered").select("source_file", "newest_year")
+    late = kept.join(per_file, "source_file").where(F.col("year") < F.col("newest_year"))
+    return late.select(
+        "source_file", "line_no", "station_id", "year", "newest_year",
+        (F.col("newest_year") - F.col("year")).cast("int").alias("lag"),
+    )

@@ -15,6 +15,7 @@ from stationstats.functions import parsing as P
 from stationstats.operators import aggregates as A
 from stationstats.operators import analytics as N
 from stationstats.operators import batches as B
+from stationstats.operators import clusters as C
 from stationstats.operators import deliveries as D
 from stationstats.operators import lines as L
 from stationstats.operators import quality as Q
@@ -264,10 +265,6 @@ def uncommitted_batches(spark: SparkSession, folder: str) -> DataFrame:
     return B.uncommitted_batches(T.prior_summaries(spark, folder), T.batch_log(spark, folder))
 
 
-def pending_files(spark: SparkSession, folder: str) -> DataFrame:
-    return B.pending_files(D.file_arrivals(_landed(spark, folder)), T.batch_log(spark, folder))
-
-
 def upsert_station_year_store(spark: SparkSession, folder: str) -> DataFrame:
     log = T.batch_log(spark, folder)
     fresh = L.temperature_readings(B.uncovered_lines(_landed(spark, folder), log))
@@ -291,3 +288,16 @@ def format_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_time_series(spark: SparkSession, folder: str) -> DataFrame:
     return R.format_yearly_series(_station_year(spark, folder))
+
+
+def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    landed = _landed(spark, folder)
+    return D.late_readings(landed, L.temperature_readings(landed))
+
+
+def station_climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return C.station_climate_clusters(_station(spark, folder), k=4)
+
+
+def pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    return B.pending_files(D.file_arrivals(_landed(spark, folder)), T.batch_log(spark, folder))
