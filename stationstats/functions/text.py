@@ -31,17 +31,22 @@ def _significant_digits(text: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_replace(digits, r"^0+", ""), r"0+$", ""))
 
 
-def _cuts(m: Column, exp: Column, p: Column) -> Column:
-    """Texts of ``m`` (17 digits, last digit at 10^exp) cut to ``p`` significant
-    digits, rounded down and up; the one nearer to ``m`` comes first."""
-    unit = F.pow(F.lit(10.0), F.lit(_DIGITS) - p).cast("bigint")
+def _cut_pair(m: Column, exp: Column, p: Column) -> tuple[Column, Column, Column]:
+    """``m`` (17 digits, last digit at 10^exp) cut to ``p`` significant digits,
+    rounded down and up, as texts; and whether rounding down is nearer."""
+    unit = F.pow(F.lit(10.0), F.lit(_DIGITS) - p).try_cast("bigint")
     rem = m % unit
     down = m - rem
-    up = down + unit
     tail = F.concat(F.lit("e"), exp.cast("string"))
     down_t = F.concat(down.cast("string"), tail)
-    up_t = F.concat(up.cast("string"), tail)
-    return F.when(rem * 2 < unit, F.array(down_t, up_t)).otherwise(F.array(up_t, down_t))
+    up_t = F.concat((down + unit).cast("string"), tail)
+    return down_t, up_t, rem * 2 < unit
+
+
+def _cuts(m: Column, exp: Column, p: Column) -> Column:
+    """Both cuts of :func:`_cut_pair`, the nearer one first."""
+    down_t, up_t, down_nearer = _cut_pair(m, exp, p)
+    return F.when(down_nearer, F.array(down_t, up_t)).otherwise(F.array(up_t, down_t))
 
 
 def _reads_back(text: Column, magnitude: Column) -> Column:
@@ -51,7 +56,7 @@ def _reads_back(text: Column, magnitude: Column) -> Column:
 def _layout(text: Column) -> Column:
     """Lay out ``<digits>e<exp>`` (exp of the last digit) as Double.toString does."""
     raw = F.regexp_extract(text, r"^([0-9]+)e", 1)
-    last_exp = F.regexp_extract(text, r"e(-?[0-9]+)$", 1).cast("int")
+    last_exp = F.regexp_extract(text, r"e(-?[0-9]+)$", 1).try_cast("int")
     digits = F.regexp_replace(raw, r"0+$", "")
     exp = last_exp + F.length(raw) - 1
     n = F.length(digits)
@@ -78,18 +83,22 @@ def java_double_text(value: Column) -> Column:
     cast_text = value.cast("string")
     magnitude = F.abs(value)
     sci = F.call_function("format_string", F.lit("%.16e"), magnitude)
-    m = F.regexp_replace(F.regexp_extract(sci, r"^([0-9.]+)e", 1), r"\.", "").cast("bigint")
-    exp = F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int") - (_DIGITS - 1)
+    m = F.regexp_replace(F.regexp_extract(sci, r"^([0-9.]+)e", 1), r"\.", "").try_cast("bigint")
+    exp = F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).try_cast("int") - (_DIGITS - 1)
     n = _significant_digits(cast_text)
     finite_nonzero = (~F.isnan(value)) & (magnitude != F.lit(float("inf"))) & (value != 0)
-    shorter = F.exists(_cuts(m, exp, F.least(n - 1, F.lit(_DIGITS))), lambda t: _reads_back(t, magnitude))
+    down_t, up_t, _ = _cut_pair(m, exp, F.least(n - 1, F.lit(_DIGITS)))
+    shorter = _reads_back(down_t, magnitude) | _reads_back(up_t, magnitude)
     needs_fix = finite_nonzero & (n > 1) & shorter
     candidates = F.flatten(
         F.transform(F.sequence(F.lit(1), F.lit(_DIGITS)), lambda p: _cuts(m, exp, p))
     )
-    shortest = F.get(F.filter(candidates, lambda t: _reads_back(t, magnitude)), 0)
+    first = F.slice(F.filter(candidates, lambda t: _reads_back(t, magnitude)), 1, 1)
+    # The layout runs inside the function on the one chosen text, so the
+    # search stays a single expression evaluated only in the rare branch.
+    shortest = F.get(F.transform(first, _layout), 0)
     sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.when(needs_fix, F.concat(sign, _layout(shortest))).otherwise(cast_text)
+    return F.when(needs_fix, F.concat(sign, shortest)).otherwise(cast_text)
 
 
 def text_or_null(value: Column) -> Column:
