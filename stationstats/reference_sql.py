@@ -474,7 +474,3 @@ INCREMENTAL_TIME_SERIES_SQL = "WITH " + _UPSERT + """
 SELECT station_id,
        list({'year': year, 'mean_tmin': mean_tmin, 'mean_tmax': mean_tmax} ORDER BY year) AS series
 FROM store GROUP BY station_id"""
-
-# Streaming queries end in the same tables as their batch counterparts.
-STREAMING_STATION_MEANS_SQL = STATION_MEANS_SQL
-STREAMING_STATION_YEAR_MEANS_SQL = STATION_YEAR_MEANS_SQL
