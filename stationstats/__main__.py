@@ -1,8 +1,10 @@
 """Command line: ``python -m stationstats JOB INPUT_FOLDER OUTPUT_FOLDER``.
 
-JOB is ``station-means`` (first report), ``time-series`` (second report)
-or ``ingest``. INPUT_FOLDER holds the ``obs_lines`` table; OUTPUT_FOLDER
-must not exist for the reports. Run it with ``spark-submit`` on a cluster
+JOB is ``station-means`` (first report), ``time-series`` (second report),
+``ingest`` or ``upsert`` (fold new files into the station-year summary
+store). INPUT_FOLDER holds the ``obs_lines`` table (and, for ``upsert``,
+``prior_summaries`` and ``batch_log``); OUTPUT_FOLDER must not exist for
+the reports. Run it with ``spark-submit`` on a cluster
 or with plain ``python`` for a local session.
 """
 
@@ -14,12 +16,14 @@ from pyspark.sql import SparkSession
 
 from stationstats.plans import ingest as I
 from stationstats.plans import reports as R
+from stationstats.plans import store as ST
 from stationstats.sources import tables as T
 
 JOBS = {
     "station-means": R.station_means_report,
     "time-series": R.station_time_series_report,
     "ingest": I.ingest_observations,
+    "upsert": ST.upsert,
 }
 
 
@@ -34,6 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     landed = T.landed_lines(spark, args.input)
     if args.job == "ingest":
         JOBS[args.job](landed, args.output)
+    elif args.job == "upsert":
+        prior, log = T.prior_summaries(spark, args.input), T.batch_log(spark, args.input)
+        JOBS[args.job](landed, prior, log, args.output)
     else:
         JOBS[args.job](landed, args.output, args.files)
 
