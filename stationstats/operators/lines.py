@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from stationstats.functions import parsing as P
 
@@ -131,15 +132,29 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(LINE_KEY)
 
 
+def distinct_wide_lines(df: DataFrame) -> DataFrame:
+    """:func:`distinct_lines` for rows that carry the line text.
+
+    Grouping on every non-floating column (text included) keeps a hash
+    aggregate, which beats sorting wide rows; floating columns are carried
+    with ``first`` so -0.0 keeps its sign.
+    """
+    floating = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    keys = [c for c in df.columns if c not in floating]
+    if not floating:
+        return df.distinct()
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floating]).select(*df.columns)
+
+
 def file_lines(landed: DataFrame) -> DataFrame:
     """Each distinct file line once, with its text: ``source_file, line_no, line``."""
-    return distinct_lines(landed.select("source_file", "line_no", "line"))
+    return distinct_wide_lines(landed.select("source_file", "line_no", "line"))
 
 
 def line_classes(landed: DataFrame) -> DataFrame:
     """Every file line with its class, reason and parsed station, year, element and value."""
     cls = classify(landed, keep=["source_file", "line_no", "line"])
-    return distinct_lines(
+    return distinct_wide_lines(
         cls.select(
             "source_file", "line_no", "line", "class", "reason",
             "station_id", "year", "element", "value",
@@ -151,7 +166,7 @@ def malformed_records(landed: DataFrame) -> DataFrame:
     """File lines that cannot be parsed, with the first check each fails."""
     cls = classify(landed, keep=["source_file", "line_no", "line"])
     bad = cls.where(F.col("class") == P.MALFORMED)
-    return distinct_lines(bad.select("source_file", "line_no", "line", "reason"))
+    return distinct_wide_lines(bad.select("source_file", "line_no", "line", "reason"))
 
 
 def parsed_lines(landed: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -25,27 +25,28 @@ def _class_is(name: str):
 
 
 def record_counts(landed: DataFrame) -> DataFrame:
-    """Lines read, lines per class, and distinct stations and station-years kept."""
+    """Lines read, lines per class, and distinct stations and station-years kept.
+
+    One pass: file lines are de-duplicated on narrow columns, collapsed to
+    counts per (class, station, year) — a table the size of the station-year
+    grid — and that small table gives every figure.
+    """
     cls = L.classify(landed)
-    per_line = L.distinct_lines(cls.select("source_file", "line_no", "class"))
-    counts = per_line.agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        _count_if(_class_is(P.MALFORMED)).alias("n_malformed"),
-        _count_if(_class_is(P.OTHER_ELEMENT)).alias("n_other_element"),
-        _count_if(_class_is(P.MISSING)).alias("n_missing"),
-        _count_if(_class_is(P.KEPT)).alias("n_kept"),
-    )
-    station_years = (
-        cls.where(_class_is(P.KEPT)).select("station_id", "year").distinct()
-    )
-    groups = station_years.agg(
-        F.count_distinct("station_id").alias("n_stations"),
-        F.count(F.lit(1)).alias("n_station_years"),
-    )
-    return counts.select(
-        "*",
-        groups.select("n_stations").scalar().alias("n_stations"),
-        groups.select("n_station_years").scalar().alias("n_station_years"),
+    per_line = L.distinct_lines(cls.select("source_file", "line_no", "class", "station_id", "year"))
+    groups = per_line.groupBy("class", "station_id", "year").agg(F.count(F.lit(1)).alias("_n"))
+
+    def lines_of(name: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(_class_is(name), F.col("_n"))), F.lit(0)).cast("bigint")
+
+    kept = _class_is(P.KEPT)
+    return groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_lines"),
+        lines_of(P.MALFORMED).alias("n_malformed"),
+        lines_of(P.OTHER_ELEMENT).alias("n_other_element"),
+        lines_of(P.MISSING).alias("n_missing"),
+        lines_of(P.KEPT).alias("n_kept"),
+        F.count_distinct(F.when(kept, F.col("station_id"))).alias("n_stations"),
+        F.count(F.when(kept, F.lit(1))).alias("n_station_years"),
     )
 
 
