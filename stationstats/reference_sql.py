@@ -3,8 +3,8 @@
 Each constant restates one query in plain SQL, independently of the Spark
 code, over views named ``obs_lines``, ``prior_summaries`` and ``batch_log``.
 Tests run both and compare. Queries whose result is an estimate (sketches,
-clustering) or Java-formatted text have no constant here; their tests use a
-brute-force check instead.
+clustering) have no constant here; their tests use a brute-force check
+instead. Java-style number text is rebuilt from DuckDB's shortest digits.
 
 The shared part classifies each distinct file line with the same rules as
 :mod:`stationstats.functions.parsing`, in DuckDB's own functions.
@@ -474,3 +474,83 @@ INCREMENTAL_TIME_SERIES_SQL = "WITH " + _UPSERT + """
 SELECT station_id,
        list({'year': year, 'mean_tmin': mean_tmin, 'mean_tmax': mean_tmax} ORDER BY year) AS series
 FROM store GROUP BY station_id"""
+
+
+def _java_text_ctes(source: str, keys: str) -> str:
+    """CTEs turning ``v`` of ``source`` (with key columns ``keys`` and ``side``)
+    into ``txt``, Java's shortest text of a double, from DuckDB's shortest
+    digits; the last CTE is ``texts``."""
+    return f""",
+t_digits AS (
+    SELECT {keys}, side, v,
+           split_part(CAST(abs(v) AS VARCHAR), 'e', 1) AS mant,
+           CASE WHEN contains(CAST(abs(v) AS VARCHAR), 'e')
+                THEN CAST(split_part(CAST(abs(v) AS VARCHAR), 'e', 2) AS INTEGER) ELSE 0 END AS e10
+    FROM {source}
+    WHERE v IS NOT NULL AND NOT isnan(v) AND isfinite(v) AND v <> 0
+),
+t_parts AS (
+    SELECT *, split_part(mant, '.', 1) AS ip, split_part(mant, '.', 2) AS fp FROM t_digits
+),
+t_sig AS (
+    SELECT *,
+           rtrim(ltrim(ip || fp, '0'), '0') AS d,
+           length(ip) - 1 - (length(ip || fp) - length(ltrim(ip || fp, '0'))) + e10 AS e
+    FROM t_parts
+),
+t_text AS (
+    SELECT {keys}, side,
+           CASE WHEN v < 0 THEN '-' ELSE '' END ||
+           CASE WHEN e >= 7 OR e < -3
+                THEN substr(d, 1, 1) || '.' || CASE WHEN length(d) > 1 THEN substr(d, 2) ELSE '0' END
+                     || 'E' || CAST(e AS VARCHAR)
+                WHEN e >= 0
+                THEN rpad(substr(d, 1, e + 1), CAST(e + 1 AS INTEGER), '0') || '.' ||
+                     CASE WHEN length(d) > e + 1 THEN substr(d, e + 2) ELSE '0' END
+                ELSE '0.' || repeat('0', CAST(-e - 1 AS INTEGER)) || d END AS txt
+    FROM t_sig
+),
+texts AS (
+    SELECT s.{keys.replace(', ', ', s.')}, s.side,
+           coalesce(t.txt,
+                    CASE WHEN s.v IS NULL THEN 'NULL'
+                         WHEN isnan(s.v) THEN 'NaN'
+                         WHEN s.v = CAST('Infinity' AS DOUBLE) THEN 'Infinity'
+                         WHEN s.v = CAST('-Infinity' AS DOUBLE) THEN '-Infinity'
+                         ELSE CAST(s.v AS VARCHAR) END) AS txt
+    FROM {source} s LEFT JOIN t_text t USING ({keys}, side)
+)"""
+
+
+_STATION_SIDES = """,
+station_sides AS (
+    SELECT station_id, 'min' AS side, mean_tmin AS v FROM station
+    UNION ALL
+    SELECT station_id, 'max' AS side, mean_tmax AS v FROM station
+)"""
+
+FORMAT_MEANS_SQL = _W + _STATION_SIDES + _java_text_ctes("station_sides", "station_id") + """
+SELECT station_id,
+       station_id || ', ' || max(txt) FILTER (WHERE side = 'min')
+                  || ', ' || max(txt) FILTER (WHERE side = 'max') AS line
+FROM texts GROUP BY station_id"""
+
+_YEAR_SIDES = """,
+year_sides AS (
+    SELECT station_id, year, 'min' AS side, mean_tmin AS v FROM station_year
+    UNION ALL
+    SELECT station_id, year, 'max' AS side, mean_tmax AS v FROM station_year
+)"""
+
+FORMAT_TIME_SERIES_SQL = _W + _YEAR_SIDES + _java_text_ctes("year_sides", "station_id, year") + """,
+entries AS (
+    SELECT station_id, year,
+           '(' || CAST(year AS VARCHAR) || ', ' || max(txt) FILTER (WHERE side = 'min')
+               || ', ' || max(txt) FILTER (WHERE side = 'max') || ')' AS entry
+    FROM texts GROUP BY station_id, year
+)
+SELECT station_id, station_id || ', [' || string_agg(entry, ', ' ORDER BY year) || ']' AS line
+FROM entries GROUP BY station_id"""
+
+STATION_MEANS_REPORT_SQL = FORMAT_MEANS_SQL
+STATION_TIME_SERIES_REPORT_SQL = FORMAT_TIME_SERIES_SQL
