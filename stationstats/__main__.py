@@ -34,7 +34,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="output folder")
     parser.add_argument("--files", type=int, default=None, help="number of report files")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"stationstats-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"stationstats-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     landed = T.landed_lines(spark, args.input)
     if args.job == "ingest":
         JOBS[args.job](landed, args.output)

@@ -554,3 +554,6 @@ FROM entries GROUP BY station_id"""
 
 STATION_MEANS_REPORT_SQL = FORMAT_MEANS_SQL
 STATION_TIME_SERIES_REPORT_SQL = FORMAT_TIME_SERIES_SQL
+
+# The ingest job's observation table holds every line that is not malformed.
+INGEST_OBSERVATIONS_SQL = PARSE_OBSERVATIONS_SQL
