@@ -47,6 +47,13 @@ valued AS (
                 CASE WHEN regexp_full_match(token, '[+-]?NaN') THEN CAST('NaN' AS DOUBLE)
                      WHEN token IN ('Infinity', '+Infinity') THEN CAST('Infinity' AS DOUBLE)
                      WHEN token = '-Infinity' THEN CAST('-Infinity' AS DOUBLE)
+                     WHEN regexp_matches(token, '^[+-]?0[xX]') THEN
+                          (CASE WHEN starts_with(token, '-') THEN -1.0 ELSE 1.0 END)
+                          * CAST(TRY_CAST('0x' || coalesce(nullif(
+                                regexp_extract(token, '0[xX]([0-9a-fA-F]*)', 1)
+                                || regexp_extract(token, '\.([0-9a-fA-F]*)', 1), ''), '0') AS HUGEINT) AS DOUBLE)
+                          * pow(2.0, TRY_CAST(regexp_extract(token, '[pP]([+-]?[0-9]+)', 1) AS INTEGER)
+                                     - 4 * length(regexp_extract(token, '\.([0-9a-fA-F]*)', 1)))
                      ELSE TRY_CAST(regexp_replace(token, '[fFdD]$', '') AS DOUBLE) END
            END AS parsed
     FROM tested
