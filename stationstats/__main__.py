@@ -18,6 +18,7 @@ from stationstats.plans import ingest as I
 from stationstats.plans import reports as R
 from stationstats.plans import store as ST
 from stationstats.sources import tables as T
+from stationstats.sources.text import scan_lines
 
 JOBS = {
     "station-means": R.station_means_report,
@@ -33,13 +34,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input", help="folder holding the obs_lines table")
     parser.add_argument("output", help="output folder")
     parser.add_argument("--files", type=int, default=None, help="number of report files")
+    parser.add_argument(
+        "--text", action="store_true",
+        help="INPUT_FOLDER holds delivered text files instead of the obs_lines table",
+    )
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName(f"stationstats-{args.job}")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    landed = T.landed_lines(spark, args.input)
+    landed = scan_lines(spark, args.input) if args.text else T.landed_lines(spark, args.input)
     if args.job == "ingest":
         JOBS[args.job](landed, args.output)
     elif args.job == "upsert":

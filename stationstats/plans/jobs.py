@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationstats.plans import ingest as I
 from stationstats.plans import reports as R
+from stationstats.plans import store as ST
 from stationstats.sources import tables as T
 from stationstats.sources.workspace import fresh_dir
 
@@ -33,3 +34,14 @@ def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "ingest")
     I.ingest_observations(T.landed_lines(spark, folder), out)
     return I.read_observations(spark, out)
+
+
+def upsert_station_year_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Run one logged upsert batch into a new store and return the merged store."""
+    out = fresh_dir(spark, "store")
+    ST.upsert(
+        T.landed_lines(spark, folder), T.prior_summaries(spark, folder), T.batch_log(spark, folder), out
+    )
+    return ST.read_store(spark, out).select(
+        "station_id", "year", "tmin_sum", "tmin_count", "tmax_sum", "tmax_count", "mean_tmin", "mean_tmax"
+    )

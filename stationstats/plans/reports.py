@@ -13,12 +13,16 @@ exists.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationstats.functions import parsing as P
 from stationstats.functions.text import text_or_null
 from stationstats.operators import aggregates as A
 from stationstats.operators import lines as L
+from stationstats.sources.workspace import fresh_dir
 
 SEP = ", "
 
@@ -49,10 +53,12 @@ def format_yearly_series(station_year: DataFrame) -> DataFrame:
     return gathered.select("station_id", line.alias("line"))
 
 
-def write_report(report: DataFrame, path: str, num_files: int | None = None) -> None:
+def write_report(
+    report: DataFrame, path: str, num_files: int | None = None, mode: str = "errorifexists"
+) -> None:
     """Write ``line`` as text part files, stations spread by hash, sorted in each file.
 
-    Fails if ``path`` exists. Lines are separated by ``\\n`` only.
+    By default fails if ``path`` exists. Lines are separated by ``\\n`` only.
     """
     spread = report.repartition(num_files, "station_id") if num_files else report.repartition(
         "station_id"
@@ -60,7 +66,7 @@ def write_report(report: DataFrame, path: str, num_files: int | None = None) ->
     (
         spread.sortWithinPartitions("station_id")
         .select("line")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .option("lineSep", "\n")
         .text(path)
     )
@@ -72,15 +78,53 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.substring_index("value", ",", 1).alias("station_id"), F.col("value").alias("line"))
 
 
+QUARANTINE = "_quarantine"
+
+
+def _stage_lines(landed: DataFrame) -> DataFrame:
+    """Classify once; keep kept and malformed file lines in a staged table.
+
+    The table is written to a new folder in the shared checkpoint folder,
+    which cuts the lineage: the report and the quarantine both read it
+    instead of classifying the lines twice. Only malformed lines carry
+    their text.
+    """
+    cls = L.classify(landed, keep=["source_file", "line_no", "line"])
+    wanted = cls.where(F.col("class").isin(P.KEPT, P.MALFORMED))
+    text = F.when(F.col("class") == P.MALFORMED, F.col("line")).alias("line")
+    staged = L.distinct_lines(
+        wanted.select(
+            "source_file", "line_no", text, "class", "reason",
+            "station_id", "year", "element", "value",
+        )
+    )
+    path = fresh_dir(landed.sparkSession, "staged-lines")
+    staged.write.parquet(path)
+    return landed.sparkSession.read.parquet(path)
+
+
+def _run_report(landed: DataFrame, output: str, render, num_files: int | None) -> None:
+    staged = _stage_lines(landed)
+    readings = staged.where(F.col("class") == P.KEPT).select(*L.OBSERVATION_COLUMNS)
+    # The report write fails if the folder exists, before anything else lands there.
+    write_report(render(readings), output, num_files)
+    bad = staged.where(F.col("class") == P.MALFORMED).select("source_file", "line_no", "line", "reason")
+    bad.write.mode("errorifexists").parquet(os.path.join(output, QUARANTINE))
+
+
 def station_means_report(landed: DataFrame, output: str, num_files: int | None = None) -> None:
-    """Whole first job: landed lines to the station-means report folder."""
-    means = A.station_means(L.temperature_readings(landed))
-    write_report(format_means(means), output, num_files)
+    """Whole first job: landed lines to the station-means report folder.
+
+    Fails if ``output`` exists. Malformed lines go to ``output/_quarantine``.
+    """
+    _run_report(landed, output, lambda r: format_means(A.station_means(r)), num_files)
 
 
 def station_time_series_report(
     landed: DataFrame, output: str, num_files: int | None = None
 ) -> None:
-    """Whole second job: landed lines to the station time-series report folder."""
-    yearly = A.station_year_means(L.temperature_readings(landed))
-    write_report(format_yearly_series(yearly), output, num_files)
+    """Whole second job: landed lines to the station time-series report folder.
+
+    Fails if ``output`` exists. Malformed lines go to ``output/_quarantine``.
+    """
+    _run_report(landed, output, lambda r: format_yearly_series(A.station_year_means(r)), num_files)

@@ -64,3 +64,10 @@ def test_ingest_rerun_is_unchanged(spark, sf0001):
     assert diff_rows(first, Q.parse_observations(spark, sf0001).collect()) == []
     counts = spark.read.parquet(os.path.join(out, I.COUNTS)).collect()
     assert diff_rows(counts, Q.record_counts(spark, sf0001).collect()) == []
+
+
+def test_report_job_quarantines_malformed_lines(spark, sf0001):
+    out = fresh_dir(spark, "report-quarantine")
+    R.station_means_report(T.landed_lines(spark, sf0001), out)
+    bad = spark.read.parquet(os.path.join(out, R.QUARANTINE))
+    assert diff_rows(bad.collect(), Q.malformed_records(spark, sf0001).collect()) == []
