@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationstats.operators import aggregates as A
+from stationstats.operators import lines as L
 from stationstats.plans import ingest as I
 from stationstats.plans import reports as R
 from stationstats.plans import store as ST
@@ -45,3 +47,11 @@ def upsert_station_year_store(spark: SparkSession, folder: str) -> DataFrame:
     return ST.read_store(spark, out).select(
         "station_id", "year", "tmin_sum", "tmin_count", "tmax_sum", "tmax_count", "mean_tmin", "mean_tmax"
     )
+
+
+def write_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the station-means report lines with the report writer; read them back."""
+    out = fresh_dir(spark, "report")
+    means = A.station_means(L.temperature_readings(T.landed_lines(spark, folder)))
+    R.write_report(R.format_means(means), out)
+    return R.read_report(spark, out)
