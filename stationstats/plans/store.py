@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +37,13 @@ LOG_SCHEMA = "batch_id bigint, status string, logged_at timestamp, source_files
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if os.path.exists(path) or "://" in path:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            pass
-    return spark.createDataFrame([], schema)
+    """The table at ``path``, or an empty one before the first run wrote it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def _summary_schema() -> str:
