@@ -19,12 +19,24 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationstats.sources.workspace import fresh_dir
 
-def scan_lines(spark: SparkSession, path: str, received_at: str = "modification_time") -> DataFrame:
+
+# Largest number of read splits whose offset table is broadcast (about
+# 100 bytes a row); beyond it the offsets join by a shuffle.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
+def scan_lines(spark: SparkSession, path: str, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
     """``source_file, line_no, line, received_at`` for every line under ``path``.
 
     ``source_file`` is the file path relative to ``path``; ``received_at``
     is the file's modification time, standing for when it landed.
+
+    The per-split offsets are written to the shared folder first (one row
+    per read split, a small table), counted, and broadcast to the lines
+    when there are at most ``max_broadcast_splits`` of them, so the lines
+    themselves are never shuffled; beyond that the join shuffles.
     """
     raw = (
         spark.read.option("lineSep", "\n")
@@ -45,7 +57,11 @@ def scan_lines(spark: SparkSession, path: str, received_at: str = "modification_
     offsets = blocks.select(
         "_path", "_block", "_first_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = raw.join(offsets, ["_path", "_block"])
+    staged = fresh_dir(spark, "line-offsets")
+    offsets.write.parquet(staged)
+    offsets = spark.read.parquet(staged)
+    side = F.broadcast(offsets) if offsets.count() <= max_broadcast_splits else offsets
+    numbered = raw.join(side, ["_path", "_block"])
     # Path part of the file's URI, minus the scanned folder and a slash.
     file_part = F.regexp_replace("_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     root = _path_part(path)

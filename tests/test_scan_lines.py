@@ -7,11 +7,16 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from stationstats.sources.text import scan_lines
 from stationstats.sources.workspace import fresh_dir
 
 
-def test_line_numbers_across_blocks(spark):
+
+
+@pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
+def test_line_numbers_across_blocks(spark, max_broadcast):
     root = fresh_dir(spark, "scan-test")
     os.makedirs(os.path.join(root, "by_year", "1990"))
     contents = {
@@ -24,7 +29,8 @@ def test_line_numbers_across_blocks(spark):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        got = {(r.source_file, r.line_no): r.line for r in scan_lines(spark, root).collect()}
+        rows = scan_lines(spark, root, max_broadcast_splits=max_broadcast).collect()
+        got = {(r.source_file, r.line_no): r.line for r in rows}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = {(f, i + 1): text for f, lines in contents.items() for i, text in enumerate(lines)}
