@@ -13,8 +13,6 @@ from stationstats.sources.text import scan_lines
 from stationstats.sources.workspace import fresh_dir
 
 
-
-
 @pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
 def test_line_numbers_across_blocks(spark, max_broadcast):
     root = fresh_dir(spark, "scan-test")
