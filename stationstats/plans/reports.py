@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationstats.functions import parsing as P
@@ -53,6 +53,26 @@ def format_yearly_series(station_year: DataFrame) -> DataFrame:
     return gathered.select("station_id", line.alias("line"))
 
 
+def format_time_series(series: DataFrame) -> DataFrame:
+    """``station_id, line`` from a ``station_id, series`` table (see
+    :func:`stationstats.operators.aggregates.station_time_series`).
+
+    Same text as :func:`format_yearly_series`, rendered element by element
+    inside the array; prefer :func:`format_yearly_series` when the flat
+    station-year rows are at hand.
+    """
+
+    def entry(e: Column) -> Column:
+        return F.concat(
+            F.lit("("), e["year"].cast("string"), F.lit(SEP), text_or_null(e["mean_tmin"]),
+            F.lit(SEP), text_or_null(e["mean_tmax"]), F.lit(")"),
+        )
+
+    body = F.array_join(F.transform("series", entry), SEP)
+    line = F.concat(F.col("station_id"), F.lit(SEP + "["), body, F.lit("]"))
+    return series.select("station_id", line.alias("line"))
+
+
 def write_report(
     report: DataFrame, path: str, num_files: int | None = None, mode: str = "errorifexists"
 ) -> None:

@@ -123,3 +123,17 @@ def test_time_series_structure(spark):
     series = {r.station_id: r.series for r in A.station_time_series(readings).collect()}
     assert [e.year for e in series["A"]] == [1991, 1993]
     assert series["A"][1].mean_tmin is None and series["A"][1].mean_tmax == 40.0
+
+
+def test_series_table_renders_like_flat_rows(spark, sf0001):
+    from compare import diff_rows
+
+    from stationstats.sources import tables as T
+
+    readings = L.temperature_readings(T.landed_lines(spark, sf0001))
+    from_series = R.format_time_series(A.station_time_series(readings))
+    from_rows = R.format_yearly_series(A.station_year_means(readings))
+    assert diff_rows(from_series.collect(), from_rows.collect()) == []
+    fixture = L.temperature_readings(_first_fixture(spark))
+    got = {r.station_id: r.line for r in R.format_time_series(A.station_time_series(fixture)).collect()}
+    assert got == Q2_EXPECTED
