@@ -43,229 +43,282 @@ def _station(spark: SparkSession, folder: str) -> DataFrame:
 # Lines, classes and readings.
 
 def line_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file line with its class, malformed reason and parsed station, year, element and value."""
     return L.line_classes(_landed(spark, folder))
 
 
 def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """File lines that cannot be parsed, with the first check each fails."""
     return L.malformed_records(_landed(spark, folder))
 
 
 def parse_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed observations of every line that is not malformed, any element."""
     return L.parse_observations(_landed(spark, folder))
 
 
 def filter_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations of TMAX and TMIN only, in any letter case of the code."""
     return L.filter_elements(L.parse_observations(_landed(spark, folder)))
 
 
 def drop_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations whose value is not the missing-value sentinel -9999."""
     return L.drop_missing(L.parse_observations(_landed(spark, folder)))
 
 
 def temperature_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept readings: parsed, TMAX or TMIN, not missing; one row per file line."""
     return _readings(spark, folder)
 
 
 # Means and summaries.
 
 def station_means(spark: SparkSession, folder: str) -> DataFrame:
+    """First report's numbers: mean minimum and maximum temperature per station."""
     return _station(spark, folder)
 
 
 def station_year_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean minimum and maximum temperature per station and year."""
     return _station_year(spark, folder)
 
 
 def station_time_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Second report's numbers: each station's yearly means in ascending year order."""
     return A.station_time_series(_readings(spark, folder))
 
 
 def summarize_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Mergeable sums and counts of TMIN and TMAX readings per station."""
     return A.summarize(_readings(spark, folder), ["station_id"])
 
 
 def summarize_station_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mergeable sums and counts per station and year, the storable partial result."""
     return A.summarize(_readings(spark, folder), ["station_id", "year"])
 
 
 def summarize_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums and counts per delivered file and station, as separate batches would write them."""
     return A.summarize(_readings(spark, folder), ["source_file", "station_id"])
 
 
 def merge_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored batch summaries added up per station and year, with count-weighted means."""
     return A.merge_summaries(T.prior_summaries(spark, folder), ["station_id", "year"])
 
 
 def means_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Means per station and year, per station, and overall, in one table."""
     return A.means_rollup(_readings(spark, folder))
 
 
 def country_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Means per country (first two characters of the station id) and its station count."""
     return A.country_means(_readings(spark, folder))
 
 
 def decade_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Means per station and decade."""
     return A.decade_means(_readings(spark, folder))
 
 
 def station_month_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Means per station and calendar month, pooled over years."""
     r = _readings(spark, folder, ["date"]).withColumn("month", P.month_of(F.col("date")))
     return A.station_month_means(r)
 
 
 def year_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading-weighted means per year over all stations, and how many stations reported."""
     return A.year_means(_readings(spark, folder))
 
 
 def diurnal_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean maximum minus mean minimum per station and year, where both are known."""
     return A.diurnal_range(_station_year(spark, folder))
 
 
 def station_year_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest TMIN and highest TMAX reading per station and year."""
     return A.station_year_extremes(_readings(spark, folder))
 
 
 def flagged_excluded_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Station means without readings that carry a quality flag, and the flagged count."""
     return A.flagged_excluded_means(_readings(spark, folder, ["qflag"]))
 
 
 def stations_missing_side(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations that never reported TMIN or never reported TMAX."""
     return A.stations_missing_side(_station(spark, folder))
 
 
 def one_sided_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-years with only minimum or only maximum readings."""
     return A.one_sided_years(_station_year(spark, folder))
 
 
 def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: span of years, years with each side, and gap years."""
     return A.station_year_coverage(_station_year(spark, folder))
 
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, the years missing between its first and last year with readings."""
     return A.series_gaps(_station_year(spark, folder))
 
 
 # Rankings, trends and distributions.
 
 def warmest_stations_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stations with the highest finite mean maximum temperature."""
     return N.warmest_stations(_station(spark, folder), 10)
 
 
 def station_year_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's years ranked from warmest to coolest mean maximum."""
     return N.station_year_rank(_station_year(spark, folder))
 
 
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in yearly mean maximum since the station's previous year with one."""
     return N.year_over_year_change(_station_year(spark, folder))
 
 
 def moving_average_tmax(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-year trailing average of yearly mean maximum per station."""
     return N.moving_average_tmax(_station_year(spark, folder), 5)
 
 
 def tmax_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares trend of yearly mean maximum per station with ten or more years."""
     return N.tmax_trend(_station_year(spark, folder), 10)
 
 
 def tmax_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's mean maximum against the station's long-term normal."""
     return N.tmax_anomalies(_station_year(spark, folder))
 
 
 def mean_tmax_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations per one-degree bin of mean maximum temperature."""
     return N.mean_tmax_histogram(_station(spark, folder))
 
 
 def station_median_tmax(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median of each station's TMAX readings."""
     return N.station_median_tmax(_readings(spark, folder))
 
 
 def temperature_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept readings more than five standard deviations from their station's mean."""
     return N.temperature_outliers(_readings(spark, folder))
 
 
 def annual_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the highest TMAX and lowest TMIN reading and the stations holding them."""
     return N.annual_records(_readings(spark, folder))
 
 
 # Sketches.
 
 def approx_station_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct stations with a kept reading (HyperLogLog)."""
     # Distinct counting ignores repeated lines, so no de-duplication is needed.
     kept = L.classify(_landed(spark, folder)).where(F.col("class") == P.KEPT)
     return S.approx_station_count(kept)
 
 
 def approx_tmax_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of TMAX readings per station."""
     return S.approx_tmax_quantiles(_readings(spark, folder))
 
 
 def heavy_hitter_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations holding about 1% or more of all parsed lines, with estimated counts."""
     return S.heavy_hitters(L.parsed_lines(_landed(spark, folder)), "station_id", 0.01)
 
 
 # Line quality.
 
 def record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines read, lines per class, and distinct stations and station-years kept."""
     return Q.record_counts(_landed(spark, folder))
 
 
 def malformed_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed lines per reason and the files they touch."""
     return Q.malformed_by_reason(L.malformed_records(_landed(spark, folder)))
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: lines per class and the stations its kept lines feed."""
     return Q.file_quality_report(_landed(spark, folder))
 
 
 def element_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed lines per element code exactly as written, exposing case and spacing variants."""
     return Q.element_census(L.parsed_lines(_landed(spark, folder), ["element_raw"]))
 
 
 def year_element_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed lines per year and element, with missing values."""
     return Q.year_element_counts(L.parsed_lines(_landed(spark, folder)))
 
 
 def station_reading_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: parsed lines, other elements, missing and kept, and the missing share."""
     return Q.station_reading_counts(L.parsed_lines(_landed(spark, folder), ["class"]))
 
 
 def quality_flag_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept readings per element and quality flag."""
     return Q.quality_flag_census(_readings(spark, folder, ["qflag"]))
 
 
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Station, date and element combinations reported more than once, and whether copies differ."""
     return Q.duplicate_readings(_readings(spark, folder, ["date"]))
 
 
 def case_colliding_station_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Station ids equal up to case and surrounding white space, kept apart by the jobs."""
     return Q.case_colliding_station_ids(_readings(spark, folder))
 
 
 def min_above_max_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Station days whose reported minimum exceeds the reported maximum."""
     return Q.min_above_max_days(_readings(spark, folder, ["date"]))
 
 
 # Deliveries and arrival order.
 
 def dedupe_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file line with its text and the earliest time it landed."""
     return D.dedupe_deliveries(_landed(spark, folder))
 
 
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: deliveries, first and last landing, rows, lines and exact repeats."""
     return D.delivery_audit(_landed(spark, folder))
 
 
 # Stored summaries and batches.
 
 def compact_summary_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored summaries of committed batches compacted to one row per station and year."""
     return B.compact_summary_store(T.prior_summaries(spark, folder), T.batch_log(spark, folder))
 
 
 def uncommitted_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches whose stored summaries must be discarded, started or unlogged."""
     return B.uncommitted_batches(T.prior_summaries(spark, folder), T.batch_log(spark, folder))
 
 
 def upsert_station_year_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Committed stored summaries merged with summaries of the files not yet covered."""
     log = T.batch_log(spark, folder)
     fresh = L.temperature_readings(B.uncovered_lines(_landed(spark, folder), log))
     new = A.summarize(fresh, ["station_id", "year"])
@@ -273,31 +326,38 @@ def upsert_station_year_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_station_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Station means answered from the merged station-year store."""
     return B.store_station_means(upsert_station_year_store(spark, folder))
 
 
 def incremental_time_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's yearly series answered from the merged station-year store."""
     return A.series_of(upsert_station_year_store(spark, folder))
 
 
 # Report text.
 
 def format_means(spark: SparkSession, folder: str) -> DataFrame:
+    """First report's text line per station: ``ID, min, max``."""
     return R.format_means(_station(spark, folder))
 
 
 def format_time_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Second report's text line per station: ``ID, [(year, min, max), ...]``."""
     return R.format_yearly_series(_station_year(spark, folder))
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept readings whose year is below the newest year already landed, with the lag."""
     landed = _landed(spark, folder)
     return D.late_readings(landed, L.temperature_readings(landed))
 
 
 def station_climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations grouped into four climate types by their mean temperatures (k-means)."""
     return C.station_climate_clusters(_station(spark, folder), k=4)
 
 
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files that no committed batch covers, which a restarted ingest must read."""
     return B.pending_files(D.file_arrivals(_landed(spark, folder)), T.batch_log(spark, folder))
