@@ -8,7 +8,7 @@ skip that de-duplication and only aggregate the distinct keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.functions import parsing as P
@@ -16,11 +16,11 @@ from stationstats.operators import lines as L
 from stationstats.operators.aggregates import TMAX, TMIN, side
 
 
-def _count_if(cond) -> F.Column:
+def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _class_is(name: str):
+def _class_is(name: str) -> Column:
     return F.col("class") == name
 
 
@@ -35,7 +35,7 @@ def record_counts(landed: DataFrame) -> DataFrame:
     per_line = L.distinct_lines(cls.select("source_file", "line_no", "class", "station_id", "year"))
     groups = per_line.groupBy("class", "station_id", "year").agg(F.count(F.lit(1)).alias("_n"))
 
-    def lines_of(name: str) -> F.Column:
+    def lines_of(name: str) -> Column:
         return F.coalesce(F.sum(F.when(_class_is(name), F.col("_n"))), F.lit(0)).cast("bigint")
 
     kept = _class_is(P.KEPT)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationstats.functions import parsing as P
@@ -60,7 +60,7 @@ def ingest_observations(landed: DataFrame, output: str) -> None:
     )
     quarantine.write.mode("overwrite").parquet(os.path.join(output, QUARANTINE))
 
-    def count_if(name: str) -> F.Column:
+    def count_if(name: str) -> Column:
         return F.count(F.when(F.col("class") == name, F.lit(1)))
 
     kept = lines.where(F.col("class") == P.KEPT)
