@@ -93,9 +93,21 @@ def upsert_station_year_store(
     return with_means(add_summaries(both, ["station_id", "year"]))
 
 
-def uncovered_lines(landed: DataFrame, log: DataFrame) -> DataFrame:
-    """Landed rows of files that no committed batch covers."""
-    return landed.join(covered_files(log), "source_file", "left_anti")
+# Largest number of covered files broadcast to filter landed rows (a file
+# name is well under 1 KB); beyond it the filter joins by a shuffle.
+MAX_BROADCAST_FILES = 1_000_000
+
+
+def uncovered_lines(landed: DataFrame, log: DataFrame, max_broadcast: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """Landed rows of files that no committed batch covers.
+
+    The covered files come from the batch log, a small table, so counting
+    them is cheap; up to ``max_broadcast`` of them are broadcast and the raw
+    rows are filtered where they are read, without a shuffle.
+    """
+    covered = covered_files(log)
+    side = F.broadcast(covered) if covered.count() <= max_broadcast else covered
+    return landed.join(side, "source_file", "left_anti")
 
 
 def store_station_means(store: DataFrame) -> DataFrame:
