@@ -42,3 +42,15 @@ def test_stopped_batch_is_redone_once(spark, sf001):
     ST.upsert(landed, prior, log, out)
     expected = Q.upsert_station_year_store(spark, sf001).collect()
     assert diff_rows(ST.read_store(spark, out).collect(), expected) == []
+
+
+def test_covered_file_filter_same_with_and_without_broadcast(spark, sf001):
+    from stationstats.operators import batches as B
+
+    landed, log = T.landed_lines(spark, sf001), T.batch_log(spark, sf001)
+    broadcast = B.uncovered_lines(landed, log).select("source_file", "line_no", "received_at")
+    shuffled = B.uncovered_lines(landed, log, max_broadcast=0).select("source_file", "line_no", "received_at")
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert diff_rows(broadcast.collect(), shuffled.collect()) == []
+    covered = {r.source_file for r in B.covered_files(log).collect()}
+    assert covered and not ({r.source_file for r in broadcast.select("source_file").distinct().collect()} & covered)
