@@ -48,7 +48,9 @@ def format_yearly_series(station_year: DataFrame) -> DataFrame:
     )
     rows = station_year.select("station_id", F.struct("year", entry.alias("text")).alias("e"))
     gathered = rows.groupBy("station_id").agg(F.sort_array(F.collect_list("e")).alias("_es"))
-    body = F.array_join(F.transform("_es", lambda e: e["text"]), SEP)
+    # Taking the text field of every element is a plain field extraction
+    # (generated code), not a per-element lambda.
+    body = F.array_join(F.col("_es")["text"], SEP)
     line = F.concat(F.col("station_id"), F.lit(SEP + "["), body, F.lit("]"))
     return gathered.select("station_id", line.alias("line"))
 
