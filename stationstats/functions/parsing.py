@@ -1,8 +1,8 @@
 """Column expressions that read one delivered weather line.
 
 A delivered line is ``station_id,YYYYMMDD,element,value[,mflag,qflag,sflag,time,...]``.
-The rules follow how a Java program splits and parses such a line, so the
-results match reports written by the original batch jobs:
+The rules are those of a Java program that splits and parses the line, so
+numbers and fields read exactly as Java reads them:
 
 * fields are split at every comma; quotes mean nothing;
 * trailing empty fields do not count (``"a,b,c,,,"`` has three fields);
