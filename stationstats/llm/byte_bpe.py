@@ -23,7 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationstats.llm.word_blocks import BLOCK_CHARS, block_words, deal_blocks, rebuild_documents
+from stationstats.llm.word_blocks import (
+    BLOCK_CHARS,
+    bucket_lists,
+    deal_blocks,
+    pack_numbers,
+    rebuild_documents,
+    unpack_numbers,
+    unpack_words,
+)
 
 #: Contractions, words, numbers and punctuation with one leading space, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,45 +59,50 @@ def encode(
 
         return regex.findall(pattern, text)
 
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tiktoken import Encoding
 
         encoding = Encoding("ranks", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
-        last, ids = None, b""
+        current, known = None, {}
         for batch in batches:
-            out = []
-            for word in batch.column(0).to_pylist():
-                if word != last:
-                    last, ids = word, np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(2), pa.array(out, pa.binary())], ["block", "number", "ids"]
-            )
-
-    def rebuild(words: pa.Table, numbers: np.ndarray, lengths: np.ndarray) -> list[pa.Array]:
-        return [_join_pieces(words["ids"].to_pylist(), numbers, lengths, 4)]
+            packed = []
+            for bucket, words in zip(batch["bucket"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                if bucket != current:
+                    current, known = bucket, {}
+                pieces = []
+                for word in unpack_words(words):
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4")
+                    pieces.append(ids)
+                sizes = pack_numbers(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+                packed.append(len(sizes).to_bytes(4, "little") + sizes + pack_numbers(np.concatenate(pieces)))
+            columns = [batch["block"], batch["bucket"], pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "values"])
+
+    def rebuild(values: list[bytes], places: np.ndarray, lengths: np.ndarray) -> list[pa.Array]:
+        ends = [4 + int.from_bytes(v[:4], "little") for v in values]
+        none = np.zeros(0, np.int64)
+        sizes = np.concatenate([none, *(unpack_numbers(v[4:end]) for v, end in zip(values, ends, strict=True))])
+        ids = np.concatenate([none, *(unpack_numbers(v[end:]) for v, end in zip(values, ends, strict=True))])
+        return [_join_pieces(ids.astype("<u4"), sizes, places, lengths)]
 
     blocks = deal_blocks(docs.select("doc_id", "text", F.lit(False).alias("counted")), split, block_chars)
-    words = block_words(blocks).select("word", "block", "number")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        encode_words, "block bigint, number int, ids binary"
-    )
+    lists = bucket_lists(blocks).select("block", "bucket", "words").repartition("bucket").sortWithinPartitions("bucket")
+    encoded = lists.mapInArrow(encode_lists, "block bigint, bucket int, values binary")
     return rebuild_documents(blocks, encoded, rebuild, "ids binary")
 
 
-def _join_pieces(pieces: list[bytes], numbers: np.ndarray, lengths: np.ndarray, width: int) -> pa.Array:
-    """For each document, the pieces that its numbers name, put together."""
-    flat = np.frombuffer(b"".join(pieces), f"V{width}") if width > 1 else np.frombuffer(b"".join(pieces), np.uint8)
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // width
+def _join_pieces(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """For each document, the ids of the words at its places, put together."""
     starts = np.cumsum(sizes) - sizes
     ends = np.cumsum(lengths)
     joined = []
     for begin, end in zip((ends - lengths).tolist(), ends.tolist(), strict=True):
-        own = numbers[begin:end]
+        own = places[begin:end]
         size = sizes[own]
         before = np.cumsum(size) - size
-        places = np.repeat(starts[own] - before, size) + np.arange(size.sum())
-        joined.append(flat[places].tobytes())
+        joined.append(ids[np.repeat(starts[own] - before, size) + np.arange(size.sum())].tobytes())
     return pa.array(joined, pa.binary())
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationstats.llm import byte_bpe, simhash
+from stationstats.llm import byte_bpe, language_id, line_templates, simhash, source_mixing, suffix_tree
 from stationstats.sources.tables import read_table
 
 
@@ -28,3 +28,33 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded with the public 50k vocabulary, and decoded again."""
     ranks = byte_bpe.read_ranks(byte_bpe.default_ranks_file())
     return byte_bpe.round_trip(read_table(spark, folder, "documents"), ranks)
+
+
+def suffix_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability by a suffix tree learned from nine tenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    scored = suffix_tree.score_texts(docs.select("doc_id", "text", (~held_out).alias("counted")))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, as learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    machines = language_id.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), machines).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's slot in a mix of all sources by balanced weights."""
+    return source_mixing.mix_sources(read_table(spark, folder, "documents").select("doc_id", "source"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that recur across documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs)

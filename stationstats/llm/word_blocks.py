@@ -1,12 +1,15 @@
 """Documents as numbered words, so that each distinct word is handled once.
 
 Most words of a corpus repeat. Each task deals its documents into blocks of
-bounded size. A block lists its distinct words once and keeps every document
-as the positions' word numbers. The words of all blocks then meet in one
-shuffle, where each distinct word gets its value; the values go back to the
-blocks that hold the word, and every document is put together again by
-position. The text itself is never shuffled, and a word in every document
-adds one row per block, not one per document.
+bounded size. A block keeps every document as the numbers of its words by
+position, and lists its distinct words once, dealt into buckets by hash. All
+lists of a bucket meet in one shuffle, where each distinct word gets its
+value; the values go back to the blocks, and every document is put together
+again by position. The text itself is never shuffled, and a word that is in
+every document is listed once per block, not once per document.
+
+Word numbers, lists and values travel as compressed columns of bytes, since
+they are most of what the job writes.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,43 +31,48 @@ from stationstats.llm.staging import stage
 #: Characters of text in a block, at most, unless one document is longer.
 BLOCK_CHARS = 32_000_000
 
+#: Buckets for each shuffle partition. One task holds the distinct words of
+#: one bucket, so more shuffle partitions mean less memory in each task.
+BUCKETS_PER_PARTITION = 4
+
 BLOCK_SCHEMA = (
-    "block bigint, words array<string>, counts array<bigint>, "
-    "doc_ids array<bigint>, lengths array<bigint>, numbers binary"
+    "block bigint, doc_ids array<bigint>, lengths array<bigint>, numbers binary, places binary, "
+    "lists array<struct<bucket:int,words:binary,counts:binary>>"
 )
 
 
 def deal_blocks(docs: DataFrame, split: Callable[[str], list[str]], block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Staged blocks of the documents ``doc_id, text, counted``.
 
-    ``counts`` holds how often each of the block's ``words`` occurs in its
+    ``counts`` in a list holds how often each word occurs in the block's
     ``counted`` documents. A null text has no words.
     """
+    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        blocks, block, chars = count(first), _Block(), 0
+        blocks, block, chars = count(TaskContext.get().partitionId() << 32), _Block(), 0
         for batch in batches:
-            columns = (batch.column(i) for i in range(3))
-            for doc_id, text, counted in zip(*columns, strict=True):
+            for doc_id, text, counted in zip(*(batch.column(i) for i in range(3)), strict=True):
                 text = text.as_py() or ""
                 if chars and chars + len(text) > block_chars:
-                    yield block.record(next(blocks))
+                    yield block.record(next(blocks), buckets)
                     block, chars = _Block(), 0
                 block.add(doc_id.as_py(), split(text), counted.as_py())
                 chars += len(text) + 1
         if chars:
-            yield block.record(next(blocks))
+            yield block.record(next(blocks), buckets)
 
     return stage(docs.select("doc_id", "text", "counted").mapInArrow(deal, BLOCK_SCHEMA), "word-blocks")
 
 
 class _Block:
+    """Documents of a block while it fills up."""
+
     def __init__(self) -> None:
         self.numbers: dict[str, int] = defaultdict(count().__next__)
         self.docs: list[tuple[int | None, int]] = []
-        self.counted: list[np.ndarray] = []
-        self.rows: list[np.ndarray] = []
+        self.rows = [np.zeros(0, np.uint32)]
+        self.counted = [np.zeros(0, np.uint32)]
 
     def add(self, doc_id: int | None, words: list[str], counted: bool) -> None:
         row = np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words))
@@ -72,54 +81,122 @@ class _Block:
         if counted:
             self.counted.append(row)
 
-    def record(self, number: int) -> pa.RecordBatch:
-        counts = np.bincount(np.concatenate(self.counted or [np.zeros(0, np.uint32)]), minlength=len(self.numbers))
+    def record(self, block: int, buckets: int) -> pa.RecordBatch:
+        words = list(self.numbers)
+        rows = np.concatenate(self.rows)
+        # Frequent words get small numbers, which pack best.
+        by_use = np.argsort(-np.bincount(rows, minlength=len(words)), kind="stable")
+        rank = np.empty(len(words), np.uint32)
+        rank[by_use] = np.arange(len(words))
+        bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int32, len(words))
+        listed = pa.table({"bucket": bucket, "word": pa.array(words, pa.string())})
+        order = pc.sort_indices(listed, sort_keys=[("bucket", "ascending"), ("word", "ascending")]).to_numpy()
+        place = np.empty(len(words), np.uint32)
+        place[rank[order]] = np.arange(len(words))
+        counts = np.bincount(np.concatenate(self.counted), minlength=len(words))[order]
+        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+        lists = [
+            {
+                "bucket": int(bucket[order[a]]),
+                "words": pack_pieces([words[i].encode() for i in order[a:b]]),
+                "counts": pack_numbers(counts[a:b]),
+            }
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)
+        ]
         ids, lengths = zip(*self.docs, strict=True)
-        values = [number, list(self.numbers), counts, list(ids), list(lengths), pack_numbers(np.concatenate(self.rows))]
-        types = [pa.int64(), pa.list_(pa.string()), *[pa.list_(pa.int64())] * 3, pa.binary()]
-        names = ["block", "words", "counts", "doc_ids", "lengths", "numbers"]
-        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
+        row = {
+            "block": block,
+            "doc_ids": ids,
+            "lengths": lengths,
+            "numbers": pack_numbers(rank[rows]),
+            "places": pack_numbers(place),
+            "lists": lists,
+        }
+        return pa.RecordBatch.from_pylist([row], _arrow_schema())
+
+
+def _arrow_schema() -> pa.Schema:
+    ids = pa.list_(pa.int64())
+    lists = pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.binary()), ("counts", pa.binary())]))
+    fields = [("doc_ids", ids), ("lengths", ids), ("numbers", pa.binary()), ("places", pa.binary()), ("lists", lists)]
+    return pa.schema([("block", pa.int64()), *fields])
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Word numbers as compressed bytes: lowest bytes first, then the next ones."""
-    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Numbers below 2**32 as compressed bytes, small ones in one byte.
+
+    First bytes, second bytes and so on are kept apart. A first byte below
+    192 is the number, below 248 it has one more byte, else four more.
+    """
+    numbers = numbers.astype(np.int64)
+    middle, large = (numbers >= 192) & (numbers < 14528), numbers >= 14528
+    first = np.where(large, 248, np.where(middle, 192 + ((numbers - 192) >> 8), numbers)).astype(np.uint8)
+    second = ((numbers[middle] - 192) & 255).astype(np.uint8)
+    rest = numbers[large].astype("<u4").view(np.uint8).reshape(-1, 4).T
+    head = np.array([len(numbers), len(second)], "<i8").tobytes()
+    return zlib.compress(head + first.tobytes() + second.tobytes() + rest.tobytes(), 1)
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:
-    """The word numbers that :func:`pack_numbers` was given."""
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    """The numbers that :func:`pack_numbers` was given."""
+    octets = np.frombuffer(zlib.decompress(packed), np.uint8)
+    n, m = octets[:16].view("<i8").tolist()
+    numbers = octets[16 : 16 + n].astype(np.int64)
+    middle, large = (numbers >= 192) & (numbers < 248), numbers == 248
+    numbers[middle] = ((numbers[middle] - 192) << 8) + octets[16 + n : 16 + n + m] + 192
+    rest = octets[16 + n + m :].reshape(4, -1).T
+    numbers[large] = np.ascontiguousarray(rest).view("<u4").ravel()
+    return numbers
+
 
+def pack_pieces(pieces: list[bytes]) -> bytes:
+    """Byte strings as one compressed column; see :func:`unpack_pieces`."""
+    sizes = pack_numbers(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+    return len(sizes).to_bytes(4, "little") + sizes + zlib.compress(b"".join(pieces), 1)
 
-def block_words(blocks: DataFrame) -> DataFrame:
-    """``word, block, number, n`` for each distinct word of each block."""
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w"))
-    return words.select(F.col("w.words").alias("word"), "block", "number", F.col("w.counts").alias("n"))
+
+def unpack_pieces(packed: bytes) -> tuple[np.ndarray, bytes]:
+    """The sizes of the byte strings, and all of them put together."""
+    end = 4 + int.from_bytes(packed[:4], "little")
+    return unpack_numbers(packed[4:end]), zlib.decompress(packed[end:])
+
+
+def unpack_words(packed: bytes) -> list[bytes]:
+    """The byte strings that :func:`pack_pieces` was given."""
+    sizes, joined = unpack_pieces(packed)
+    ends = np.cumsum(sizes)
+    return [joined[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+
+
+def bucket_lists(blocks: DataFrame) -> DataFrame:
+    """``block, bucket, words, counts``: what each block lists in each bucket."""
+    return blocks.select("block", F.inline("lists"))
 
 
 def rebuild_documents(
     blocks: DataFrame,
     values: DataFrame,
-    rebuild: Callable[[pa.Table, np.ndarray, np.ndarray], list[pa.Array]],
+    rebuild: Callable[[list[bytes], np.ndarray, np.ndarray], list[pa.Array]],
     schema: str,
 ) -> DataFrame:
     """Put documents together from the values of their words.
 
-    ``values`` has ``block, number`` and further columns for every word of
-    every block. ``rebuild(words, numbers, lengths)`` gets a block's values
-    in the order of their numbers, the word numbers of all its documents one
-    after another, and the documents' lengths; it returns one array per
-    column that ``schema`` adds to ``doc_id``.
+    ``values`` has ``block, bucket, values`` for every list of every block.
+    ``rebuild(values, places, lengths)`` gets the block's packed values in
+    the order of the buckets, the place in them of every word of its
+    documents one after another, and the documents' lengths; it returns one
+    array per column that ``schema`` adds to ``doc_id``.
     """
     names = [part.split()[0] for part in schema.split(",")]
 
-    def together(words: pa.Table, block: pa.Table) -> pa.Table:
-        words = words.sort_by("number")
-        numbers = unpack_numbers(block["numbers"][0].as_py())
-        lengths = np.array(block["lengths"][0].as_py(), np.int64)
-        doc_ids = pa.array(block["doc_ids"][0].as_py(), pa.int64())
-        return pa.Table.from_arrays([doc_ids, *rebuild(words, numbers, lengths)], ["doc_id", *names])
-
-    own = blocks.select("block", "doc_ids", "lengths", "numbers")
-    return values.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(together, f"doc_id bigint, {schema}")
+    def together(lists: pa.Table, block: pa.Table) -> pa.Table:
+        packed = lists.sort_by("bucket")["values"].to_pylist()
+        row = block.to_pylist()[0]
+        places = unpack_numbers(row["places"])[unpack_numbers(row["numbers"])]
+        columns = rebuild(packed, places, np.array(row["lengths"], np.int64))
+        return pa.Table.from_arrays([pa.array(row["doc_ids"], pa.int64()), *columns], ["doc_id", *names])
+
+    own = blocks.select("block", "doc_ids", "lengths", "numbers", "places")
+    return own.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
+        lambda block, lists: together(lists, block), f"doc_id bigint, {schema}"
+    )
