@@ -82,10 +82,10 @@ def encode(
 
     def rebuild(values: list[bytes], places: np.ndarray, lengths: np.ndarray) -> list[pa.Array]:
         ends = [4 + int.from_bytes(v[:4], "little") for v in values]
-        none = np.zeros(0, np.int64)
+        none = np.zeros(0, "<u4")
         sizes = np.concatenate([none, *(unpack_numbers(v[4:end]) for v, end in zip(values, ends, strict=True))])
         ids = np.concatenate([none, *(unpack_numbers(v[end:]) for v, end in zip(values, ends, strict=True))])
-        return [_join_pieces(ids.astype("<u4"), sizes, places, lengths)]
+        return [_join_pieces(ids, sizes, places, lengths)]
 
     blocks = deal_blocks(docs.select("doc_id", "text", F.lit(False).alias("counted")), split, block_chars)
     lists = bucket_lists(blocks).select("block", "bucket", "words").repartition("bucket").sortWithinPartitions("bucket")
@@ -95,6 +95,7 @@ def encode(
 
 def _join_pieces(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """For each document, the ids of the words at its places, put together."""
+    sizes = sizes.astype(np.int64)
     starts = np.cumsum(sizes) - sizes
     ends = np.cumsum(lengths)
     joined = []
@@ -102,8 +103,11 @@ def _join_pieces(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray, lengths
         own = places[begin:end]
         size = sizes[own]
         before = np.cumsum(size) - size
-        joined.append(ids[np.repeat(starts[own] - before, size) + np.arange(size.sum())].tobytes())
-    return pa.array(joined, pa.binary())
+        joined.append(ids[np.repeat(starts[own] - before, size) + np.arange(size.sum())])
+    offsets = np.cumsum([0, *(4 * len(part) for part in joined)]).astype("<i8")
+    flat = np.concatenate([np.zeros(0, "<u4"), *joined])
+    packed = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
+    return packed.cast(pa.binary())
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

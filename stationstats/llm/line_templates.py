@@ -23,10 +23,19 @@ from stationstats.llm.staging import stage
 FIELD = "<*>"
 
 
+#: Leaves, at most, whose list is sent to every task; 8 bytes each.
+MAX_BROADCAST_LEAVES = 1_000_000
+
+
 def masked(line: Column) -> Column:
     """The line's words with one space between, those with a digit as variable fields."""
-    words = F.regexp_replace(F.trim(line), r"\s+", " ")
-    return F.regexp_replace(words, r"[^ ]*[0-9][^ ]*", FIELD)
+    plain = F.when(line.rlike(r"[^\S ]|^ |  | $"), F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line)
+    return F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, r"[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(plain)
+
+
+def count_of(text: Column, char: str) -> Column:
+    """How often a character occurs in a text."""
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
 
 
 def drop_recurring_lines(
@@ -38,9 +47,9 @@ def drop_recurring_lines(
     the words of a line that are not variable fields.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", masked(F.col("line"))).withColumn("n_words", F.size(F.split("line", " ")))
-    fixed = F.size(F.split(F.regexp_replace("line", r"<\*> ?", ""), " "))
-    lines = lines.withColumn("line", F.when(fixed >= min_words, F.col("line")))
+    lines = lines.withColumn("line", masked(F.col("line"))).withColumn("n_words", count_of(F.col("line"), " ") + 1)
+    fields = F.when(F.contains("line", F.lit(FIELD)), F.regexp_count("line", F.lit("<\\*>"))).otherwise(0)
+    lines = lines.withColumn("line", F.when(F.col("n_words") - fields >= min_words, F.col("line")))
     leaf = F.xxhash64("n_words", F.substring_index("line", " ", leading_words))
     keyed = lines.select(
         "doc_id", "line_no", "line", F.when(F.col("line").isNotNull(), leaf).alias("leaf"), F.xxhash64("line").alias("template")
@@ -69,10 +78,11 @@ def drop_recurring_lines(
         .agg(F.sort_array(F.collect_set("line_no")).alias("_dropped"))
     )
     joined = docs.join(dropped, docs.doc_id == dropped._id, "left")
-    kept = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(_without(F.split("text", "\n"), F.col("_dropped")))
+    joined = joined.withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
+    kept = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(_without(F.col("_lines"), F.col("_dropped")))
     return joined.select(
         *[kept.alias("text") if name == "text" else docs[name] for name in docs.columns],
-        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.coalesce(count_of(F.col("text"), "\n") + 1, F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
     )
 
@@ -95,6 +105,8 @@ def _generalised(keyed: DataFrame, candidates: DataFrame, similarity: float) ->
     """``template, general``: lines that fall under their leaf's most widespread line."""
     mixed = candidates.groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b"))
     mixed = stage(mixed.where("a != b").select("leaf"), "mixed-leaves")
+    if mixed.count() <= MAX_BROADCAST_LEAVES:
+        mixed = F.broadcast(mixed)
     variants = (
         keyed.where("leaf is not null and doc_id is not null")
         .join(mixed, "leaf", "left_semi")

@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationstats.llm import byte_bpe, language_id, line_templates, simhash, source_mixing, suffix_tree
+from stationstats.llm import (
+    byte_bpe,
+    language_id,
+    line_templates,
+    personal_data,
+    simhash,
+    source_mixing,
+    suffix_tree,
+)
 from stationstats.sources.tables import read_table
 
 
@@ -58,3 +66,16 @@ def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataF
     """Each document's text without the lines that recur across documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's text holds personal data."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id",
+        *[count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)],
+        F.sha2(personal_data.span_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.span_text(F.sort_array(F.concat("base", "found"))).alias("spans"),
+        F.size("found").cast("bigint").alias("n_discovered"),
+    )

@@ -84,6 +84,7 @@ class _Block:
     def record(self, block: int, buckets: int) -> pa.RecordBatch:
         words = list(self.numbers)
         rows = np.concatenate(self.rows)
+        self.rows.clear()
         # Frequent words get small numbers, which pack best.
         by_use = np.argsort(-np.bincount(rows, minlength=len(words)), kind="stable")
         rank = np.empty(len(words), np.uint32)
@@ -128,11 +129,13 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
     First bytes, second bytes and so on are kept apart. A first byte below
     192 is the number, below 248 it has one more byte, else four more.
     """
-    numbers = numbers.astype(np.int64)
+    numbers = numbers.astype("<u4", copy=False)
     middle, large = (numbers >= 192) & (numbers < 14528), numbers >= 14528
-    first = np.where(large, 248, np.where(middle, 192 + ((numbers - 192) >> 8), numbers)).astype(np.uint8)
-    second = ((numbers[middle] - 192) & 255).astype(np.uint8)
-    rest = numbers[large].astype("<u4").view(np.uint8).reshape(-1, 4).T
+    first = numbers.astype(np.uint8)
+    first[large] = 248
+    first[middle] = 192 + ((numbers[middle] - 192) >> 8)
+    second = (numbers[middle] - 192).astype(np.uint8)
+    rest = numbers[large].view(np.uint8).reshape(-1, 4).T
     head = np.array([len(numbers), len(second)], "<i8").tobytes()
     return zlib.compress(head + first.tobytes() + second.tobytes() + rest.tobytes(), 1)
 
@@ -141,7 +144,7 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     """The numbers that :func:`pack_numbers` was given."""
     octets = np.frombuffer(zlib.decompress(packed), np.uint8)
     n, m = octets[:16].view("<i8").tolist()
-    numbers = octets[16 : 16 + n].astype(np.int64)
+    numbers = octets[16 : 16 + n].astype("<u4")
     middle, large = (numbers >= 192) & (numbers < 248), numbers == 248
     numbers[middle] = ((numbers[middle] - 192) << 8) + octets[16 + n : 16 + n + m] + 192
     rest = octets[16 + n + m :].reshape(4, -1).T
