@@ -11,11 +11,39 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationstats.llm import byte_bpe
+from stationstats.llm import byte_bpe, language_id, line_templates, simhash, source_mixing
 from stationstats.llm.staging import stage
 from stationstats.sources.tables import read_table
 
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
+
+
+def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose text has a language; texts without any letter go."""
+    found = docs.withColumn("_found", language_id.identify(F.col("text"), language_id.fit(docs)))
+    return found.where(F.col("_found.lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+
+
+def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, without the lines that recur across them."""
+    kept = line_templates.drop_recurring_lines(docs)
+    shortened = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return kept.withColumn("n_chars", shortened.cast("bigint")).select(*docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates."""
+    found = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def mix_in_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents in the order of the mix: part file by part file, row by row."""
+    return source_mixing.mix_sources(docs).orderBy("slot", "place").select(*docs.columns)
+
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids, packed as little-endian unsigned 32-bit integers."""
@@ -23,6 +51,10 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("language identification", keep_identified),
+    ("recurring lines", drop_boilerplate),
+    ("near-duplicates", keep_one_of_each_group),
+    ("source mixing", mix_in_order),
     ("byte-level BPE encoding", encode_texts),
 ]
 
