@@ -11,6 +11,7 @@ or with plain ``python`` for a local session.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ from stationstats.plans import reports as R
 from stationstats.plans import store as ST
 from stationstats.sources import tables as T
 from stationstats.sources.text import scan_lines
+from stationstats.sources.workspace import remove_folder
 
 JOBS = {
     "station-means": R.station_means_report,
@@ -44,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    landed = scan_lines(spark, args.input) if args.text else T.landed_lines(spark, args.input)
+    staging = f"{args.output.rstrip('/')}-scanned-{uuid.uuid4().hex}"
+    landed = scan_lines(spark, args.input, staging=staging) if args.text else T.landed_lines(spark, args.input)
     if args.job == "ingest":
         JOBS[args.job](landed, args.output)
     elif args.job == "upsert":
@@ -52,6 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         JOBS[args.job](landed, prior, log, args.output)
     else:
         JOBS[args.job](landed, args.output, args.files)
+    if args.text:
+        remove_folder(spark, staging)
 
 
 if __name__ == "__main__":

@@ -79,5 +79,6 @@ def ingest_observations(landed: DataFrame, output: str) -> None:
 
 
 def read_observations(spark: SparkSession, output: str) -> DataFrame:
-    obs = spark.read.parquet(os.path.join(output, OBSERVATIONS))
+    schema = "source_file string, line_no bigint, station_id string, element string, value double, year int"
+    obs = spark.read.schema(schema).parquet(os.path.join(output, OBSERVATIONS))
     return obs.select(*L.OBSERVATION_COLUMNS)

@@ -14,6 +14,7 @@ exists.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from stationstats.functions import parsing as P
 from stationstats.functions.text import text_or_null
 from stationstats.operators import aggregates as A
 from stationstats.operators import lines as L
-from stationstats.sources.workspace import fresh_dir
+from stationstats.sources.workspace import path_exists, remove_folder
 
 SEP = ", "
 
@@ -103,11 +104,10 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 QUARANTINE = "_quarantine"
 
 
-def _stage_lines(landed: DataFrame) -> DataFrame:
+def _stage_lines(landed: DataFrame, path: str) -> DataFrame:
     """Classify once; keep kept and malformed file lines in a staged table.
 
-    The table is written to a new folder in the shared checkpoint folder,
-    which cuts the lineage: the report and the quarantine both read it
+    The table is written to ``path``, which cuts the lineage: the report and the quarantine both read it
     instead of classifying the lines twice. Only malformed lines carry
     their text.
     """
@@ -120,18 +120,21 @@ def _stage_lines(landed: DataFrame) -> DataFrame:
             "station_id", "year", "element", "value",
         )
     )
-    path = fresh_dir(landed.sparkSession, "staged-lines")
     staged.write.parquet(path)
-    return landed.sparkSession.read.parquet(path)
+    return landed.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 def _run_report(landed: DataFrame, output: str, render, num_files: int | None) -> None:
-    staged = _stage_lines(landed)
+    spark = landed.sparkSession
+    if path_exists(spark, output):
+        raise FileExistsError(f"the report folder exists: {output}")
+    staging = f"{output.rstrip('/')}-staging-{uuid.uuid4().hex}"
+    staged = _stage_lines(landed, staging)
     readings = staged.where(F.col("class") == P.KEPT).select(*L.OBSERVATION_COLUMNS)
-    # The report write fails if the folder exists, before anything else lands there.
     write_report(render(readings), output, num_files)
     bad = staged.where(F.col("class") == P.MALFORMED).select("source_file", "line_no", "line", "reason")
     bad.write.mode("errorifexists").parquet(os.path.join(output, QUARANTINE))
+    remove_folder(spark, staging)
 
 
 def station_means_report(landed: DataFrame, output: str, num_files: int | None = None) -> None:

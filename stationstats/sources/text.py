@@ -3,79 +3,90 @@
 ``spark.read.text`` splits large files into blocks read by separate tasks,
 and a line that crosses a block boundary belongs to the block where it
 starts. Within a task, lines come in file order, and
-``monotonically_increasing_id`` numbers them consecutively. So a line's
-number is the count of lines in the file's earlier blocks plus its place
-in its own block. Both come from small aggregates with one row per block,
-joined back; no file is gathered into a single task.
+``monotonically_increasing_id`` numbers them consecutively. The lines are
+read once and staged with their block and number; a line's number in its
+file is then the count of lines in the file's earlier blocks plus its place
+in its own, both taken from the staged table. Where a later read would cut
+the blocks makes no difference, and no file is gathered into a single task.
 
-Lines are split at ``\\n`` only, so a carriage return stays part of its line.
+Lines end at ``\\n`` unless another separator is given, so a carriage return
+stays part of its line.
 """
 
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
+import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationstats.sources.workspace import fresh_dir
 
+# Largest number of read splits whose offset table is broadcast. A row holds
+# a path and two numbers, so this is about 20 MB at 200 bytes a path.
+MAX_BROADCAST_SPLITS = 100_000
 
-# Largest number of read splits whose offset table is broadcast (about
-# 100 bytes a row); beyond it the offsets join by a shuffle.
-MAX_BROADCAST_SPLITS = 1_000_000
 
-
-def scan_lines(spark: SparkSession, path: str, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
+def scan_lines(
+    spark: SparkSession,
+    path: str,
+    max_broadcast_splits: int = MAX_BROADCAST_SPLITS,
+    line_sep: str | None = "\n",
+    staging: str | None = None,
+) -> DataFrame:
     """``source_file, line_no, line, received_at`` for every line under ``path``.
 
-    ``source_file`` is the file path relative to ``path``; ``received_at``
-    is the file's modification time, standing for when it landed.
+    ``path`` is a folder, a file or a glob. ``source_file`` is the file's
+    path relative to the folder, or to the last folder before the first
+    wildcard; a single file has its own name. ``received_at`` is the file's
+    modification time, standing for when it landed. ``line_sep=None`` ends
+    lines at a line feed, a carriage return or both. The lines are staged in
+    ``staging``, by default a new folder in the session's shared folder.
 
-    The per-split offsets are written to the shared folder first (one row
-    per read split, a small table), counted, and broadcast to the lines
-    when there are at most ``max_broadcast_splits`` of them, so the lines
-    themselves are never shuffled; beyond that the join shuffles.
+    Up to ``max_broadcast_splits`` block offsets are broadcast to the lines,
+    so the lines themselves are not shuffled; beyond that the join shuffles.
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(path)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
-    )
-    blocks = raw.groupBy("_path", "_block").agg(
-        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    raw = reader.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.monotonically_increasing_id().alias("_id"),
     )
+    staging = staging or fresh_dir(spark, "scanned-lines")
+    raw.write.parquet(staging)
+    lines = spark.read.schema(raw.schema).parquet(staging)
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         "_path", "_block", "_first_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    staged = fresh_dir(spark, "line-offsets")
-    offsets.write.parquet(staged)
-    offsets = spark.read.parquet(staged)
-    side = F.broadcast(offsets) if offsets.count() <= max_broadcast_splits else offsets
-    numbered = raw.join(side, ["_path", "_block"])
-    # Path part of the file's URI, minus the scanned folder and a slash.
-    file_part = F.regexp_replace("_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    root = _path_part(path)
-    relative = F.substring(file_part, len(root) + 2, 1 << 20)
+    side = F.broadcast(offsets) if blocks.count() <= max_broadcast_splits else offsets
+    numbered = lines.join(side, ["_path", "_block"])
     line_no = (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).cast("bigint")
-    return numbered.select(
-        relative.alias("source_file"), line_no.alias("line_no"), "line", "received_at"
-    )
+    return numbered.select(_file_name(path).alias("source_file"), line_no.alias("line_no"), "line", "received_at")
+
+
+def _file_name(path: str) -> Column:
+    """The name of the file at ``_path``, relative to the scanned ``path``."""
+    # The reader gives URIs; a plus sign in a name is not a space.
+    plain = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    plain = F.regexp_replace(plain, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    root = _path_part(path)
+    if re.search(r"[*?\[{]", root):
+        root = re.split(r"[*?\[{]", root)[0].rpartition("/")[0]
+    own = F.substring_index(plain, "/", -1)
+    return F.when(plain == root, own).otherwise(F.substring(plain, len(root) + 2, 1 << 20))
 
 
 def _path_part(path: str) -> str:
     """The path component of ``path`` (absolute for a local path), no trailing slash."""
     if "://" in path or path.startswith("file:"):
-        part = urlparse(path).path
+        part = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
     else:
         part = os.path.abspath(path)
     return part.rstrip("/")

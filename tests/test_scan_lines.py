@@ -33,3 +33,34 @@ def test_line_numbers_across_blocks(spark, max_broadcast):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = {(f, i + 1): text for f, lines in contents.items() for i, text in enumerate(lines)}
     assert got == want
+
+
+def _write(path: str, lines: list[str]) -> None:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+
+
+def test_no_line_is_lost_when_split_settings_change(spark):
+    root = fresh_dir(spark, "scan-splits")
+    _write(os.path.join(root, "a.csv"), [f"line {i}" for i in range(5000)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = scan_lines(spark, root)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "9999")
+        spark.conf.set("spark.sql.files.minPartitionNum", "3")
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert {(r.line_no, r.line) for r in rows} == {(i + 1, f"line {i}") for i in range(5000)}
+
+
+def test_names_of_single_files_globs_and_paths_with_spaces(spark):
+    root = os.path.join(fresh_dir(spark, "scan-names"), "my dir")
+    _write(os.path.join(root, "y1", "a b+c.csv"), ["x"])
+    _write(os.path.join(root, "y2", "d.csv"), ["y"])
+    names = lambda path: sorted((r.source_file, r.line_no, r.line) for r in scan_lines(spark, path).collect())
+    assert names(root) == [("y1/a b+c.csv", 1, "x"), ("y2/d.csv", 1, "y")]
+    assert names(os.path.join(root, "y*", "*.csv")) == [("y1/a b+c.csv", 1, "x"), ("y2/d.csv", 1, "y")]
+    assert names(os.path.join(root, "y1", "a b+c.csv")) == [("a b+c.csv", 1, "x")]
