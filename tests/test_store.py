@@ -54,3 +54,18 @@ def test_covered_file_filter_same_with_and_without_broadcast(spark, sf001):
     assert diff_rows(broadcast.collect(), shuffled.collect()) == []
     covered = {r.source_file for r in B.covered_files(log).collect()}
     assert covered and not ({r.source_file for r in broadcast.select("source_file").distinct().collect()} & covered)
+
+
+def test_store_stays_readable_when_a_run_stops_before_its_commit(spark, sf001, monkeypatch):
+    out = fresh_dir(spark, "store-stop")
+    landed = T.landed_lines(spark, sf001)
+    prior, log = T.prior_summaries(spark, sf001), T.batch_log(spark, sf001)
+    half = landed.where("line_no % 2 = 0 and source_file < 'daily/by_year/1990'")
+    ST.upsert(half, prior, log, out)
+    before = ST.read_store(spark, out).collect()
+    # The run stops right after writing its store version, made to fail for the test.
+    real = ST.B.COMMITTED
+    monkeypatch.setattr(ST.B, "COMMITTED", "stopped")
+    ST.upsert(landed, prior, log, out)
+    monkeypatch.setattr(ST.B, "COMMITTED", real)
+    assert diff_rows(ST.read_store(spark, out).collect(), before) == []
