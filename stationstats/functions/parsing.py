@@ -74,24 +74,20 @@ def is_java_double(token: Column) -> Column:
     return token.rlike(JAVA_DOUBLE_PATTERN)
 
 
-def java_double(token: Column) -> Column:
-    """Value of a token that passed :func:`is_java_double`.
+def reads_as_double(token: Column) -> Column:
+    """:func:`is_java_double`, with the pattern tested only where it matters.
 
-    Spark's string-to-double cast calls Java's parser first, so tokens of the
-    Java syntax read the same; the pattern guard keeps out the extra spellings
-    (``nan``, ``inf``) that Spark alone would accept.
+    Spark's cast calls Java's parser first, so a finite result settles it;
+    the pattern tells Java's spellings of NaN and infinity from others.
     """
-    return F.when(is_java_double(token), token.try_cast("double"))
+    value = token.try_cast("double")
+    return F.when(F.abs(value) < float("inf"), F.lit(True)).otherwise(is_java_double(token))
 
 
 def has_year(date: Column) -> Column:
     return date.rlike(YEAR_PREFIX_PATTERN)
 
 
-def year_of(date: Column) -> Column:
-    return F.when(has_year(date), F.substring(date, 1, 4).try_cast("int"))
-
-
 def is_missing_value(value: Column) -> Column:
     """True when the value equals the sentinel numerically (-9999.0 included)."""
     return value == F.lit(MISSING_SENTINEL)

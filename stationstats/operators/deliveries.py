@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationstats.functions import parsing as P
+from stationstats.operators import lines as L
+
 
 def dedupe_deliveries(landed: DataFrame) -> DataFrame:
     """One row per file line with its text and the earliest time it landed.
@@ -25,68 +28,64 @@ def dedupe_deliveries(landed: DataFrame) -> DataFrame:
 def delivery_audit(landed: DataFrame) -> DataFrame:
     """Per file: deliveries, first and last landing, rows, lines and exact repeats.
 
-    Rows first collapse to one per (file, line, delivery) with its copy
-    count, so the distinct counts run over that smaller table.
+    Lines are counted from one row per file line, deliveries from one row per
+    file and landing time; the two meet per file.
     """
-    copies = landed.groupBy("source_file", "line_no", "received_at").agg(
-        F.count(F.lit(1)).alias("_copies")
+    lines = landed.groupBy("source_file", "line_no").agg(
+        F.count(F.lit(1)).alias("_rows"), F.size(F.collect_set("received_at")).alias("_pairs")
     )
-    per_file = copies.groupBy("source_file").agg(
-        F.count_distinct("received_at").alias("deliveries"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-        F.sum("_copies").alias("rows"),
-        F.count_distinct("line_no").alias("lines"),
-        F.count(F.lit(1)).alias("_pairs"),
+    per_file = lines.groupBy("source_file").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("lines"), F.sum("_pairs").alias("_pairs")
     )
-    return per_file.select(
+    return _deliveries(landed).join(per_file, "source_file").select(
         "source_file", "deliveries", "first_received_at", "last_received_at",
         F.col("rows").cast("bigint").alias("rows"), "lines",
         (F.col("rows") - F.col("_pairs")).cast("bigint").alias("exact_repeats"),
     )
 
 
-def file_arrivals(landed: DataFrame) -> DataFrame:
-    """Per file, when it first landed (its arrival), its deliveries and its lines."""
-    pairs = landed.select("source_file", "received_at", "line_no").distinct()
-    return pairs.groupBy("source_file").agg(
+def _deliveries(landed: DataFrame) -> DataFrame:
+    """Per file, its deliveries and when the first and the last one landed."""
+    times = landed.groupBy("source_file", "received_at").agg(F.lit(1).alias("_one"))
+    return times.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("deliveries"),
         F.min("received_at").alias("first_received_at"),
-        F.count_distinct("received_at").alias("deliveries"),
-        F.count_distinct("line_no").alias("lines"),
+        F.max("received_at").alias("last_received_at"),
     )
 
 
-def first_deliveries(landed: DataFrame) -> DataFrame:
-    """Rows of each file's first delivery only (repeats within it still present)."""
-    first = landed.groupBy("source_file").agg(F.min("received_at").alias("_first"))
-    joined = landed.join(first, "source_file")
-    return joined.where(F.col("received_at") == F.col("_first")).drop("_first")
+def file_arrivals(landed: DataFrame) -> DataFrame:
+    """Per file, when it first landed (its arrival), its deliveries and its lines."""
+    lines = landed.select("source_file", "line_no").distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+    return _deliveries(landed).join(lines, "source_file").select(
+        "source_file", "first_received_at", "deliveries", "lines"
+    )
 
 
-def late_readings(landed: DataFrame, kept: DataFrame) -> DataFrame:
+def late_readings(landed: DataFrame) -> DataFrame:
     """Kept readings whose year is below the newest year already landed.
 
     Files enter in order of first delivery; files with the same first
     delivery time enter together. ``newest_year`` is the greatest kept year
-    among files that entered strictly earlier. ``kept`` are the kept
-    readings of ``landed``, one row per file line.
+    among files that entered strictly earlier.
 
-    The ordered scan runs over one row per arrival time (not per line); the
-    per-file result joins back to the readings, and the planner broadcasts
-    it when its measured size is small.
+    One aggregate per file gives its arrival and newest year, which repeated
+    rows cannot change. Only the late readings are de-duplicated. The ordered
+    scan runs over one row per arrival time.
     """
-    entered = landed.groupBy("source_file").agg(F.min("received_at").alias("entered"))
-    file_max = kept.groupBy("source_file").agg(F.max("year").alias("_max_year"))
-    per_arrival = (
-        entered.join(file_max, "source_file", "left")
-        .groupBy("entered")
-        .agg(F.max("_max_year").alias("_arrival_max"))
+    rows = L.classify(landed, keep=["source_file", "line_no", "received_at"])
+    kept = F.col("class") == P.KEPT
+    files = rows.groupBy("source_file").agg(
+        F.min("received_at").alias("entered"), F.max(F.when(kept, F.col("year"))).alias("_max_year")
     )
+    per_arrival = files.groupBy("entered").agg(F.max("_max_year").alias("_arrival_max"))
     before = Window.orderBy("entered").rowsBetween(Window.unboundedPreceding, -1)
     newest = per_arrival.select("entered", F.max("_arrival_max").over(before).alias("newest_year"))
-    per_file = entered.join(newest, "entered").select("source_file", "newest_year")
-    late = kept.join(per_file, "source_file").where(F.col("year") < F.col("newest_year"))
-    return late.select(
-        "source_file", "line_no", "station_id", "year", "newest_year",
-        (F.col("newest_year") - F.col("year")).cast("int").alias("lag"),
+    per_file = files.join(newest, "entered").select("source_file", "newest_year")
+    late = rows.where(kept).join(per_file, "source_file").where(F.col("year") < F.col("newest_year"))
+    return L.distinct_lines(
+        late.select(
+            "source_file", "line_no", "station_id", "year", "newest_year",
+            (F.col("newest_year") - F.col("year")).cast("int").alias("lag"),
+        )
     )

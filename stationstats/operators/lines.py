@@ -83,7 +83,7 @@ def classify(landed: DataFrame, keep: list[str] | None = None) -> DataFrame:
         .when(token != "", F.lit(True))
         .otherwise(P.has_four_fields(F.col("line")))
         .alias("_four"),
-        P.is_java_double(token).alias("_numeric"),
+        P.reads_as_double(token).alias("_numeric"),
         P.has_year(F.col("_date")).alias("_dated"),
         token.try_cast("double").alias("_value"),
         F.upper("_element_raw").alias("_element"),
@@ -153,12 +153,9 @@ def file_lines(landed: DataFrame) -> DataFrame:
 
 def line_classes(landed: DataFrame) -> DataFrame:
     """Every file line with its class, reason and parsed station, year, element and value."""
-    cls = classify(landed, keep=["source_file", "line_no", "line"])
-    return distinct_wide_lines(
-        cls.select(
-            "source_file", "line_no", "line", "class", "reason",
-            "station_id", "year", "element", "value",
-        )
+    cls = classify(file_lines(landed), keep=["source_file", "line_no", "line"])
+    return cls.select(
+        "source_file", "line_no", "line", "class", "reason", "station_id", "year", "element", "value"
     )
 
 
@@ -169,6 +166,12 @@ def malformed_records(landed: DataFrame) -> DataFrame:
     return distinct_wide_lines(bad.select("source_file", "line_no", "line", "reason"))
 
 
+def malformed_lines(landed: DataFrame) -> DataFrame:
+    """Malformed file lines without their text: ``source_file, line_no, reason``."""
+    bad = classify(landed).where(F.col("class") == P.MALFORMED)
+    return distinct_lines(bad.select("source_file", "line_no", "reason"))
+
+
 def parsed_lines(landed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Distinct file lines that are not malformed, with class and parsed fields.
 
@@ -205,3 +208,12 @@ def temperature_readings(landed: DataFrame, extra: list[str] | None = None) -> D
     cls = classify(landed)
     kept = cls.where(F.col("class") == P.KEPT)
     return distinct_lines(kept.select(*OBSERVATION_COLUMNS, *extra))
+
+
+def kept_rows(landed: DataFrame) -> DataFrame:
+    """Kept readings of every landed row, repeated lines included.
+
+    Enough for minima, maxima and existence, which repeats cannot change,
+    and spares the shuffle that removes them.
+    """
+    return classify(landed).where(F.col("class") == P.KEPT)

@@ -32,6 +32,10 @@ def _readings(spark: SparkSession, folder: str, extra: list[str] | None = None)
     return L.temperature_readings(_landed(spark, folder), extra)
 
 
+def _kept_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return L.kept_rows(_landed(spark, folder))
+
+
 def _station_year(spark: SparkSession, folder: str) -> DataFrame:
     return A.station_year_means(_readings(spark, folder))
 
@@ -142,7 +146,7 @@ def diurnal_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_year_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest TMIN and highest TMAX reading per station and year."""
-    return A.station_year_extremes(_readings(spark, folder))
+    return A.station_year_extremes(_kept_rows(spark, folder))
 
 
 def flagged_excluded_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,22 +156,22 @@ def flagged_excluded_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def stations_missing_side(spark: SparkSession, folder: str) -> DataFrame:
     """Stations that never reported TMIN or never reported TMAX."""
-    return A.stations_missing_side(_station(spark, folder))
+    return A.stations_missing_side(A.station_means(_kept_rows(spark, folder)))
 
 
 def one_sided_years(spark: SparkSession, folder: str) -> DataFrame:
     """Station-years with only minimum or only maximum readings."""
-    return A.one_sided_years(_station_year(spark, folder))
+    return A.one_sided_years(A.station_year_means(_kept_rows(spark, folder)))
 
 
 def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per station: span of years, years with each side, and gap years."""
-    return A.station_year_coverage(_station_year(spark, folder))
+    return A.station_year_coverage(A.station_year_means(_kept_rows(spark, folder)))
 
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per station, the years missing between its first and last year with readings."""
-    return A.series_gaps(_station_year(spark, folder))
+    return A.series_gaps(A.station_year_means(_kept_rows(spark, folder)))
 
 
 # Rankings, trends and distributions.
@@ -219,7 +223,7 @@ def temperature_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def annual_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, the highest TMAX and lowest TMIN reading and the stations holding them."""
-    return N.annual_records(_readings(spark, folder))
+    return N.annual_records(_kept_rows(spark, folder))
 
 
 # Sketches.
@@ -227,8 +231,7 @@ def annual_records(spark: SparkSession, folder: str) -> DataFrame:
 def approx_station_count(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct stations with a kept reading (HyperLogLog)."""
     # Distinct counting ignores repeated lines, so no de-duplication is needed.
-    kept = L.classify(_landed(spark, folder)).where(F.col("class") == P.KEPT)
-    return S.approx_station_count(kept)
+    return S.approx_station_count(_kept_rows(spark, folder))
 
 
 def approx_tmax_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +253,7 @@ def record_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed lines per reason and the files they touch."""
-    return Q.malformed_by_reason(L.malformed_records(_landed(spark, folder)))
+    return Q.malformed_by_reason(L.malformed_lines(_landed(spark, folder)))
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +293,7 @@ def case_colliding_station_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def min_above_max_days(spark: SparkSession, folder: str) -> DataFrame:
     """Station days whose reported minimum exceeds the reported maximum."""
-    return Q.min_above_max_days(_readings(spark, folder, ["date"]))
+    return Q.min_above_max_days(_kept_rows(spark, folder))
 
 
 # Deliveries and arrival order.
@@ -349,8 +352,7 @@ def format_time_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Kept readings whose year is below the newest year already landed, with the lag."""
-    landed = _landed(spark, folder)
-    return D.late_readings(landed, L.temperature_readings(landed))
+    return D.late_readings(_landed(spark, folder))
 
 
 def station_climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
