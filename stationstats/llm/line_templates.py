@@ -54,9 +54,8 @@ def drop_recurring_lines(
     keyed = lines.select(
         "doc_id", "line_no", "line", F.when(F.col("line").isNotNull(), leaf).alias("leaf"), F.xxhash64("line").alias("template")
     )
-    found = stage(keyed.drop("line"), "line-templates").where("doc_id is not null")
-    candidates = found.where("leaf is not null")
-    merged = _generalised(keyed, candidates, similarity)
+    candidates = stage(keyed, "line-templates").where("doc_id is not null and leaf is not null")
+    merged = _generalised(candidates, similarity)
     placed = (
         candidates.join(merged, "template", "left")
         .select("doc_id", "line_no", F.coalesce("general", "template").alias("template"))
@@ -101,15 +100,14 @@ def _without(lines: Column, dropped: Column) -> Column:
     return F.array_join(F.flatten(gaps), "\n")
 
 
-def _generalised(keyed: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
+def _generalised(candidates: DataFrame, similarity: float) -> DataFrame:
     """``template, general``: lines that fall under their leaf's most widespread line."""
     mixed = candidates.groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b"))
     mixed = stage(mixed.where("a != b").select("leaf"), "mixed-leaves")
     if mixed.count() <= MAX_BROADCAST_LEAVES:
         mixed = F.broadcast(mixed)
     variants = (
-        keyed.where("leaf is not null and doc_id is not null")
-        .join(mixed, "leaf", "left_semi")
+        candidates.join(mixed, "leaf", "left_semi")
         .groupBy("leaf", "template")
         .agg(F.first("line").alias("line"), F.count(F.lit(1)).alias("n"))
     )
