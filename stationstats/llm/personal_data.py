@@ -66,11 +66,15 @@ def known_forms(text: Column) -> dict[str, Column]:
     }
 
 
-def find_personal_data(docs: DataFrame, min_instances: int = 3, min_score: float = 0.7, rounds: int = 3) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, min_instances: int = 3, min_share: float = 0.002, min_score: float = 0.7, rounds: int = 3
+) -> DataFrame:
     """``doc_id, base, found`` for every row ``doc_id, text``.
 
     Both are arrays of ``kind, start, end``: the spans of known forms by kind
-    and start, and those that patterns discovered beside them.
+    and start, and those that patterns discovered beside them. A pattern must
+    introduce ``min_instances`` different identifiers of known form, and the
+    share ``min_share`` of all that have a pattern.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     forms = docs.select("doc_id", "text", *[spans.alias(kind) for kind, spans in known_forms(F.col("text")).items()])
@@ -93,7 +97,8 @@ def find_personal_data(docs: DataFrame, min_instances: int = 3, min_score: float
     base = stage(forms.select("doc_id", F.concat(*[seed(kind) for kind in KINDS]).alias("seeds")), "known-identifiers")
     seeds = base.select("doc_id", F.inline("seeds")).where("pattern is not null")
     patterns = seeds.groupBy("pattern").agg(F.countDistinct("value").alias("n"), F.mode("kind", True).alias("kind"))
-    patterns = stage(patterns.where(F.col("n") >= min_instances).select("pattern", "kind"), "patterns")
+    least = max(min_instances, min_share * seeds.count())
+    patterns = stage(patterns.where(F.col("n") >= least).select("pattern", "kind"), "patterns")
     found = _discovered(docs, patterns, seeds, rounds, min_score)
     joined = base.join(found, base.doc_id == found.found_in, "left")
     known = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
