@@ -49,9 +49,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    block_chars: int = BLOCK_CHARS,
+    with_decoded: bool = False,
 ) -> DataFrame:
-    """``doc_id, ids`` for every row ``doc_id, text``; the ids are packed."""
+    """``doc_id, ids`` for every row ``doc_id, text``; the ids are packed.
+
+    ``with_decoded`` adds ``decoded``, the bytes that the ids stand for, read
+    back from them in the same task.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def split(text: str) -> list[str]:
@@ -85,12 +93,16 @@ def encode(
         none = np.zeros(0, "<u4")
         sizes = np.concatenate([none, *(unpack_numbers(v[4:end]) for v, end in zip(values, ends, strict=True))])
         ids = np.concatenate([none, *(unpack_numbers(v[end:]) for v, end in zip(values, ends, strict=True))])
-        return [_join_pieces(ids, sizes, places, lengths)]
+        packed = _join_pieces(ids, sizes, places, lengths)
+        if not with_decoded:
+            return [packed]
+        table = {rank: token for token, rank in shared.value.items()}
+        return [packed, pa.array((bytes_of(p.as_py(), table) for p in packed), pa.binary(), size=len(packed))]
 
     blocks = deal_blocks(docs.select("doc_id", "text", F.lit(False).alias("counted")), split, block_chars)
     lists = bucket_lists(blocks).select("block", "bucket", "words").repartition("bucket").sortWithinPartitions("bucket")
     encoded = lists.mapInArrow(encode_lists, "block bigint, bucket int, values binary")
-    return rebuild_documents(blocks, encoded, rebuild, "ids binary")
+    return rebuild_documents(blocks, encoded, rebuild, "ids binary, decoded binary" if with_decoded else "ids binary")
 
 
 def _join_pieces(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -110,6 +122,11 @@ def _join_pieces(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray, lengths
     return packed.cast(pa.binary())
 
 
+def bytes_of(ids: bytes, table: dict[int, bytes]) -> bytes:
+    """The bytes of packed ids, looked up in the table of token bytes."""
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that packed ``ids`` stand for, looked up in the table of token bytes.
 
@@ -120,7 +137,7 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.pandas_udf("binary")
     def of(packed: pd.Series) -> pd.Series:
-        return packed.map(lambda p: b"".join(map(table.__getitem__, np.frombuffer(p, "<u4").tolist())))
+        return packed.map(lambda ids: bytes_of(ids, table))
 
     return of(ids)
 
@@ -131,10 +148,10 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Returns ``doc_id, n_tokens, ids_sha256, decoded_sha256``. A text whose
     own digest differs from ``decoded_sha256`` was not encoded losslessly.
     """
-    encoded = encode(docs, ranks)
+    encoded = encode(docs, ranks, with_decoded=True)
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

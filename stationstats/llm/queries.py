@@ -17,6 +17,7 @@ from stationstats.llm import (
     simhash,
     source_mixing,
     suffix_tree,
+    top_documents,
 )
 from stationstats.sources.tables import read_table
 
@@ -79,3 +80,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         personal_data.span_text(F.sort_array(F.concat("base", "found"))).alias("spans"),
         F.size("found").cast("bigint").alias("n_discovered"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches by BM25 for every fiftieth document, among all documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return top_documents.top_documents(docs, docs.where(F.col("doc_id") % 50 == 0))

@@ -3,8 +3,8 @@
 A word that the training texts hold keeps a share of its frequency; the rest
 of the probability goes to all words by their spelling, learned from the
 distinct words of those texts. The suffix tree reads a word character by
-character. A state is the string of
-characters just before the next one, back to the start of the word at most.
+character. A state is the string of characters just before the next one, back
+to the start of the word at most.
 States grow one or two characters at a time while they stay frequent, and a
 state is retained only if the characters that follow it diverge from what
 its own suffix predicts. Each retained state smooths its counts towards the
@@ -12,6 +12,9 @@ distribution of its longest retained suffix. A character's probability comes
 from the longest retained state that ends before it, so that unseen words
 are likely or unlikely as their language is spelled.
 
+While a text is read, its own earlier words count as well, so the model
+adapts to its language and subject.
+
 Each distinct word of the corpus is counted once and scored once; see
 :mod:`stationstats.llm.word_blocks`. The tree is bounded by the smallest
 share of characters a state must follow, whatever the size of the corpus.
@@ -24,7 +27,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,8 +40,8 @@ from stationstats.llm.word_blocks import (
     bucket_lists,
     deal_blocks,
     pack_numbers,
-    pack_pieces,
     rebuild_documents,
+    sum_counts,
     unpack_numbers,
     unpack_words,
 )
@@ -52,6 +55,11 @@ MIN_GAIN = 12.0
 #: Observations that the distribution of the suffix counts for.
 PRIOR = 4.0
 
+#: Words that the model counts for beside a text's own earlier words. Each
+#: number is a reader of its own, and a text's probability is their mean, so
+#: texts that repeat themselves and texts that don't are both met.
+OWN_PRIORS = (100.0, 1000.0, 10000.0, 1e12)
+
 EDGE = " "  # the edge of a word, which no word holds
 CODE_POINTS = 0x110000
 UNSEEN = 0.1
@@ -73,7 +81,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     frequency alone and by the suffix tree.
     """
     blocks = deal_blocks(docs, words_of)
-    dictionary = stage(_sum_counts(bucket_lists(blocks)), "dictionary")
+    dictionary = stage(sum_counts(bucket_lists(blocks)), "dictionary")
     texts = docs.where("counted").count()
     total, distinct = dictionary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
     tokens, kinds = total + texts, distinct + (texts > 0)
@@ -110,7 +118,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
         doc = np.repeat(np.arange(len(lengths)), lengths)
         add = lambda x: np.bincount(doc, weights=x, minlength=len(lengths))
         n_known = add(uses > 0).astype(np.int64) + (texts > 0)
-        score = add(scores[places]) + math.log10((texts + 1) / mass)
+        stop = math.log10((texts + 1) / mass)
+        ends = np.cumsum(lengths).tolist()
+        score = np.array([adapted(places[a:b], scores, stop) for a, b in zip([0, *ends], ends, strict=False)])
         return [pa.array(column) for column in (lengths + 1, n_known, add(base(uses)) + base(texts), score)]
 
     pairs = bucket_lists(blocks).select("bucket", "block", "words").groupBy("bucket").cogroup(dictionary.groupBy("bucket"))
@@ -121,31 +131,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
     return scored.withColumn("train_tokens", F.lit(tokens).cast("bigint"))
 
 
-def _sum_counts(lists: DataFrame) -> DataFrame:
-    """One row per bucket: its distinct words and their counts over all blocks."""
+def adapted(words: np.ndarray, scores: np.ndarray, stop: float) -> float:
+    """Log10 probability of a text, whose earlier words make later ones likelier.
 
-    def record(bucket: int, counts: Counter) -> pa.RecordBatch:
-        uses = np.fromiter(counts.values(), np.int64, len(counts))
-        row = [bucket, pack_pieces(list(counts)), pack_numbers(uses), int(uses.sum()), int((uses > 0).sum())]
-        types = [pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
-        columns = [pa.array([v], t) for v, t in zip(row, types, strict=True)]
-        return pa.RecordBatch.from_arrays(columns, ["bucket", "words", "counts", "total", "seen"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, counts = None, Counter()
-        for batch in batches:
-            for bucket, words, uses in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                if bucket != current and current is not None:
-                    yield record(current, counts)
-                    counts = Counter()
-                current = bucket
-                for word, n in zip(unpack_words(words), unpack_numbers(uses).tolist(), strict=True):
-                    counts[word] += n
-        if current is not None:
-            yield record(current, counts)
-
-    lists = lists.select("bucket", "words", "counts").repartition("bucket").sortWithinPartitions("bucket")
-    return lists.mapInArrow(add_up, "bucket int, words binary, counts binary, total bigint, seen bigint")
+    ``scores`` has the log10 probability of each word by the model, ``stop``
+    that of the end.
+    """
+    n = len(words)
+    order = np.argsort(words, kind="stable")
+    place = np.arange(n)
+    first = np.r_[True, words[order][1:] != words[order][:-1]][:n]
+    earlier = np.empty(n)
+    earlier[order] = place - np.maximum.accumulate(np.where(first, place, 0))
+    own = scores[words]
+    again = earlier > 0
+    ratio = earlier[again] / 10 ** np.maximum(own[again], -300)
+    read = [
+        np.log10(1 + ratio / prior).sum() - np.log10(1 + place / prior).sum() - math.log10(1 + n / prior)
+        for prior in OWN_PRIORS
+    ]
+    best = max(read)
+    return float(own.sum() + stop + best + math.log10(sum(10 ** (x - best) for x in read) / len(read)))
 
 
 def learn_states(dictionary: DataFrame) -> States:
@@ -166,7 +172,7 @@ def learn_states(dictionary: DataFrame) -> States:
         if depths[0] == 0:
             total = found.where("state = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
             least = max(2.0, MIN_SHARE * total)
-        rows = enough.where(F.col("total") >= least).toLocalIterator()
+        rows = enough.where(F.col("total") >= least).collect()
         level = {row.state: (row.total, row.after) for row in rows}
         counted |= level
         frequent = {state for state in level if len(state) == depths[-1]}

@@ -15,7 +15,7 @@ they are most of what the job writes.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -41,22 +41,28 @@ BLOCK_SCHEMA = (
 )
 
 
-def deal_blocks(docs: DataFrame, split: Callable[[str], list[str]], block_chars: int = BLOCK_CHARS) -> DataFrame:
+def deal_blocks(
+    docs: DataFrame,
+    split: Callable[[str], list[str]],
+    block_chars: int = BLOCK_CHARS,
+    count_documents: bool = False,
+) -> DataFrame:
     """Staged blocks of the documents ``doc_id, text, counted``.
 
     ``counts`` in a list holds how often each word occurs in the block's
-    ``counted`` documents. A null text has no words.
+    ``counted`` documents, or in how many of them with ``count_documents``. A
+    null text has no words.
     """
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, block, chars = count(TaskContext.get().partitionId() << 32), _Block(), 0
+        blocks, block, chars = count(TaskContext.get().partitionId() << 32), _Block(count_documents), 0
         for batch in batches:
             for doc_id, text, counted in zip(*(batch.column(i) for i in range(3)), strict=True):
                 text = text.as_py() or ""
                 if chars and chars + len(text) > block_chars:
                     yield block.record(next(blocks), buckets)
-                    block, chars = _Block(), 0
+                    block, chars = _Block(count_documents), 0
                 block.add(doc_id.as_py(), split(text), counted.as_py())
                 chars += len(text) + 1
         if chars:
@@ -68,7 +74,8 @@ def deal_blocks(docs: DataFrame, split: Callable[[str], list[str]], block_chars:
 class _Block:
     """Documents of a block while it fills up."""
 
-    def __init__(self) -> None:
+    def __init__(self, count_documents: bool) -> None:
+        self.count_documents = count_documents
         self.numbers: dict[str, int] = defaultdict(count().__next__)
         self.docs: list[tuple[int | None, int]] = []
         self.rows = [np.zeros(0, np.uint32)]
@@ -79,7 +86,7 @@ class _Block:
         self.docs.append((doc_id, len(words)))
         self.rows.append(row)
         if counted:
-            self.counted.append(row)
+            self.counted.append(np.unique(row) if self.count_documents else row)
 
     def record(self, block: int, buckets: int) -> pa.RecordBatch:
         words = list(self.numbers)
@@ -89,6 +96,8 @@ class _Block:
         by_use = np.argsort(-np.bincount(rows, minlength=len(words)), kind="stable")
         rank = np.empty(len(words), np.uint32)
         rank[by_use] = np.arange(len(words))
+        ranked = rank[rows]
+        del rows
         bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int32, len(words))
         listed = pa.table({"bucket": bucket, "word": pa.array(words, pa.string())})
         order = pc.sort_indices(listed, sort_keys=[("bucket", "ascending"), ("word", "ascending")]).to_numpy()
@@ -109,7 +118,7 @@ class _Block:
             "block": block,
             "doc_ids": ids,
             "lengths": lengths,
-            "numbers": pack_numbers(rank[rows]),
+            "numbers": pack_numbers(ranked),
             "places": pack_numbers(place),
             "lists": lists,
         }
@@ -137,7 +146,7 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
     second = (numbers[middle] - 192).astype(np.uint8)
     rest = numbers[large].view(np.uint8).reshape(-1, 4).T
     head = np.array([len(numbers), len(second)], "<i8").tobytes()
-    return zlib.compress(head + first.tobytes() + second.tobytes() + rest.tobytes(), 1)
+    return zlib.compress(head + first.tobytes() + second.tobytes() + rest.tobytes(), 6)
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:
@@ -155,7 +164,7 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
 def pack_pieces(pieces: list[bytes]) -> bytes:
     """Byte strings as one compressed column; see :func:`unpack_pieces`."""
     sizes = pack_numbers(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-    return len(sizes).to_bytes(4, "little") + sizes + zlib.compress(b"".join(pieces), 1)
+    return len(sizes).to_bytes(4, "little") + sizes + zlib.compress(b"".join(pieces), 6)
 
 
 def unpack_pieces(packed: bytes) -> tuple[np.ndarray, bytes]:
@@ -176,6 +185,33 @@ def bucket_lists(blocks: DataFrame) -> DataFrame:
     return blocks.select("block", F.inline("lists"))
 
 
+def sum_counts(lists: DataFrame) -> DataFrame:
+    """One row per bucket: its distinct words and their counts over all blocks."""
+
+    def record(bucket: int, counts: Counter) -> pa.RecordBatch:
+        uses = np.fromiter(counts.values(), np.int64, len(counts))
+        row = [bucket, pack_pieces(list(counts)), pack_numbers(uses), int(uses.sum()), int((uses > 0).sum())]
+        types = [pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+        columns = [pa.array([v], t) for v, t in zip(row, types, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["bucket", "words", "counts", "total", "seen"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, Counter()
+        for batch in batches:
+            for bucket, words, uses in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                if bucket != current and current is not None:
+                    yield record(current, counts)
+                    counts = Counter()
+                current = bucket
+                for word, n in zip(unpack_words(words), unpack_numbers(uses).tolist(), strict=True):
+                    counts[word] += n
+        if current is not None:
+            yield record(current, counts)
+
+    lists = lists.select("bucket", "words", "counts").repartition("bucket").sortWithinPartitions("bucket")
+    return lists.mapInArrow(add_up, "bucket int, words binary, counts binary, total bigint, seen bigint")
+
+
 def rebuild_documents(
     blocks: DataFrame,
     values: DataFrame,
