@@ -187,7 +187,7 @@ def _count_states(dictionary: DataFrame, depths: tuple[int, ...], frequent: set[
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, shortest = shared.value, depths[0] - 1
-        counts: dict[tuple[str, str], int] = defaultdict(int)
+        counts: dict[str, int] = defaultdict(int)  # by the state and the next character
         for batch in batches:
             for words, uses in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 for word, n in zip(unpack_words(words), unpack_numbers(uses).tolist(), strict=True):
@@ -198,8 +198,8 @@ def _count_states(dictionary: DataFrame, depths: tuple[int, ...], frequent: set[
                         if shortest < 0 or text[i - shortest : i] in known:
                             for depth in depths:
                                 if depth <= i:
-                                    counts[text[i - depth : i], text[i]] += 1
-        states, after = zip(*counts, strict=True) if counts else ((), ())
+                                    counts[text[i - depth : i + 1]] += 1
+        states, after = [seen[:-1] for seen in counts], [seen[-1] for seen in counts]
         columns = [pa.array(states, pa.string()), pa.array(after, pa.string()), pa.array(counts.values(), pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["state", "next", "n"])
 
@@ -218,24 +218,23 @@ class Model:
     def __init__(self, states: States) -> None:
         self.states = states
         self.depth = max(map(len, states), default=0)
-        self.known: dict[tuple[str, str], float] = {}
-
-    def probability(self, before: str, symbol: str) -> float:
-        """Probability of ``symbol`` after the longest retained suffix of ``before``."""
-        key = before[-self.depth :] if self.depth else "", symbol
-        p = self.known.get(key)
-        if p is None:
-            p = 1 / CODE_POINTS
-            for start in range(len(key[0]), -1, -1):
-                if state := self.states.get(key[0][start:]):
+        self.known: dict[str, float] = {}
+
+    def score(self, seen: str) -> float:
+        """Log10 probability of the last character after the longest retained state before it."""
+        known = self.known.get(seen)
+        if known is None:
+            before, symbol, p = seen[:-1], seen[-1], 1 / CODE_POINTS
+            for start in range(len(before), -1, -1):
+                if state := self.states.get(before[start:]):
                     n, after = state
                     p = (after.get(symbol, 0) + PRIOR * p) / (n + PRIOR)
             if len(self.known) > 1_000_000:
                 self.known.clear()
-            self.known[key] = p
-        return p
+            known = self.known[seen] = math.log10(p)
+        return known
 
     def spelling(self, word: str) -> float:
         """Log10 probability of a word's characters up to its end."""
         text = EDGE + word + EDGE
-        return sum(math.log10(self.probability(text[max(0, i - self.depth) : i], text[i])) for i in range(1, len(text)))
+        return sum(self.score(text[max(0, i - self.depth) : i + 1]) for i in range(1, len(text)))
