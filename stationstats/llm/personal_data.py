@@ -67,7 +67,7 @@ def known_forms(text: Column) -> dict[str, Column]:
 
 
 def find_personal_data(
-    docs: DataFrame, min_instances: int = 3, min_share: float = 0.002, min_score: float = 0.7, rounds: int = 3
+    docs: DataFrame, min_instances: int = 3, min_share: float = 0.0, min_score: float = 0.7, rounds: int = 3
 ) -> DataFrame:
     """``doc_id, base, found`` for every row ``doc_id, text``.
 
