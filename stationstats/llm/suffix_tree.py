@@ -26,11 +26,12 @@ repeated rows count and are scored as often as they occur.
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,8 @@ from stationstats.llm.word_blocks import (
 PASSES = ((0, 1, 2, 3), (4, 5), (6, 7), (8, 9))
 #: A state must follow at least this share of all characters.
 MIN_SHARE = 1e-5
+#: Packed bytes of distinct words that a task counts states in at once.
+COUNTED_AT_ONCE = 2_000_000
 #: Log-likelihood, in nats, that a state must add over its suffix.
 MIN_GAIN = 12.0
 #: Observations that the distribution of the suffix counts for.
@@ -67,9 +70,9 @@ UNSEEN = 0.1
 States = dict[str, tuple[int, dict[str, int]]]
 
 
-def words_of(text: str) -> list[str]:
-    """The words of a text, A-Z in lower case, cut at ASCII white space."""
-    return re.findall(r"[^\x20\x09-\x0D]+", text.encode().lower().decode())
+def words_of(text: str) -> list[bytes]:
+    """The words of a text in UTF-8, A-Z in lower case, cut at ASCII white space."""
+    return text.encode().lower().split()
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -86,26 +89,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
     total, distinct = dictionary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
     tokens, kinds = total + texts, distinct + (texts > 0)
     mass = tokens + kinds + 2
-    states = learn_states(dictionary)
-    shared = docs.sparkSession.sparkContext.broadcast(states)
+    shared = docs.sparkSession.sparkContext.broadcast(Model(learn_states(dictionary)))
 
     def score_bucket(lists: pa.Table, known: pa.Table) -> pa.Table:
-        model = Model(shared.value)
         words = unpack_words(known["words"][0].as_py())
-        uses = unpack_numbers(known["counts"][0].as_py()).tolist()
-        values = {w: (n, smoothed(n, model.spelling(w.decode()))) for w, n in zip(words, uses, strict=True)}
+        uses = unpack_numbers(known["counts"][0].as_py())
+        values = smoothed(uses, shared.value.spellings([w.decode() for w in words]))
+        place = {word: i for i, word in enumerate(words)}
         packed = []
         for listed in lists["words"].to_pylist():
-            counts, scores = zip(*map(values.__getitem__, unpack_words(listed)), strict=True)
-            counts = pack_numbers(np.array(counts))
-            packed.append(len(counts).to_bytes(4, "little") + counts + np.array(scores, "<f8").tobytes())
+            chosen = np.array([place[word] for word in unpack_words(listed)])
+            counts = pack_numbers(uses[chosen])
+            packed.append(len(counts).to_bytes(4, "little") + counts + values[chosen].astype("<f8").tobytes())
         columns = [lists["block"], lists["bucket"], pa.array(packed, pa.binary())]
         return pa.Table.from_arrays(columns, ["block", "bucket", "values"])
 
-    def smoothed(uses: int, spelling: float) -> float:
-        """Log10 probability of a word: its frequency, and its share of what spelling gets."""
+    def smoothed(uses: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+        """Log10 probability of words: their frequency, and their share of what spelling gets."""
         spelled = math.log10((kinds + 1) / mass) + spelling
-        return math.log10(uses / mass + 10 ** max(spelled, -300)) if uses else spelled
+        return np.where(uses > 0, np.log10(uses / mass + 10 ** np.maximum(spelled, -300)), spelled)
 
     def base(uses: np.ndarray | int) -> np.ndarray:
         return np.log10((uses + UNSEEN) / (tokens + UNSEEN * (kinds + 1)))
@@ -165,7 +167,7 @@ def learn_states(dictionary: DataFrame) -> States:
     frequent: set[str] = set()
     least = 1.0
     for depths in PASSES:
-        found = _count_states(dictionary, depths, frequent).groupBy("state", "next").agg(F.sum("n").alias("n"))
+        found = _count_states(dictionary, depths, frequent).repartition("state").groupBy("state", "next").agg(F.sum("n").alias("n"))
         enough = found.groupBy("state").agg(
             F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("next", "n"))).alias("after")
         )
@@ -182,30 +184,80 @@ def learn_states(dictionary: DataFrame) -> States:
 
 
 def _count_states(dictionary: DataFrame, depths: tuple[int, ...], frequent: set[str]) -> DataFrame:
-    """``state, next, n``: what follows the states of ``depths`` whose suffix is frequent."""
+    """``state, next, n``: what follows the states of ``depths`` whose substrings are all frequent."""
     shared = dictionary.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, shortest = shared.value, depths[0] - 1
-        counts: dict[str, int] = defaultdict(int)  # by the state and the next character
+        words, chars = [], 0
         for batch in batches:
-            for words, uses in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for word, n in zip(unpack_words(words), unpack_numbers(uses).tolist(), strict=True):
-                    if not n:
-                        continue
-                    text = EDGE + word.decode() + EDGE
-                    for i in range(max(1, depths[0]), len(text)):
-                        if shortest < 0 or text[i - shortest : i] in known:
-                            for depth in depths:
-                                if depth <= i:
-                                    counts[text[i - depth : i + 1]] += 1
-        states, after = [seen[:-1] for seen in counts], [seen[-1] for seen in counts]
-        columns = [pa.array(states, pa.string()), pa.array(after, pa.string()), pa.array(counts.values(), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["state", "next", "n"])
+            for listed, uses in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                used = unpack_numbers(uses) > 0
+                words += [word.decode() for word in compress(unpack_words(listed), used)]
+                chars += len(listed)
+                if chars > COUNTED_AT_ONCE:
+                    yield followers(words, depths, shared.value)
+                    words, chars = [], 0
+        if words:
+            yield followers(words, depths, shared.value)
 
     return dictionary.select("words", "counts").mapInArrow(count, "state string, next string, n bigint")
 
 
+def followers(words: list[str], depths: tuple[int, ...], frequent: set[str]) -> pa.RecordBatch:
+    """``state, next, n`` for the states of ``depths`` in some words.
+
+    ``frequent`` has the frequent states one shorter than the first depth. A
+    state is counted only if all its substrings of that length are among them,
+    since it can't be frequent otherwise. Strings are told apart by 64-bit hashes.
+    """
+    text, codes, _, room = _laid_out(words)
+    place = np.arange(len(codes))
+    shortest = depths[0] - 1
+    likely = np.ones(len(codes), bool)
+    if shortest > 0:
+        listed = _code_points("".join(frequent)).reshape(-1, shortest)
+        ends = pd.Series(_hashes(codes, place[shortest - 1 :], shortest))
+        likely[shortest - 1 :] = ends.isin(_hashes(listed.ravel(), np.arange(1, len(listed) + 1) * shortest - 1, shortest))
+    states, after, counts = [], [], []
+    for depth in depths:
+        at = place[max(depth, 1) :]
+        at = at[room[at] >= depth]
+        for back in range(1, depth - shortest + 2 if shortest > 0 else 1):
+            at = at[likely[at - back]]
+        group, _ = pd.factorize(_hashes(codes, at, depth + 1))
+        n = np.bincount(group)
+        first = np.empty(len(n), np.int64)
+        first[group] = at
+        first = first.tolist()
+        states += [text[i - depth : i] for i in first]
+        after += [text[i] for i in first]
+        counts += n.tolist()
+    columns = [pa.array(states, pa.string()), pa.array(after, pa.string()), pa.array(counts, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["state", "next", "n"])
+
+
+def _laid_out(words: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
+    """Words in one text, its code points, the places of edges, and how far each place is from the edge before it."""
+    text = EDGE + EDGE.join(words) + EDGE
+    codes = _code_points(text)
+    edges = np.flatnonzero(codes == ord(EDGE))
+    before = np.repeat(edges[:-1], np.diff(edges))
+    return text, codes, edges, np.arange(len(codes)) - np.r_[0, before]
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+
+
+def _hashes(codes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` characters up to each of ``ends``."""
+    hashed = np.zeros(len(ends), np.uint64)
+    for back in range(length):
+        hashed = (hashed ^ codes[ends - back]) * np.uint64(0x9E3779B97F4A7C15)
+        hashed ^= hashed >> np.uint64(32)
+    return hashed
+
+
 def _gain(state: tuple[int, dict[str, int]], suffix: tuple[int, dict[str, int]]) -> float:
     """How much better, in nats, the state's own distribution fits what followed it."""
     (n, after), (m, usual) = state, suffix
@@ -216,25 +268,38 @@ class Model:
     """Probabilities of words from the retained states of a suffix tree."""
 
     def __init__(self, states: States) -> None:
-        self.states = states
-        self.depth = max(map(len, states), default=0)
-        self.known: dict[str, float] = {}
-
-    def score(self, seen: str) -> float:
-        """Log10 probability of the last character after the longest retained state before it."""
-        known = self.known.get(seen)
-        if known is None:
-            before, symbol, p = seen[:-1], seen[-1], 1 / CODE_POINTS
-            for start in range(len(before), -1, -1):
-                if state := self.states.get(before[start:]):
-                    n, after = state
-                    p = (after.get(symbol, 0) + PRIOR * p) / (n + PRIOR)
-            if len(self.known) > 1_000_000:
-                self.known.clear()
-            known = self.known[seen] = math.log10(p)
-        return known
-
-    def spelling(self, word: str) -> float:
-        """Log10 probability of a word's characters up to its end."""
-        text = EDGE + word + EDGE
-        return sum(self.score(text[max(0, i - self.depth) : i + 1]) for i in range(1, len(text)))
+        by_depth: dict[int, dict[str, int]] = defaultdict(dict)
+        for state, (total, _) in states.items():
+            by_depth[len(state)][state] = total
+            for start in range(1, len(state)):  # suffixes lead to the state, retained or not
+                by_depth[len(state) - start].setdefault(state[start:], 0)
+        self.levels = []
+        for depth in sorted(by_depth):
+            level = by_depth[depth]
+            after = {state + c: n for state, total in level.items() if total for c, n in states[state][1].items()}
+            self.levels.append((depth, *_table(level, depth), *_table(after, depth + 1)))
+
+    def spellings(self, words: list[str]) -> np.ndarray:
+        """Log10 probability of each word's characters up to its end.
+
+        Each character is predicted by the longest retained state before it.
+        """
+        _, codes, edges, room = _laid_out(words)
+        p = np.full(len(codes), 1 / CODE_POINTS)
+        at = np.arange(1, len(codes))
+        for depth, known, totals, followed, counts in self.levels:
+            at = at[room[at] >= depth]
+            state = known.get_indexer(_hashes(codes, at - 1, depth))
+            at, state = at[state >= 0], state[state >= 0]
+            total = totals[state]
+            read, total = at[total > 0], total[total > 0]
+            symbol = followed.get_indexer(_hashes(codes, read, depth + 1))
+            seen = np.where(symbol >= 0, counts[symbol], 0)
+            p[read] = (seen + PRIOR * p[read]) / (total + PRIOR)
+        return np.add.reduceat(np.log10(p), edges[:-1] + 1)
+
+
+def _table(strings: dict[str, int], length: int) -> tuple[pd.Index, np.ndarray]:
+    """Hashes of strings of one length, and their numbers."""
+    ends = np.arange(1, len(strings) + 1) * length - 1
+    return pd.Index(_hashes(_code_points("".join(strings)), ends, length)), np.array([*strings.values(), 0])

@@ -43,7 +43,7 @@ BLOCK_SCHEMA = (
 
 def deal_blocks(
     docs: DataFrame,
-    split: Callable[[str], list[str]],
+    split: Callable[[str], list[str] | list[bytes]],
     block_chars: int = BLOCK_CHARS,
     count_documents: bool = False,
 ) -> DataFrame:
@@ -76,12 +76,12 @@ class _Block:
 
     def __init__(self, count_documents: bool) -> None:
         self.count_documents = count_documents
-        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.numbers: dict[str | bytes, int] = defaultdict(count().__next__)
         self.docs: list[tuple[int | None, int]] = []
         self.rows = [np.zeros(0, np.uint32)]
         self.counted = [np.zeros(0, np.uint32)]
 
-    def add(self, doc_id: int | None, words: list[str], counted: bool) -> None:
+    def add(self, doc_id: int | None, words: list[str] | list[bytes], counted: bool) -> None:
         row = np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words))
         self.docs.append((doc_id, len(words)))
         self.rows.append(row)
@@ -89,7 +89,7 @@ class _Block:
             self.counted.append(np.unique(row) if self.count_documents else row)
 
     def record(self, block: int, buckets: int) -> pa.RecordBatch:
-        words = list(self.numbers)
+        words = [word.encode() if isinstance(word, str) else word for word in self.numbers]
         rows = np.concatenate(self.rows)
         self.rows.clear()
         # Frequent words get small numbers, which pack best.
@@ -98,8 +98,8 @@ class _Block:
         rank[by_use] = np.arange(len(words))
         ranked = rank[rows]
         del rows
-        bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int32, len(words))
-        listed = pa.table({"bucket": bucket, "word": pa.array(words, pa.string())})
+        bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int32, len(words))
+        listed = pa.table({"bucket": bucket, "word": pa.array(words, pa.binary())})
         order = pc.sort_indices(listed, sort_keys=[("bucket", "ascending"), ("word", "ascending")]).to_numpy()
         place = np.empty(len(words), np.uint32)
         place[rank[order]] = np.arange(len(words))
@@ -108,7 +108,7 @@ class _Block:
         lists = [
             {
                 "bucket": int(bucket[order[a]]),
-                "words": pack_pieces([words[i].encode() for i in order[a:b]]),
+                "words": pack_pieces([words[i] for i in order[a:b].tolist()]),
                 "counts": pack_numbers(counts[a:b]),
             }
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)
