@@ -15,6 +15,7 @@ from stationstats.functions import parsing as P
 from stationstats.operators import aggregates as A
 from stationstats.operators import analytics as N
 from stationstats.operators import batches as B
+from stationstats.operators import climate as K
 from stationstats.operators import clusters as C
 from stationstats.operators import deliveries as D
 from stationstats.operators import lines as L
@@ -363,3 +364,35 @@ def station_climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered files that no committed batch covers, which a restarted ingest must read."""
     return B.pending_files(D.file_arrivals(_landed(spark, folder)), T.batch_log(spark, folder))
+
+
+# Daily climate reports.
+
+def climate_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """Frost days, ice days, summer days and tropical nights per station and year."""
+    return K.climate_indices(_landed(spark, folder))
+
+
+def heat_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's runs of three or more consecutive days above 30 degrees."""
+    return K.heat_waves(_landed(spark, folder))
+
+
+def precipitation_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly precipitation total and number of wet days per station."""
+    return K.precipitation_totals(_landed(spark, folder))
+
+
+def series_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each station's yearly mean maximum shifts most, as after a move."""
+    return K.series_breaks(_station_year(spark, folder))
+
+
+def station_element_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last date per station and element, to find records that stopped."""
+    return K.station_element_span(_landed(spark, folder))
+
+
+def tavg_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported daily averages against the midpoint of minimum and maximum, per station."""
+    return K.tavg_consistency(_landed(spark, folder))
