@@ -2,8 +2,11 @@
 
 Addresses, numbers of cards and phones and the like are found by their form.
 The two words before each of them are a lexical pattern. Patterns that
-introduced several different identifiers are looked up in the whole corpus,
-which gives a graph of patterns and the instances they introduce. Scores go
+introduced several different identifiers are counted in the whole corpus.
+Common word pairs introduce some by chance; patterns that are too rarely
+followed by anything like an identifier to ever reach the wanted score are
+left out. The others are looked up, which gives a graph of patterns and the
+instances they introduce. Scores go
 back and forth over it: a pattern is as good as the share of its instances
 that are identifiers, and an instance is as likely an identifier as its
 patterns are good together. Patterns that stay good discover identifiers
@@ -67,14 +70,14 @@ def known_forms(text: Column) -> dict[str, Column]:
 
 
 def find_personal_data(
-    docs: DataFrame, min_instances: int = 3, min_share: float = 0.0, min_score: float = 0.7, rounds: int = 3
+    docs: DataFrame, min_instances: int = 3, min_score: float = 0.7, rounds: int = 3
 ) -> DataFrame:
     """``doc_id, base, found`` for every row ``doc_id, text``.
 
     Both are arrays of ``kind, start, end``: the spans of known forms by kind
     and start, and those that patterns discovered beside them. A pattern must
-    introduce ``min_instances`` different identifiers of known form, and the
-    share ``min_share`` of all that have a pattern.
+    introduce ``min_instances`` different identifiers of known form, and a
+    span is discovered if its pattern scores at least ``min_score``.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     forms = docs.select("doc_id", "text", *[spans.alias(kind) for kind, spans in known_forms(F.col("text")).items()])
@@ -97,9 +100,9 @@ def find_personal_data(
     base = stage(forms.select("doc_id", F.concat(*[seed(kind) for kind in KINDS]).alias("seeds")), "known-identifiers")
     seeds = base.select("doc_id", F.inline("seeds")).where("pattern is not null")
     patterns = seeds.groupBy("pattern").agg(F.countDistinct("value").alias("n"), F.mode("kind", True).alias("kind"))
-    least = max(min_instances, min_share * seeds.count())
-    patterns = stage(patterns.where(F.col("n") >= least).select("pattern", "kind"), "patterns")
-    found = _discovered(docs, patterns, seeds, rounds, min_score)
+    sure = seeds.groupBy("pattern").agg(F.count(F.lit(1)).alias("sure"))
+    patterns = patterns.where(F.col("n") >= min_instances).join(sure, "pattern").select("pattern", "kind", "sure")
+    found = _discovered(docs, stage(patterns, "patterns"), seeds, rounds, min_score)
     joined = base.join(found, base.doc_id == found.found_in, "left")
     known = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     apart = lambda span: ~F.exists(F.col("base"), lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
@@ -119,23 +122,27 @@ def _pattern(first: Column, second: Column) -> Column:
 
 def _discovered(docs: DataFrame, patterns: DataFrame, seeds: DataFrame, rounds: int, min_score: float) -> DataFrame:
     """``found_in, new``: spans after patterns that score at least ``min_score``."""
-    few = patterns.count() <= MAX_BROADCAST_PATTERNS
+    small = lambda table: F.broadcast(table) if table.count() <= MAX_BROADCAST_PATTERNS else table
     words = docs.where("doc_id is not null").select("doc_id", F.split(_spaced(F.col("text")), " ").alias("words"))
     placed = words.select("doc_id", "words", F.posexplode("words").alias("i", "word"))
     placed = placed.withColumn("pattern", _pattern(F.get("words", F.col("i") - 2), F.get("words", F.col("i") - 1)))
-    met = placed.where("i >= 2").join(F.broadcast(patterns) if few else patterns, "pattern")
+    placed = placed.where("i >= 2")
+    # Known identifiers and words like one bound what a pattern can score.
+    like_one = (F.length("word") >= 6) & F.col("word").rlike("[0-9]")
+    total = placed.groupBy("pattern").agg(F.count(F.lit(1)).alias("total"), F.count_if(like_one).alias("like_one"))
+    able = F.col("sure") + F.col("like_one") >= min_score * F.col("total")
+    patterns = stage(total.join(small(patterns), "pattern").where(able), "likely-patterns")
+    met = placed.join(small(patterns.select("pattern", "kind")), "pattern")
     # An identifier has a digit and five more letters, digits or joining signs.
     value = F.regexp_extract("word", r"[\p{L}\p{N}](?:\S*[\p{L}\p{N}])?", 0)
     alike = value.rlike("[0-9]") & (F.length(value) >= 6)
     start = F.length(F.array_join(F.slice("words", 1, F.col("i")), " ")) + F.regexp_instr("word", F.lit(r"[\p{L}\p{N}]"))
     met = met.select("doc_id", "pattern", "kind", F.when(alike, value).alias("value"), F.when(alike, start).alias("start"))
     met = stage(met, "pattern-instances")
-    certain = seeds.join(patterns, "pattern", "left_semi").select("pattern", "value", F.lit(1.0).alias("seed"))
-    total = met.groupBy("pattern").agg(F.count(F.lit(1)).alias("total"))
+    certain = seeds.join(patterns, "pattern", "left_semi").select("value").distinct()
     edges = met.where("value is not null").groupBy("pattern", "value").agg(F.count(F.lit(1)).alias("n"))
-    sure = certain.groupBy("pattern").agg(F.count(F.lit(1)).alias("sure"))
-    edges = edges.join(certain.select("value").distinct(), "value", "left_anti")
-    scores = total.join(sure, "pattern").select("pattern", "total", "sure", F.least(F.col("sure") / F.col("total"), F.lit(1.0)).alias("score"))
+    edges = edges.join(certain, "value", "left_anti")
+    scores = patterns.select("pattern", "total", "sure", F.least(F.col("sure") / F.col("total"), F.lit(1.0)).alias("score"))
     for _ in range(rounds):
         doubt = F.sum(F.log(F.greatest(1 - F.col("score"), F.lit(1e-9))))
         instances = edges.join(scores, "pattern").groupBy("value").agg((1 - F.exp(doubt)).alias("likely"))
