@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from stationstats.llm import (
@@ -217,6 +218,66 @@ def test_search_equals_brute_force(spark):
         assert [g[2] for g in got] == pytest.approx([-s for s, _ in sorted(scores)[:5]], abs=1e-5)
 
 
+def test_search_is_exact_however_a_shard_is_cut(monkeypatch):
+    rng = np.random.default_rng(6)
+    vocabulary = [f"w{i}" for i in range(400)]
+    share = 1 / np.arange(1, 401) / sum(1 / np.arange(1, 401))
+    texts = [" ".join(rng.choice(vocabulary, rng.integers(1, 60), p=share)) for _ in range(500)]
+    texts = [*texts, *texts[:30], None, "", texts[0] + " w1"]  # copies tie
+    bags = [Counter(top_documents.words_of(text or "")) for text in texts]
+    uses = Counter(word for bag in bags for word in bag)
+    mean = sum(sum(bag.values()) for bag in bags) / len(bags)
+    queries = top_documents.Queries([Row(doc_id=i, text=texts[i]) for i in range(0, len(texts), 7)])
+
+    def shard(ids):
+        numbers, words = {}, [top_documents.words_of(texts[i] or "") for i in ids]
+        listed = [numbers.setdefault(word, len(numbers)) for bag in words for word in bag]
+        return {
+            "doc_ids": list(ids),
+            "lengths": [len(bag) for bag in words],
+            "numbers": word_blocks.pack_numbers(np.array(listed)),
+            "words": [word_blocks.pack_pieces(list(numbers))],
+            "uses": [word_blocks.pack_numbers(np.array([uses[word] for word in numbers]))],
+        }
+
+    def search():
+        best = top_documents.Best(queries, 6)
+        for ids in (range(0, 200), range(200, len(texts))):
+            top_documents.Shard(shard(ids), len(texts), mean).search(best)
+        return best.record().to_pylist()
+
+    def brute_force(query):
+        scores = []
+        for i, bag in enumerate(bags):
+            norm = top_documents.K1 * (1 - top_documents.B + top_documents.B * sum(bag.values()) / mean)
+            rarity = {w: math.log1p((len(bags) - uses[w] + 0.5) / (uses[w] + 0.5)) for w in bag}
+            score = sum(n * rarity[w] * bag[w] * (top_documents.K1 + 1) / (bag[w] + norm) for w, n in bags[query].items() if w in bag)
+            if i != query and score:
+                scores.append((-round(score, 6), i))
+        return sorted(scores)[:6]
+
+    whole = search()
+    for row in whole:
+        costs, ids = zip(*brute_force(row["query_id"]), strict=True) if row["best"] else ((), ())
+        assert [hit["doc_id"] for hit in row["best"]] == list(ids)
+        assert [hit["cost"] for hit in row["best"]] == pytest.approx(costs, abs=2e-6)
+    for common_share, cells in ((0.002, 3000), (0.2, 700), (2.0, 4_000_000)):
+        monkeypatch.setattr(top_documents, "RUN", 3)
+        monkeypatch.setattr(top_documents, "COMMON_SHARE", common_share)
+        monkeypatch.setattr(top_documents, "CELLS", cells)
+        assert search() == whole
+
+
+def test_search_of_odd_and_no_documents(odd_docs, no_docs):
+    found = top_documents.top_documents(odd_docs, odd_docs).collect()
+    copies = {(row.query_id, row.doc_id) for row in found if row["rank"] == 1}
+    assert {(3, 4), (4, 3)} <= copies
+    assert not {row.query_id for row in found} & {0, 1, 2}
+    assert sorted(row["rank"] for row in found if row.query_id == 4)[:2] == [1, 2]  # the repeated row is found twice
+    assert top_documents.top_documents(no_docs, no_docs).count() == 0
+    assert top_documents.top_documents(odd_docs, no_docs).count() == 0
+
+
 def test_spot_signatures(spark):
     rows = [(PROSE, PROSE), (PROSE, PROSE + " again"), (None, ""), (PROSE, "")]
     sets = spark.createDataFrame(rows, "a string, b string").select(
