@@ -8,9 +8,11 @@ fields too. A template found in several documents is boilerplate: its first
 line, by document and position, stays, and all others are dropped. No text
 is thus lost from the corpus, even if whole documents recur.
 
-Short lines are always kept, since they recur by chance. Defined results for
-odd rows: a null text stays null; blank lines stay; documents without an id
-keep all lines; repeated rows lose the same lines.
+Short lines recur by chance, so the fewer words a line has beside its variable
+fields, the more documents must share it; it recurs only word for word. A line
+of variable fields alone has nothing else to know it by, so its fields count as
+they are. Defined results for odd rows: a null text stays null; blank lines
+stay; documents without an id keep all lines; repeated rows lose the same lines.
 """
 
 from __future__ import annotations
@@ -22,14 +24,20 @@ from stationstats.llm.staging import stage
 
 FIELD = "<*>"
 
+#: How many times more documents a short line needs for each word it lacks.
+SHORT_LINE_FACTOR = 3
 
 #: Leaves, at most, whose list is sent to every task; 8 bytes each.
 MAX_BROADCAST_LEAVES = 1_000_000
 
 
-def masked(line: Column) -> Column:
-    """The line's words with one space between, those with a digit as variable fields."""
-    plain = F.when(line.rlike(r"[^\S ]|^ |  | $"), F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line)
+def single_spaced(line: Column) -> Column:
+    """The line's words with one space between."""
+    return F.when(line.rlike(r"[^\S ]|^ |  | $"), F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line)
+
+
+def masked(plain: Column) -> Column:
+    """A single-spaced line, its words with a digit as variable fields."""
     return F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, r"[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(plain)
 
 
@@ -43,30 +51,42 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """``docs`` with recurring lines dropped from ``text``, and ``n_lines, n_dropped``.
 
-    ``min_docs`` documents make a template recurring. ``min_words`` counts
-    the words of a line that are not variable fields.
+    ``min_docs`` documents make a template recurring if it has ``min_words``
+    words that are not variable fields; each word less takes
+    :data:`SHORT_LINE_FACTOR` times as many.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", masked(F.col("line"))).withColumn("n_words", count_of(F.col("line"), " ") + 1)
+    lines = lines.withColumn("plain", single_spaced(F.col("line"))).where("plain != ''")
+    lines = lines.withColumn("line", masked(F.col("plain"))).withColumn("n_words", count_of(F.col("line"), " ") + 1)
     fields = F.when(F.contains("line", F.lit(FIELD)), F.regexp_count("line", F.lit("<\\*>"))).otherwise(0)
-    lines = lines.withColumn("line", F.when(F.col("n_words") - fields >= min_words, F.col("line")))
+    lines = lines.withColumn("missing", F.greatest(min_words - F.col("n_words") + fields, F.lit(0)).cast("tinyint"))
+    long = F.col("missing") == 0
     leaf = F.xxhash64("n_words", F.substring_index("line", " ", leading_words))
     keyed = lines.select(
-        "doc_id", "line_no", "line", F.when(F.col("line").isNotNull(), leaf).alias("leaf"), F.xxhash64("line").alias("template")
+        "doc_id",
+        "line_no",
+        F.when(long, F.col("line")).alias("line"),
+        F.when(long, leaf).alias("leaf"),
+        F.xxhash64(F.when(F.col("missing") < min_words, F.col("line")).otherwise(F.col("plain"))).alias("template"),
+        "missing",
     )
-    candidates = stage(keyed, "line-templates").where("doc_id is not null and leaf is not null")
-    merged = _generalised(candidates, similarity)
+    candidates = stage(keyed.where("doc_id is not null"), "line-templates")
+    merged = _generalised(candidates.where("leaf is not null"), similarity)
     placed = (
         candidates.join(merged, "template", "left")
-        .select("doc_id", "line_no", F.coalesce("general", "template").alias("template"))
+        .select("doc_id", "line_no", F.coalesce("general", "template").alias("template"), "missing")
     )
     placed = stage(placed, "placed-lines")
     recurring = (
         placed.groupBy("template", "doc_id")
-        .agg(F.min("line_no").alias("line_no"))
+        .agg(F.min("line_no").alias("line_no"), F.min("missing").alias("missing"))
         .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("n_docs"), F.min(F.struct("doc_id", "line_no")).alias("first"))
-        .where(F.col("n_docs") >= min_docs)
+        .agg(
+            F.count(F.lit(1)).alias("n_docs"),
+            F.min(F.struct("doc_id", "line_no")).alias("first"),
+            F.min("missing").alias("missing"),
+        )
+        .where(F.col("n_docs") >= min_docs * F.pow(F.lit(SHORT_LINE_FACTOR), F.col("missing")))
         .select("template", "first")
     )
     recurring = stage(recurring, "recurring-templates")
