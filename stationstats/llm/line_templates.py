@@ -2,9 +2,10 @@
 
 Lines go down a tree of fixed depth: by number of words, then by their
 leading words, with every word that holds a digit counted as a variable
-field. The lines of a leaf that agree with its most widespread line in most
-places belong to one template, and places where they differ are variable
-fields too. A template found in several documents is boilerplate: its first
+field. A leaf holds any number of templates: its most widespread line takes all
+lines that agree with it in most places, the most widespread of those left takes
+its own, and so on until no two lines left are alike. Places where the lines of
+a template differ are variable fields too. A template found in several documents is boilerplate: its first
 line, by document and position, stays, and all others are dropped. No text
 is thus lost from the corpus, even if whole documents recur.
 
@@ -17,7 +18,7 @@ stay; documents without an id keep all lines; repeated rows lose the same lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationstats.llm.staging import stage
@@ -71,7 +72,7 @@ def drop_recurring_lines(
         "missing",
     )
     candidates = stage(keyed.where("doc_id is not null"), "line-templates")
-    merged = _generalised(candidates.where("leaf is not null"), similarity)
+    merged = _generalised(candidates.where("leaf is not null"), leading_words, similarity)
     placed = (
         candidates.join(merged, "template", "left")
         .select("doc_id", "line_no", F.coalesce("general", "template").alias("template"), "missing")
@@ -120,8 +121,8 @@ def _without(lines: Column, dropped: Column) -> Column:
     return F.array_join(F.flatten(gaps), "\n")
 
 
-def _generalised(candidates: DataFrame, similarity: float) -> DataFrame:
-    """``template, general``: lines that fall under their leaf's most widespread line."""
+def _generalised(candidates: DataFrame, leading_words: int, similarity: float) -> DataFrame:
+    """``template, general``: lines that fall under a more widespread line of their leaf."""
     mixed = candidates.groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b"))
     mixed = stage(mixed.where("a != b").select("leaf"), "mixed-leaves")
     if mixed.count() <= MAX_BROADCAST_LEAVES:
@@ -132,12 +133,53 @@ def _generalised(candidates: DataFrame, similarity: float) -> DataFrame:
         .agg(F.first("line").alias("line"), F.count(F.lit(1)).alias("n"))
     )
     variants = stage(variants, "line-variants")
-    usual = variants.groupBy("leaf").agg(F.max(F.struct("n", "template", "line")).alias("usual"))
-    same = F.zip_with(F.split("line", " "), F.split("usual.line", " "), lambda a, b: (a == b).cast("int"))
-    alike = F.aggregate(same, F.lit(0), lambda total, x: total + x)
-    return (
-        variants.join(usual, "leaf")
-        .where("template != usual.template")
-        .where(alike >= similarity * F.size(same))
-        .select("template", F.col("usual.template").alias("general"))
-    )
+    keyed = stage(_keyed(variants, leading_words, similarity), "line-keys")
+    shared = keyed.groupBy("key").count().where("count > 1")
+    left = stage(keyed.join(shared, "key", "left_semi"), "lines-left")
+    merged = variants.select("template", F.col("template").alias("general")).where(F.lit(False))
+    first = 1
+    while not left.isEmpty():
+        # Lines compare with the first ones of each key, twice as many each time.
+        by_use = Window.partitionBy("key").orderBy(F.desc("n"), F.desc("template"))
+        usual = left.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= first)
+        usual = stage(usual.select("key", F.struct("n", "template").alias("usual")), "usual-lines")
+        pairs = left.join(usual, "key").where(F.struct("n", "template") < F.col("usual")).select("template", "usual").distinct()
+        alike = stage(_alike(pairs, variants, similarity), "lines-alike")
+        # A line settles once it is among the first of all its keys and like none before it.
+        unseen = left.join(usual.select("key", "usual.template"), ["key", "template"], "left_anti")
+        waiting = stage(alike.select("template").union(unseen.select("template")).distinct(), "lines-waiting")
+        taken = (
+            alike.join(waiting.select(F.col("template").alias("other")), F.col("usual.template") == F.col("other"), "left_anti")
+            .groupBy("template")
+            .agg(F.max("usual").alias("usual"))
+            .select("template", F.col("usual.template").alias("general"))
+        )
+        taken = stage(taken, "lines-taken")
+        merged = merged.unionByName(taken)
+        left = stage(left.join(waiting, "template", "left_semi").join(taken, "template", "left_anti"), "lines-left")
+        first *= 2
+    return merged
+
+
+def _keyed(variants: DataFrame, leading_words: int, similarity: float) -> DataFrame:
+    """``template, n, key``: lines that are alike have at least one key in common.
+
+    The words after the leading ones are cut into one run more than there may
+    be differing words, so at least one run is the same in both lines.
+    """
+    split = variants.withColumn("words", F.split("line", " ")).withColumn("size", F.size("words"))
+    runs = (F.floor(F.col("size") * (1 - similarity) + 1e-9) + 1).cast("int")
+    rest = F.greatest(F.col("size") - leading_words, F.lit(0))
+    edge = lambda i: F.floor(i * rest / runs).cast("int")
+    key = lambda i: F.xxhash64("leaf", i, F.slice("words", edge(i) + leading_words + 1, edge(i + 1) - edge(i)))
+    return split.select("template", "n", F.explode(F.transform(F.sequence(F.lit(0), runs - 1), key)).alias("key"))
+
+
+def _alike(pairs: DataFrame, variants: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``template, usual`` whose lines agree in enough places."""
+    lines = variants.select("template", "line")
+    others = variants.select(F.col("template").alias("other"), F.col("line").alias("usual_line"))
+    same = F.zip_with(F.split("line", " "), F.split("usual_line", " "), lambda a, b: (a == b).cast("int"))
+    agreeing = F.aggregate(same, F.lit(0), lambda total, x: total + x)
+    both = pairs.join(lines, "template").join(others, F.col("usual.template") == F.col("other"))
+    return both.where(agreeing >= similarity * F.size(same)).select("template", "usual")
