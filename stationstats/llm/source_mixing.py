@@ -1,95 +1,114 @@
 """Interleave the documents of several sources by target weights.
 
-Each source's documents are shuffled and cut into blocks. Weights become
-whole shares of a cycle of slots. Block ``j`` of a source with share ``q`` of
-``p`` slots may be placed from slot ``(j - 1) * p / q`` on and is due by slot
-``j * p / q``; each slot takes the released block that is due first. At every
-slot, each source is then less than one block away from its weight, for as
-long as no source has run out.
+Each source's documents are shuffled and cut into blocks. Block ``j`` of a
+source with weight ``w`` may be placed from slot ``(j - 1) / w`` on and is due
+by slot ``j / w``; each slot takes the released block that is due first. At
+every slot, each source is then less than one block away from its weight,
+however long the mix, until it has run out.
 
-Only one cycle is worked out; all later ones repeat it, so the work besides
-is a count per source and a numbering of documents, split by hash so that a
-source with most of the documents is numbered by many tasks.
+The slots of all blocks are worked out in one pass that holds one block of each
+source at a time. Documents are numbered by many tasks, split by hash, so that
+a source may hold most of them.
 
 Defined results for odd rows: documents without a source form a source of
-their own; repeated rows are placed as often as they occur; a source without
-a given weight gets the smallest share there is. Every document is placed
-exactly once: when a source has run out, its slots stay empty.
+their own; repeated rows are placed as often as they occur; sources without a
+given weight share a thousandth of the mix. Every document is placed exactly
+once: a slot for which no block is released stays empty.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOTS = 1000
-MAX_SOURCES = 20_000
+from stationstats.llm.staging import stage
 
+#: Share of the mix, at most, for all sources without a given weight.
+UNWEIGHTED_SHARE = 0.001
+#: Weights are counted in parts of this size, so that no rounding adds up.
+PARTS = 1 << 40
+ROWS_AT_ONCE = 50_000
 
-def balanced_weights(sizes: Mapping[str | None, int], power: float = 0.5) -> dict[str | None, float]:
+
+def balanced_weights(sizes: Sequence[int], power: float = 0.5) -> list[float]:
     """Weights between equal shares (power 0) and shares by size (power 1)."""
-    return {source: n**power for source, n in sizes.items()}
-
-
-def whole_shares(weights: Mapping[str | None, float], slots: int) -> dict[str | None, int]:
-    """Weights as whole numbers of slots that add up to ``slots``, at least one each."""
-    total = sum(weights.values())
-    spare = slots - len(weights)
-    exact = {source: spare * w / total for source, w in weights.items()}
-    shares = {source: 1 + math.floor(x) for source, x in exact.items()}
-    order = sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], s or ""))
-    for source in order[: slots - sum(shares.values())]:
-        shares[source] += 1
-    return shares
-
-
-def cycle(shares: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """``source, block, slot`` for one cycle, the earliest due block first."""
-    slots = sum(shares.values())
-    names = sorted(shares, key=lambda source: (source is not None, source or ""))
-    waiting = [(0, i, 1) for i in range(len(names))]  # by release
+    return [n**power for n in sizes]
+
+
+def target_shares(weights: Sequence[float | None]) -> list[float]:
+    """Weights as shares of the mix; those that are missing or not positive share :data:`UNWEIGHTED_SHARE`."""
+    given = [max(w or 0.0, 0.0) for w in weights]
+    total, without = sum(given), given.count(0.0)
+    if not total:
+        return [1 / len(given)] * len(given)
+    spare = UNWEIGHTED_SHARE if without else 0.0
+    return [(1 - spare) * w / total if w else spare / without for w in given]
+
+
+def schedule(blocks: Sequence[int], shares: Sequence[float]) -> Iterator[tuple[int, int, int]]:
+    """``source, block, slot`` for all blocks in order of their slots, the earliest due first.
+
+    ``blocks`` has the number of blocks of each source.
+    """
+    parts = [max(1, round(share * PARTS)) for share in shares]
+    total = sum(parts)
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]  # by release
     ready: list[tuple[int, int, int]] = []  # by deadline
-    placed = []
-    for slot in range(slots):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, i, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (math.ceil(block * slots / shares[names[i]]), i, block))
+            heapq.heappush(ready, (-(-(block + 1) * total // parts[i]), i, block))
         _, i, block = heapq.heappop(ready)
-        placed.append((names[i], block, slot))
-        if block < shares[names[i]]:
-            heapq.heappush(waiting, (block * slots // shares[names[i]], i, block + 1))
-    return placed
-
-
-def mix_sources(
-    docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_docs: int = 50, slots: int = SLOTS
-) -> DataFrame:
+        yield i, block, slot
+        slot += 1
+        if block + 1 < blocks[i]:
+            heapq.heappush(waiting, ((block + 1) * total // parts[i], i, block + 1))
+
+
+def plan_slots(sizes: DataFrame, weights: Mapping[str | None, float] | None, block_docs: int) -> DataFrame:
+    """``_source, _block, _slot, _weight`` for all blocks of the sources ``source, count``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(
+            (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(2)), strict=True)),
+            key=lambda row: (row[0] is not None, row[0] or ""),
+        )
+        names, counts = [row[0] for row in rows], [row[1] for row in rows]
+        shares = target_shares([weights.get(name) for name in names] if weights else balanced_weights(counts)) if rows else []
+        placed = schedule([-(-n // block_docs) for n in counts], shares)
+        while some := list(islice(placed, ROWS_AT_ONCE)):
+            source, block, slot = zip(*some, strict=True)
+            columns = [
+                pa.array([names[i] for i in source], pa.string()),
+                pa.array(block, pa.int64()),
+                pa.array(slot, pa.int64()),
+                pa.array([shares[i] for i in source], pa.float64()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["_source", "_block", "_slot", "_weight"])
+
+    schema = "_source string, _block bigint, _slot bigint, _weight double"
+    return sizes.select("source", "count").repartition(1).mapInArrow(place, schema)
+
+
+def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_docs: int = 50) -> DataFrame:
     """``docs`` with ``target_weight, block, slot, place``, in no order.
 
     The mix is the order of ``slot``, then ``place``. ``weights`` maps
     sources to target weights; by default they are balanced between equal
     shares and sizes.
     """
-    spark = docs.sparkSession
-    sizes = {row.source: row["count"] for row in docs.groupBy("source").count().limit(MAX_SOURCES + 1).toLocalIterator()}
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    weights = weights or balanced_weights(sizes)
-    known = {source: max(weights.get(source, 0.0), 0.0) for source in sizes} or {None: 1.0}
-    if not sum(known.values()):
-        known = dict.fromkeys(known, 1.0)
-    slots = max(slots, 10 * len(known))
-    shares = whole_shares(known, slots)
-    plan = spark.createDataFrame(
-        [(source, shares[source], block - 1, slot) for source, block, slot in cycle(shares)],
-        "_source string, _share int, _turn int, _slot int",
-    )
+    sizes = stage(docs.groupBy("source").count(), "source-sizes")
+    plan = stage(plan_slots(sizes, weights, block_docs), "source-slots")
     # Number each source's documents in hash order, part by part.
-    parts = max(64, sum(sizes.values()) // 50_000)
+    parts = max(64, (sizes.agg(F.sum("count")).first()[0] or 0) // 50_000)
     hashed = docs.withColumn("_hash", F.xxhash64("doc_id")).withColumn("_part", F.pmod("_hash", F.lit(parts)))
     before = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -101,19 +120,9 @@ def mix_sources(
     numbered = hashed.withColumn("_n", F.row_number().over(inside))
     numbered = numbered.join(offsets, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")))
     number = F.col("_before") + F.col("_n") - 1
-    block = F.floor(number / block_docs)
-    shared = spark.createDataFrame(list(shares.items()), "_name string, _quota int")
     placed = (
-        numbered.withColumn("block", block)
+        numbered.withColumn("block", F.floor(number / block_docs))
         .withColumn("place", number % block_docs)
-        .join(F.broadcast(shared), F.col("source").eqNullSafe(F.col("_name")))
-        .withColumn("_round", F.floor(F.col("block") / F.col("_quota")))
-        .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") % F.col("_quota") == F.col("_turn")))
-    )
-    return placed.select(
-        *docs.columns,
-        (F.col("_quota") / slots).alias("target_weight"),
-        "block",
-        (F.col("_round") * slots + F.col("_slot")).alias("slot"),
-        "place",
+        .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
     )
+    return placed.select(*docs.columns, F.col("_weight").alias("target_weight"), "block", F.col("_slot").alias("slot"), "place")

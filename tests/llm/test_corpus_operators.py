@@ -138,13 +138,25 @@ def test_patterns_discover_unlisted_identifiers(spark, no_docs):
 
 
 def test_each_source_stays_within_one_block_of_its_weight():
-    shares = source_mixing.whole_shares({"a": 5.0, "b": 2.0, "c": 0.01, None: 1.0}, 1000)
-    assert sum(shares.values()) == 1000
-    seen = Counter()
-    for slot, (source, block, at) in enumerate(source_mixing.cycle(shares)):
+    given = {"a": 0.33, "b": 0.0123, "c": 1e-5} | {f"s{i}": (1 - 0.33 - 0.0123 - 1e-5) / 17 for i in range(17)}
+    weights = source_mixing.target_shares(list(given.values()))
+    assert weights == pytest.approx(list(given.values()))
+    seen = [0] * len(weights)
+    for n, (source, block, slot) in enumerate(source_mixing.schedule([20_000] * len(weights), weights)):
+        assert (block, slot) == (seen[source], n)
         seen[source] += 1
-        assert (block, at) == (seen[source], slot)
-        assert all(abs(seen[s] - q * (slot + 1) / 1000) < 1 for s, q in shares.items())
+        # Weights such as 0.33 have no exact binary form, so a whole block may be exceeded by rounding.
+        assert all(abs(k - w * (n + 1)) < 1 + 1e-6 for k, w in zip(seen, weights, strict=True))
+        if n == 30_000:
+            break
+
+
+def test_mixing_takes_any_number_of_sources_and_reports_their_weights(spark):
+    docs = spark.range(20_100).selectExpr("id as doc_id", "cast(id as string) as source")
+    assert source_mixing.mix_sources(docs).select("slot").distinct().count() == 20_100
+    few = docs.where("doc_id < 2")
+    rows = source_mixing.mix_sources(few, {"0": 0.12345, "1": 0.87655}).collect()
+    assert {r.source: r.target_weight for r in rows} == pytest.approx({"0": 0.12345, "1": 0.87655})
 
 
 def test_mixing_places_every_document_once(odd_docs, no_docs):
