@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationstats.llm import byte_bpe, language_id, line_templates, simhash, source_mixing
@@ -45,9 +45,24 @@ def mix_in_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return source_mixing.mix_sources(docs).orderBy("slot", "place").select(*docs.columns)
 
 
+def in_file_order(docs: DataFrame) -> DataFrame:
+    """``docs``, read from part files, with each row's ``position`` in them all."""
+    placed = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # Part numbers beyond five digits make the name longer.
+    before = Window.orderBy(F.length("_name"), "_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = placed.groupBy(F.col("_file").alias("_name")).agg(F.count(F.lit(1)).alias("_rows"))
+    files = files.select("_name", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    joined = placed.join(F.broadcast(files), F.col("_file") == F.col("_name"))
+    return joined.select(*docs.columns, (F.col("_before") + F.col("_row")).alias("position"))
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's token ids, packed as little-endian unsigned 32-bit integers."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks(byte_bpe.default_ranks_file()))
+    """Each document's ``position`` in the mix and token ids, packed as little-endian unsigned 32-bit integers.
+
+    The position counts from 0 through the rows of the part files that
+    ``docs`` is read from, in their order.
+    """
+    return byte_bpe.encode(in_file_order(docs), byte_bpe.read_ranks(byte_bpe.default_ranks_file()))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -99,10 +99,13 @@ def encode(
         table = {rank: token for token, rank in shared.value.items()}
         return [packed, pa.array((bytes_of(p.as_py(), table) for p in packed), pa.binary(), size=len(packed))]
 
-    blocks = deal_blocks(docs.select("doc_id", "text", F.lit(False).alias("counted")), split, block_chars)
+    with_position = "position" in docs.columns
+    own = ["doc_id", "text", *["position"] * with_position]
+    blocks = deal_blocks(docs.select(*own, F.lit(False).alias("counted")), split, block_chars)
     lists = bucket_lists(blocks).select("block", "bucket", "words").repartition("bucket").sortWithinPartitions("bucket")
     encoded = lists.mapInArrow(encode_lists, "block bigint, bucket int, values binary")
-    return rebuild_documents(blocks, encoded, rebuild, "ids binary, decoded binary" if with_decoded else "ids binary")
+    schema = "ids binary, decoded binary" if with_decoded else "ids binary"
+    return rebuild_documents(blocks, encoded, rebuild, schema, with_position)
 
 
 def _join_pieces(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> pa.Array:

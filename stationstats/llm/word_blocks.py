@@ -36,7 +36,7 @@ BLOCK_CHARS = 32_000_000
 BUCKETS_PER_PARTITION = 4
 
 BLOCK_SCHEMA = (
-    "block bigint, doc_ids array<bigint>, lengths array<bigint>, numbers binary, places binary, "
+    "block bigint, doc_ids array<bigint>, positions array<bigint>, lengths array<bigint>, numbers binary, places binary, "
     "lists array<struct<bucket:int,words:binary,counts:binary>>"
 )
 
@@ -51,24 +51,26 @@ def deal_blocks(
 
     ``counts`` in a list holds how often each word occurs in the block's
     ``counted`` documents, or in how many of them with ``count_documents``. A
-    null text has no words.
+    null text has no words. A column ``position`` of ``docs`` is kept with
+    each document.
     """
+    position = F.col("position") if "position" in docs.columns else F.lit(None)
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, block, chars = count(TaskContext.get().partitionId() << 32), _Block(count_documents), 0
         for batch in batches:
-            for doc_id, text, counted in zip(*(batch.column(i) for i in range(3)), strict=True):
+            for doc_id, text, counted, at in zip(*(batch.column(i) for i in range(4)), strict=True):
                 text = text.as_py() or ""
                 if chars and chars + len(text) > block_chars:
                     yield block.record(next(blocks), buckets)
                     block, chars = _Block(count_documents), 0
-                block.add(doc_id.as_py(), split(text), counted.as_py())
+                block.add(doc_id.as_py(), split(text), counted.as_py(), at.as_py())
                 chars += len(text) + 1
         if chars:
             yield block.record(next(blocks), buckets)
 
-    return stage(docs.select("doc_id", "text", "counted").mapInArrow(deal, BLOCK_SCHEMA), "word-blocks")
+    return stage(docs.select("doc_id", "text", "counted", position.cast("bigint")).mapInArrow(deal, BLOCK_SCHEMA), "word-blocks")
 
 
 class _Block:
@@ -77,13 +79,13 @@ class _Block:
     def __init__(self, count_documents: bool) -> None:
         self.count_documents = count_documents
         self.numbers: dict[str | bytes, int] = defaultdict(count().__next__)
-        self.docs: list[tuple[int | None, int]] = []
+        self.docs: list[tuple[int | None, int | None, int]] = []
         self.rows = [np.zeros(0, np.uint32)]
         self.counted = [np.zeros(0, np.uint32)]
 
-    def add(self, doc_id: int | None, words: list[str] | list[bytes], counted: bool) -> None:
+    def add(self, doc_id: int | None, words: list[str] | list[bytes], counted: bool, position: int | None = None) -> None:
         row = np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words))
-        self.docs.append((doc_id, len(words)))
+        self.docs.append((doc_id, position, len(words)))
         self.rows.append(row)
         if counted:
             self.counted.append(np.unique(row) if self.count_documents else row)
@@ -113,10 +115,11 @@ class _Block:
             }
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)
         ]
-        ids, lengths = zip(*self.docs, strict=True)
+        ids, positions, lengths = zip(*self.docs, strict=True)
         row = {
             "block": block,
             "doc_ids": ids,
+            "positions": positions,
             "lengths": lengths,
             "numbers": pack_numbers(ranked),
             "places": pack_numbers(place),
@@ -128,7 +131,7 @@ class _Block:
 def _arrow_schema() -> pa.Schema:
     ids = pa.list_(pa.int64())
     lists = pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.binary()), ("counts", pa.binary())]))
-    fields = [("doc_ids", ids), ("lengths", ids), ("numbers", pa.binary()), ("places", pa.binary()), ("lists", lists)]
+    fields = [("doc_ids", ids), ("positions", ids), ("lengths", ids), ("numbers", pa.binary()), ("places", pa.binary()), ("lists", lists)]
     return pa.schema([("block", pa.int64()), *fields])
 
 
@@ -217,6 +220,7 @@ def rebuild_documents(
     values: DataFrame,
     rebuild: Callable[[list[bytes], np.ndarray, np.ndarray], list[pa.Array]],
     schema: str,
+    with_position: bool = False,
 ) -> DataFrame:
     """Put documents together from the values of their words.
 
@@ -224,8 +228,10 @@ def rebuild_documents(
     ``rebuild(values, places, lengths)`` gets the block's packed values in
     the order of the buckets, the place in them of every word of its
     documents one after another, and the documents' lengths; it returns one
-    array per column that ``schema`` adds to ``doc_id``.
+    array per column that ``schema`` adds to ``doc_id``, and to ``position`` if
+    that is wanted.
     """
+    own_columns = {"doc_id": "doc_ids"} | ({"position": "positions"} if with_position else {})
     names = [part.split()[0] for part in schema.split(",")]
 
     def together(lists: pa.Table, block: pa.Table) -> pa.Table:
@@ -233,9 +239,10 @@ def rebuild_documents(
         row = block.to_pylist()[0]
         places = unpack_numbers(row["places"])[unpack_numbers(row["numbers"])]
         columns = rebuild(packed, places, np.array(row["lengths"], np.int64))
-        return pa.Table.from_arrays([pa.array(row["doc_ids"], pa.int64()), *columns], ["doc_id", *names])
+        kept = [pa.array(row[listed], pa.int64()) for listed in own_columns.values()]
+        return pa.Table.from_arrays([*kept, *columns], [*own_columns, *names])
 
-    own = blocks.select("block", "doc_ids", "lengths", "numbers", "places")
+    own = blocks.select("block", *own_columns.values(), "lengths", "numbers", "places")
     return own.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
-        lambda block, lists: together(lists, block), f"doc_id bigint, {schema}"
+        lambda block, lists: together(lists, block), ", ".join([*(f"{name} bigint" for name in own_columns), schema])
     )
