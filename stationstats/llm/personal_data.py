@@ -2,11 +2,10 @@
 
 Addresses, numbers of cards and phones and the like are found by their form.
 The two words before each of them are a lexical pattern. Patterns that
-introduced several different identifiers are counted in the whole corpus.
-Common word pairs introduce some by chance; patterns that are too rarely
-followed by anything like an identifier to ever reach the wanted score are
-left out. The others are looked up, which gives a graph of patterns and the
-instances they introduce. Scores go
+introduced several different identifiers are counted in the whole corpus, and
+looked up before every word that looks like an identifier. This gives a graph of
+patterns and the instances they introduce. Patterns too weak to discover
+anything stay in it, since they make instances of others likelier. Scores go
 back and forth over it: a pattern is as good as the share of its instances
 that are identifiers, and an instance is as likely an identifier as its
 patterns are good together. Patterns that stay good discover identifiers
@@ -127,12 +126,11 @@ def _discovered(docs: DataFrame, patterns: DataFrame, seeds: DataFrame, rounds:
     placed = words.select("doc_id", "words", F.posexplode("words").alias("i", "word"))
     placed = placed.withColumn("pattern", _pattern(F.get("words", F.col("i") - 2), F.get("words", F.col("i") - 1)))
     placed = placed.where("i >= 2")
-    # Known identifiers and words like one bound what a pattern can score.
+    # Other words count in a pattern's total, but are no instances.
     like_one = (F.length("word") >= 6) & F.col("word").rlike("[0-9]")
-    total = placed.groupBy("pattern").agg(F.count(F.lit(1)).alias("total"), F.count_if(like_one).alias("like_one"))
-    able = F.col("sure") + F.col("like_one") >= min_score * F.col("total")
-    patterns = stage(total.join(small(patterns), "pattern").where(able), "likely-patterns")
-    met = placed.join(small(patterns.select("pattern", "kind")), "pattern")
+    total = placed.groupBy("pattern").agg(F.count(F.lit(1)).alias("total"))
+    patterns = stage(total.join(small(patterns), "pattern"), "counted-patterns")
+    met = placed.where(like_one).join(small(patterns.select("pattern", "kind")), "pattern")
     # An identifier has a digit and five more letters, digits or joining signs.
     value = F.regexp_extract("word", r"[\p{L}\p{N}](?:\S*[\p{L}\p{N}])?", 0)
     alike = value.rlike("[0-9]") & (F.length(value) >= 6)
