@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stationstats.llm import (
     byte_bpe,
+    contamination,
     language_id,
     line_templates,
     personal_data,
@@ -86,3 +87,14 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches by BM25 for every fiftieth document, among all documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return top_documents.top_documents(docs, docs.where(F.col("doc_id") % 50 == 0))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document has passages of, and how many of its words they cover."""
+    found = contamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
