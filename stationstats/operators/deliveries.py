@@ -25,6 +25,16 @@ def dedupe_deliveries(landed: DataFrame) -> DataFrame:
     )
 
 
+def first_landings(rows: DataFrame) -> DataFrame:
+    """One row per file line with the earliest ``received_at`` of its rows.
+
+    All other columns follow from the line, so any copy's will do.
+    """
+    others = [name for name in rows.columns if name not in (*L.LINE_KEY, "received_at")]
+    merged = rows.groupBy(*L.LINE_KEY).agg(F.min("received_at").alias("received_at"), *[F.first(name).alias(name) for name in others])
+    return merged.select(*rows.columns)
+
+
 def delivery_audit(landed: DataFrame) -> DataFrame:
     """Per file: deliveries, first and last landing, rows, lines and exact repeats.
 

@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationstats.operators import aggregates as A
 from stationstats.operators import lines as L
+from stationstats.plans import daily as DT
+from stationstats.plans import folder_reports as FR
 from stationstats.plans import ingest as I
 from stationstats.plans import reports as R
+from stationstats.plans import screening as SC
 from stationstats.plans import store as ST
 from stationstats.sources import tables as T
 from stationstats.sources.workspace import fresh_dir
 
+REPORT_FILES = 9
+
 
 def station_means_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the first report job and return its lines as ``station_id, line``."""
@@ -49,6 +54,34 @@ def upsert_station_year_store(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_station_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the daily table from all landed lines and return it."""
+    out = fresh_dir(spark, "daily_station_table")
+    DT.update_daily_table(T.landed_lines(spark, folder), out)
+    return DT.read_daily(spark, out)
+
+
+def screen_temperature_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the screening job and return every reading with its verdict."""
+    out = fresh_dir(spark, "screened")
+    SC.screen_temperature_readings(T.landed_lines(spark, folder), out)
+    return SC.read_screened(spark, out)
+
+
+def yearly_folder_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one report per folder of delivered files and return the means in them."""
+    out = fresh_dir(spark, "folder_reports")
+    FR.write_folder_reports(FR.stored_text_lines(T.landed_lines(spark, folder)), out)
+    return FR.read_folder_reports(spark, out)
+
+
+def report_file_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the station means report to nine part files and measure them."""
+    out = fresh_dir(spark, "report_files")
+    R.station_means_report(T.landed_lines(spark, folder), out, num_files=REPORT_FILES)
+    return R.file_balance(spark, out, REPORT_FILES)
+
+
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the station-means report lines with the report writer; read them back."""
     out = fresh_dir(spark, "report")

@@ -30,11 +30,15 @@ SEP = ", "
 
 def format_means(means: DataFrame) -> DataFrame:
     """``station_id, line`` with line ``ID, min, max``; minimum first."""
-    line = F.concat(
+    return means.select("station_id", means_line().alias("line"))
+
+
+def means_line() -> Column:
+    """The line ``ID, min, max`` of a row of means."""
+    return F.concat(
         F.col("station_id"), F.lit(SEP), text_or_null(F.col("mean_tmin")),
         F.lit(SEP), text_or_null(F.col("mean_tmax")),
     )
-    return means.select("station_id", line.alias("line"))
 
 
 def format_yearly_series(station_year: DataFrame) -> DataFrame:
@@ -101,6 +105,23 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.substring_index("value", ",", 1).alias("station_id"), F.col("value").alias("line"))
 
 
+def file_balance(spark: SparkSession, path: str, num_files: int) -> DataFrame:
+    """``file, stations, bytes, even_stations`` for each of a report's part files, as written.
+
+    A file's size is that of its plain text. Spark writes no file for a part
+    without lines; it has a row of zeros.
+    """
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
+    text = spark.read.option("lineSep", "\n").text(path).select(number.alias("file"), F.octet_length("value").alias("length"))
+    written = text.groupBy("file").agg(F.count(F.lit(1)).alias("stations"), F.sum(F.col("length") + 1).alias("bytes"))
+    files = spark.range(num_files).select(F.col("id").cast("int").alias("file"))
+    sizes = files.join(written, "file", "left").select(
+        "file", F.coalesce("stations", F.lit(0)).alias("stations"), F.coalesce("bytes", F.lit(0)).alias("bytes")
+    )
+    total = written.agg(F.coalesce(F.sum("stations"), F.lit(0))).scalar()
+    return sizes.withColumn("even_stations", total / F.lit(float(num_files)))
+
+
 QUARANTINE = "_quarantine"
 
 

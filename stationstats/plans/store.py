@@ -22,13 +22,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationstats.operators import aggregates as A
 from stationstats.operators import batches as B
 from stationstats.operators import lines as L
+from stationstats.sources.tables import read_or_empty
 
 LOG = "batch_log"
 SUMMARIES = "summaries"
@@ -39,16 +39,6 @@ FILES_PER_LOG_ROW = 10_000
 LOG_SCHEMA = "batch_id bigint, status string, logged_at timestamp, source_files array<string>"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty one before the first run wrote it."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def _summary_schema() -> str:
     return (
         "batch_id bigint, station_id string, year int, tmin_sum double, tmin_count bigint, "
@@ -62,10 +52,10 @@ def upsert(landed: DataFrame, prior: DataFrame, log: DataFrame, store_dir: str)
     own_log_path = os.path.join(store_dir, LOG)
     own_rows_path = os.path.join(store_dir, SUMMARIES)
     logs = log.select("batch_id", "status", "logged_at", "source_files").unionByName(
-        _read_or_empty(spark, own_log_path, LOG_SCHEMA)
+        read_or_empty(spark, own_log_path, LOG_SCHEMA)
     )
     rows = prior.select(*_summary_schema_columns()).unionByName(
-        _read_or_empty(spark, own_rows_path, _summary_schema()).select(*_summary_schema_columns())
+        read_or_empty(spark, own_rows_path, _summary_schema()).select(*_summary_schema_columns())
     )
     last = logs.select("batch_id").unionByName(rows.select("batch_id")).agg(F.max("batch_id")).first()[0]
     batch_id = int(last or 0) + 1
@@ -105,7 +95,7 @@ def upsert(landed: DataFrame, prior: DataFrame, log: DataFrame, store_dir: str)
 
 def _newest_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
     """The store as of the newest committed batch of this folder, if there is one."""
-    log = _read_or_empty(spark, os.path.join(store_dir, LOG), LOG_SCHEMA)
+    log = read_or_empty(spark, os.path.join(store_dir, LOG), LOG_SCHEMA)
     newest = B.committed_batches(log).agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None

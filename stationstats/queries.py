@@ -18,6 +18,7 @@ from stationstats.operators import batches as B
 from stationstats.operators import climate as K
 from stationstats.operators import clusters as C
 from stationstats.operators import deliveries as D
+from stationstats.operators import history as H
 from stationstats.operators import lines as L
 from stationstats.operators import quality as Q
 from stationstats.operators import sketches as S
@@ -309,6 +310,11 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     return D.delivery_audit(_landed(spark, folder))
 
 
+def station_means_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Station means as they stood at the end of each month in which readings landed."""
+    return H.station_means_history(_landed(spark, folder))
+
+
 # Stored summaries and batches.
 
 def compact_summary_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -564,3 +564,95 @@ STATION_TIME_SERIES_REPORT_SQL = FORMAT_TIME_SERIES_SQL
 
 # The ingest job's observation table holds every line that is not malformed.
 INGEST_OBSERVATIONS_SQL = PARSE_OBSERVATIONS_SQL
+
+_LANDED_OBSERVATIONS = """,
+first_landed AS (
+    SELECT source_file, line_no, min(received_at) AS received_at FROM obs_lines GROUP BY source_file, line_no
+)"""
+
+DAILY_STATION_TABLE_SQL = _W + _LANDED_OBSERVATIONS + """,
+dated AS (
+    SELECT station_id, element, value, received_at, source_file, line_no,
+           CASE WHEN regexp_full_match(date_text, '[0-9]{8}') THEN TRY_CAST(
+                substr(date_text, 1, 4) || '-' || substr(date_text, 5, 2) || '-' || substr(date_text, 7, 2) AS DATE) END AS date
+    FROM parsed_lines JOIN first_landed USING (source_file, line_no)
+    WHERE NOT (value = -9999) AND element IN ('TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD')
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY station_id, date, element ORDER BY received_at DESC, source_file DESC, line_no DESC) AS place
+    FROM dated WHERE date IS NOT NULL
+)
+SELECT station_id, date,
+       max(value) FILTER (WHERE element = 'TMAX') AS tmax,
+       max(value) FILTER (WHERE element = 'TMIN') AS tmin,
+       max(value) FILTER (WHERE element = 'PRCP') AS prcp,
+       max(value) FILTER (WHERE element = 'SNOW') AS snow,
+       max(value) FILTER (WHERE element = 'SNWD') AS snwd
+FROM ranked WHERE place = 1 GROUP BY station_id, date"""
+
+SCREEN_TEMPERATURE_READINGS_SQL = _W + """,
+unflagged AS (
+    SELECT * FROM readings WHERE qflag = '' AND NOT isnan(value) AND value >= -900 AND value <= 600
+),
+agreed AS (
+    SELECT station_id, date_text, element FROM unflagged
+    GROUP BY station_id, date_text, element HAVING count(DISTINCT value) = 1
+),
+consistent AS (
+    SELECT u.* FROM unflagged u JOIN agreed USING (station_id, date_text, element)
+),
+inverted AS (
+    SELECT station_id, date_text FROM consistent GROUP BY station_id, date_text
+    HAVING max(value) FILTER (WHERE element = 'TMIN') > min(value) FILTER (WHERE element = 'TMAX')
+),
+upright AS (
+    SELECT *, row_number() OVER (PARTITION BY station_id, date_text, element ORDER BY source_file, line_no) AS place
+    FROM consistent ANTI JOIN inverted USING (station_id, date_text)
+),
+verdicts AS (
+    SELECT r.source_file, r.line_no, r.station_id, r.date_text AS date, r.element, r.value,
+           CASE WHEN r.qflag <> '' THEN 'flagged'
+                WHEN isnan(r.value) OR r.value < -900 OR r.value > 600 THEN 'impossible'
+                WHEN c.line_no IS NULL THEN 'conflict'
+                WHEN u.line_no IS NULL THEN 'inverted'
+                WHEN u.place > 1 THEN 'repeat'
+                ELSE 'accepted' END AS verdict
+    FROM readings r
+    LEFT JOIN consistent c ON c.source_file = r.source_file AND c.line_no = r.line_no
+    LEFT JOIN upright u ON u.source_file = r.source_file AND u.line_no = r.line_no
+)
+SELECT * FROM verdicts"""
+
+STATION_MEANS_HISTORY_SQL = _W + _LANDED_OBSERVATIONS + """,
+landed AS (
+    SELECT station_id, element, value, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m') AS month
+    FROM readings JOIN first_landed USING (source_file, line_no)
+),
+months AS (
+    SELECT station_id, month, count(*) AS new_readings FROM landed GROUP BY station_id, month
+)
+SELECT m.station_id, m.month, m.new_readings, count(*) AS readings,
+       avg(l.value) FILTER (WHERE l.element = 'TMIN') AS mean_tmin,
+       avg(l.value) FILTER (WHERE l.element = 'TMAX') AS mean_tmax
+FROM months m JOIN landed l ON l.station_id = m.station_id AND l.month <= m.month
+GROUP BY m.station_id, m.month, m.new_readings"""
+
+# Each file's text is put together and cut again at every kind of line end.
+YEARLY_FOLDER_REPORTS_SQL = _W.replace("""file_lines AS (
+    SELECT source_file, line_no, min(line) AS line
+    FROM obs_lines
+    GROUP BY source_file, line_no
+)""", r"""stored_lines AS (
+    SELECT source_file, line_no, min(line) AS line FROM obs_lines GROUP BY source_file, line_no
+),
+texts AS (
+    SELECT source_file, string_agg(line || chr(10), '' ORDER BY line_no) AS text FROM stored_lines GROUP BY source_file
+),
+file_lines AS (
+    SELECT source_file, 0 AS line_no, unnest(string_split_regex(text, '\r\n|\n|\r')) AS line FROM texts
+)""") + r"""
+SELECT regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS folder, station_id,
+       avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+       avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax
+FROM readings GROUP BY folder, station_id"""
