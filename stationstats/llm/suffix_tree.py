@@ -1,23 +1,23 @@
-"""Score texts by word frequency and a probabilistic suffix tree over spellings.
-
-A word that the training texts hold keeps a share of its frequency; the rest
-of the probability goes to all words by their spelling, learned from the
-distinct words of those texts. The suffix tree reads a word character by
-character. A state is the string of characters just before the next one, back
-to the start of the word at most.
-States grow one or two characters at a time while they stay frequent, and a
-state is retained only if the characters that follow it diverge from what
-its own suffix predicts. Each retained state smooths its counts towards the
-distribution of its longest retained suffix. A character's probability comes
-from the longest retained state that ends before it, so that unseen words
-are likely or unlikely as their language is spelled.
-
-While a text is read, its own earlier words count as well, so the model
-adapts to its language and subject.
-
-Each distinct word of the corpus is counted once and scored once; see
-:mod:`stationstats.llm.word_blocks`. The tree is bounded by the smallest
-share of characters a state must follow, whatever the size of the corpus.
+"""Score texts by a probabilistic suffix tree over their running words.
+
+A state of the tree is the string of one to ``MAX_CONTEXT`` words just before
+the next one, or the beginning of a text. States grow word by word: only a
+string that the training texts hold ``MIN_COUNT`` times can be a state or be
+part of a longer one. A state is retained if the words that follow it diverge
+enough from what its own suffix, the context without its first word, predicts.
+Its counts are smoothed by a discount, whose share goes to the suffix's
+distribution, and so on down to the frequencies of single words. Each word of a
+text is scored by the longest retained state before it.
+
+Both thresholds are fixed, so a larger corpus keeps every state that a smaller
+one had counted often enough, and adds more.
+
+Documents are blocks of numbered words; see :mod:`stationstats.llm.word_blocks`.
+For each length of context, every block lists its distinct pairs of state and
+next word once. The lists meet by the hash of the pair, so that a state that is
+everywhere is counted by many tasks; sums per state make up the table of
+states, which is joined to the blocks that hold them. No part of the tree
+passes through the driver.
 
 Defined results for odd rows: a null or blank text has the end token alone;
 repeated rows count and are scored as often as they occur.
@@ -25,49 +25,62 @@ repeated rows count and are scored as often as they occur.
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import compress
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.staging import stage
 from stationstats.llm.word_blocks import (
+    BLOCK_CHARS,
+    BUCKET_CHARS,
+    beside_dictionary,
     bucket_lists,
+    count_buckets,
     deal_blocks,
     pack_numbers,
-    rebuild_documents,
     sum_counts,
     unpack_numbers,
-    unpack_words,
 )
+from stationstats.sources.workspace import fresh_dir
 
-#: Depths of the states that one pass over the distinct words counts.
-PASSES = ((0, 1, 2, 3), (4, 5), (6, 7), (8, 9))
-#: A state must follow at least this share of all characters.
-MIN_SHARE = 1e-5
-#: Packed bytes of distinct words that a task counts states in at once.
-COUNTED_AT_ONCE = 2_000_000
+#: Words in a context, at most. On invented prose in four languages, few longer ones diverge from their suffixes.
+MAX_CONTEXT = 3
+#: Times that a context must occur in the training texts.
+MIN_COUNT = 20
 #: Log-likelihood, in nats, that a state must add over its suffix.
 MIN_GAIN = 12.0
-#: Observations that the distribution of the suffix counts for.
-PRIOR = 4.0
+#: What each count of a next word gives up for the suffix's distribution.
+DISCOUNT = 0.75
 
-#: Words that the model counts for beside a text's own earlier words. Each
-#: number is a reader of its own, and a text's probability is their mean, so
-#: texts that repeat themselves and texts that don't are both met.
-OWN_PRIORS = (100.0, 1000.0, 10000.0, 1e12)
-
-EDGE = " "  # the edge of a word, which no word holds
-CODE_POINTS = 0x110000
+#: Ids of words and states: 0 is no state, or a next word seen less than twice; 1 is the beginning or the end of a text.
+NONE, EDGE, FIRST_ID = 0, 1, 2
 UNSEEN = 0.1
-
-States = dict[str, tuple[int, dict[str, int]]]
+#: Steps of a nat in which lists give the suffix's probability.
+STEPS = 8
+LOW = (1 << 40) - 1
+
+PAIRS = "array<struct<bucket:int,states:binary,nexts:binary,counts:binary,suffix:binary>>"
+BLOCK_PAIRS = f"block bigint, states array<bigint>, lists {PAIRS}"
+TEXTS = (
+    "block bigint, doc_ids array<bigint>, trained array<bigint>, lengths array<bigint>, "
+    f"numbers binary, ids binary, uses binary, states array<bigint>, lists {PAIRS}"
+)
+SUMS = "array<struct<state:bigint,total:bigint,kept:double,known:bigint,fit:double>>"
+FOUND = f"block bigint, bucket int, counts binary, children binary, sums {SUMS}"
+RETAINED = "array<struct<state:bigint,total:bigint,rest:double>>"
+
+IDS = pa.list_(pa.int64())
+LIST_TYPE = pa.list_(pa.struct([("bucket", pa.int32()), *((name, pa.binary()) for name in ("states", "nexts", "counts", "suffix"))]))
+PAIRS_SCHEMA = pa.schema([("block", pa.int64()), ("states", IDS), ("lists", LIST_TYPE)])
+TEXT_SCHEMA = pa.schema(
+    [("block", pa.int64()), ("doc_ids", IDS), ("trained", IDS), ("lengths", IDS), *((n, pa.binary()) for n in ("numbers", "ids", "uses")), ("states", IDS), ("lists", LIST_TYPE)]
+)
 
 
 def words_of(text: str) -> list[bytes]:
@@ -75,7 +88,25 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Ids beyond 32 bits as two packed columns; see :func:`unpack_ids`."""
+    low = pack_numbers(ids & 0xFFFFFFFF)
+    return len(low).to_bytes(4, "little") + low + pack_numbers(ids >> 32)
+
+
+def unpack_ids(packed: bytes) -> np.ndarray:
+    end = 4 + int.from_bytes(packed[:4], "little")
+    return unpack_numbers(packed[4:end]).astype(np.int64) | unpack_numbers(packed[end:]).astype(np.int64) << 32
+
+
+def score_texts(
+    docs: DataFrame,
+    max_context: int = MAX_CONTEXT,
+    min_count: int = MIN_COUNT,
+    min_gain: float = MIN_GAIN,
+    block_chars: int = BLOCK_CHARS,
+    bucket_chars: int = BUCKET_CHARS,
+) -> DataFrame:
     """Score the rows ``doc_id, text, counted``; the model learns from the counted ones.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``:
@@ -83,223 +114,259 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts, all tokens there, and the text's log10 probability by word
     frequency alone and by the suffix tree.
     """
-    blocks = deal_blocks(docs, words_of)
+    buckets = count_buckets(docs, bucket_chars)
+    # Blocks keep a number with each document: here, whether it trains.
+    blocks = deal_blocks(docs.withColumn("position", F.col("counted").cast("bigint")), words_of, block_chars, buckets=buckets)
     dictionary = stage(sum_counts(bucket_lists(blocks)), "dictionary")
     texts = docs.where("counted").count()
     total, distinct = dictionary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
-    tokens, kinds = total + texts, distinct + (texts > 0)
-    mass = tokens + kinds + 2
-    shared = docs.sparkSession.sparkContext.broadcast(Model(learn_states(dictionary)))
-
-    def score_bucket(lists: pa.Table, known: pa.Table) -> pa.Table:
-        words = unpack_words(known["words"][0].as_py())
-        uses = unpack_numbers(known["counts"][0].as_py())
-        values = smoothed(uses, shared.value.spellings([w.decode() for w in words]))
-        place = {word: i for i, word in enumerate(words)}
-        packed = []
-        for listed in lists["words"].to_pylist():
-            chosen = np.array([place[word] for word in unpack_words(listed)])
-            counts = pack_numbers(uses[chosen])
-            packed.append(len(counts).to_bytes(4, "little") + counts + values[chosen].astype("<f8").tobytes())
-        columns = [lists["block"], lists["bucket"], pa.array(packed, pa.binary())]
-        return pa.Table.from_arrays(columns, ["block", "bucket", "values"])
+    model = Model(texts, total + texts, distinct + (texts > 0), buckets, min_count)
+    numbered = _number_words(blocks, dictionary, model)
+    pairs, found = numbered, None
+    for length in range(1, max_context + 1):
+        if found is not None:
+            longer = lambda row, levels: _pairs_row(row, _read(row, levels, model), buckets)
+            pairs = stage(_with_blocks(numbered, found, longer, BLOCK_PAIRS), "context-pairs")
+        level = _look_up(pairs, length, model, min_gain)
+        found = level if found is None else found.unionByName(level)
+    columns = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    scored = _with_blocks(numbered, found, lambda row, levels: _scores(row, _read(row, levels, model), model), columns)
+    return scored.withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))
 
-    def smoothed(uses: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-        """Log10 probability of words: their frequency, and their share of what spelling gets."""
-        spelled = math.log10((kinds + 1) / mass) + spelling
-        return np.where(uses > 0, np.log10(uses / mass + 10 ** np.maximum(spelled, -300)), spelled)
 
-    def base(uses: np.ndarray | int) -> np.ndarray:
-        return np.log10((uses + UNSEEN) / (tokens + UNSEEN * (kinds + 1)))
+class Model(NamedTuple):
+    """The training texts, their tokens, the distinct ones among these, and the buckets that share the counting, and the least count of a state."""
 
-    def rebuild(values: list[bytes], places: np.ndarray, lengths: np.ndarray) -> list[pa.Array]:
-        ends = [4 + int.from_bytes(v[:4], "little") for v in values]
-        none = np.zeros(0)
-        uses = np.concatenate([none, *(unpack_numbers(v[4:e]) for v, e in zip(values, ends, strict=True))])[places]
-        scores = np.concatenate([none, *(np.frombuffer(v[e:], "<f8") for v, e in zip(values, ends, strict=True))])
-        doc = np.repeat(np.arange(len(lengths)), lengths)
-        add = lambda x: np.bincount(doc, weights=x, minlength=len(lengths))
-        n_known = add(uses > 0).astype(np.int64) + (texts > 0)
-        stop = math.log10((texts + 1) / mass)
-        ends = np.cumsum(lengths).tolist()
-        score = np.array([adapted(places[a:b], scores, stop) for a, b in zip([0, *ends], ends, strict=False)])
-        return [pa.array(column) for column in (lengths + 1, n_known, add(base(uses)) + base(texts), score)]
-
-    pairs = bucket_lists(blocks).select("bucket", "block", "words").groupBy("bucket").cogroup(dictionary.groupBy("bucket"))
-    values = pairs.applyInArrow(score_bucket, "block bigint, bucket int, values binary")
-    scored = rebuild_documents(
-        blocks, values, rebuild, "n_tokens bigint, n_known bigint, base_score double, score double"
-    )
-    return scored.withColumn("train_tokens", F.lit(tokens).cast("bigint"))
+    texts: int
+    tokens: int
+    kinds: int
+    buckets: int
+    min_count: int
 
+    def probability(self, uses: np.ndarray) -> np.ndarray:
+        """That of tokens which occur ``uses`` times, whatever the context."""
+        return (uses + UNSEEN) / (self.tokens + UNSEEN * (self.kinds + 1))
 
-def adapted(words: np.ndarray, scores: np.ndarray, stop: float) -> float:
-    """Log10 probability of a text, whose earlier words make later ones likelier.
 
-    ``scores`` has the log10 probability of each word by the model, ``stop``
-    that of the end.
-    """
-    n = len(words)
-    order = np.argsort(words, kind="stable")
-    place = np.arange(n)
-    first = np.r_[True, words[order][1:] != words[order][:-1]][:n]
-    earlier = np.empty(n)
-    earlier[order] = place - np.maximum.accumulate(np.where(first, place, 0))
-    own = scores[words]
-    again = earlier > 0
-    ratio = earlier[again] / 10 ** np.maximum(own[again], -300)
-    read = [
-        np.log10(1 + ratio / prior).sum() - np.log10(1 + place / prior).sum() - math.log10(1 + n / prior)
-        for prior in OWN_PRIORS
-    ]
-    best = max(read)
-    return float(own.sum() + stop + best + math.log10(sum(10 ** (x - best) for x in read) / len(read)))
+class Tokens(NamedTuple):
+    """The tokens of a block: words and ends of texts, one after another."""
+
+    nexts: np.ndarray  # ids
+    uses: np.ndarray  # how often they occur in training texts
+    starts: np.ndarray  # where texts begin
+    trained: np.ndarray  # whether each is in a training text
+    states: np.ndarray  # the longest context before each that may be a state
+    chance: np.ndarray  # the probability of each, by its retained states so far
 
 
-def learn_states(dictionary: DataFrame) -> States:
-    """The retained states: what follows each of them, and in how many words.
+def _number_words(blocks: DataFrame, dictionary: DataFrame, model: Model) -> DataFrame:
+    """The blocks with ids and frequencies of their words, and their pairs of one word and the next.
 
-    ``dictionary`` holds the distinct words with their counts; those of the
-    training texts count once each. At most ``1 / MIN_SHARE`` states of each
-    depth are frequent, so the tree fits the driver and every task.
+    The table is stored by block, so that later joins don't move the texts.
     """
-    counted: States = {}
-    frequent: set[str] = set()
-    least = 1.0
-    for depths in PASSES:
-        found = _count_states(dictionary, depths, frequent).repartition("state").groupBy("state", "next").agg(F.sum("n").alias("n"))
-        enough = found.groupBy("state").agg(
-            F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("next", "n"))).alias("after")
-        )
-        if depths[0] == 0:
-            total = found.where("state = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-            least = max(2.0, MIN_SHARE * total)
-        rows = enough.where(F.col("total") >= least).collect()
-        level = {row.state: (row.total, row.after) for row in rows}
-        counted |= level
-        frequent = {state for state in level if len(state) == depths[-1]}
-        if not frequent:
-            break
-    return {s: v for s, v in counted.items() if not s or _gain(v, counted[s[1:]]) >= MIN_GAIN}
-
-
-def _count_states(dictionary: DataFrame, depths: tuple[int, ...], frequent: set[str]) -> DataFrame:
-    """``state, next, n``: what follows the states of ``depths`` whose substrings are all frequent."""
-    shared = dictionary.sparkSession.sparkContext.broadcast(frequent)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, chars = [], 0
-        for batch in batches:
-            for listed, uses in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                used = unpack_numbers(uses) > 0
-                words += [word.decode() for word in compress(unpack_words(listed), used)]
-                chars += len(listed)
-                if chars > COUNTED_AT_ONCE:
-                    yield followers(words, depths, shared.value)
-                    words, chars = [], 0
-        if words:
-            yield followers(words, depths, shared.value)
-
-    return dictionary.select("words", "counts").mapInArrow(count, "state string, next string, n bigint")
-
-
-def followers(words: list[str], depths: tuple[int, ...], frequent: set[str]) -> pa.RecordBatch:
-    """``state, next, n`` for the states of ``depths`` in some words.
-
-    ``frequent`` has the frequent states one shorter than the first depth. A
-    state is counted only if all its substrings of that length are among them,
-    since it can't be frequent otherwise. Strings are told apart by 64-bit hashes.
+
+    def meet(bucket: int, words: list[bytes], uses: np.ndarray) -> Callable[[list[bytes]], bytes]:
+        place = {word: i for i, word in enumerate(words)}
+        often = uses > 1
+        ids = np.where(often, FIRST_ID + bucket + model.buckets * (np.cumsum(often) - 1), NONE)
+
+        def values(listed: list[bytes]) -> bytes:
+            chosen = np.fromiter(map(place.__getitem__, listed), np.int64, len(listed))
+            counts = pack_numbers(uses[chosen])
+            return len(counts).to_bytes(4, "little") + counts + pack_ids(ids[chosen])
+
+        return values
+
+    def number(block: pa.Table, lists: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        places = unpack_numbers(row["places"])
+        values = lists.sort_by("bucket")["values"].to_pylist()
+        ends = [4 + int.from_bytes(v[:4], "little") for v in values]
+        uses = _joined([unpack_numbers(v[4:e]) for v, e in zip(values, ends, strict=True)])[places]
+        ids = _joined([unpack_ids(v[e:]) for v, e in zip(values, ends, strict=True)])[places]
+        own = {"block": row["block"], "doc_ids": row["doc_ids"], "trained": row["positions"], "lengths": row["lengths"]}
+        own |= {"numbers": row["numbers"], "ids": pack_ids(ids), "uses": pack_numbers(uses)}
+        pairs = _pairs_row(own, _read(own, {}, model), model.buckets)
+        return pa.Table.from_pylist([own | pairs.to_pylist()[0]], TEXT_SCHEMA)
+
+    values = beside_dictionary(bucket_lists(blocks), dictionary, meet)
+    own = blocks.select("block", "doc_ids", "positions", "lengths", "numbers", "places")
+    numbered = own.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(number, TEXTS)
+    spark = blocks.sparkSession
+    name = f"numbered_texts_{uuid.uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = numbered.write.bucketBy(parts, "block").sortBy("block").option("compression", "zstd")
+    writer.option("path", fresh_dir(spark, "numbered-texts")).saveAsTable(name)
+    return spark.table(name)
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int64)
+
+
+def _read(row: dict, levels: dict[int, tuple[list[dict], pa.Array]], model: Model) -> Tokens:
+    """The tokens of a block, read with the states of all ``levels`` of context looked up so far."""
+    numbers, lengths = unpack_numbers(row["numbers"]), np.array(row["lengths"], np.int64)
+    ends = np.cumsum(lengths)
+    nexts = np.insert(unpack_ids(row["ids"])[numbers], ends, EDGE)
+    uses = np.insert(unpack_numbers(row["uses"]).astype(np.int64)[numbers], ends, model.texts)
+    starts = ends - lengths + np.arange(len(lengths))
+    trained = np.repeat(np.array(row["trained"], bool), lengths + 1)
+    states = _after(np.where(uses >= model.min_count, nexts, NONE), starts, EDGE)
+    tokens = Tokens(nexts, uses, starts, trained, states, model.probability(uses))
+    for _, level in sorted(levels.items()):
+        tokens = _apply(tokens, *level, model.buckets)
+    return tokens
+
+
+def _after(values: np.ndarray, starts: np.ndarray, first: int) -> np.ndarray:
+    """What each token has before it: the value of the last token, or ``first`` where a text begins."""
+    moved = np.concatenate([[first], values[:-1]])[: len(values)]
+    moved[starts] = first
+    return moved
+
+
+class Pairs(NamedTuple):
+    """The distinct pairs of state and next word in a block."""
+
+    places: np.ndarray  # of the tokens that have a state
+    which: np.ndarray  # the pair of each of them
+    states: np.ndarray
+    nexts: np.ndarray
+
+
+def _pairs(tokens: Tokens) -> Pairs:
+    places = np.flatnonzero(tokens.states)
+    known, state = np.unique(tokens.states[places], return_inverse=True)
+    found, which = np.unique(state << 40 | tokens.nexts[places], return_inverse=True)
+    return Pairs(places, which, known[found >> 40], found & LOW)
+
+
+def _bucket_order(pairs: Pairs, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each pair, and the pairs' order by it."""
+    mixed = (pairs.states.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (pairs.nexts.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+    bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    return bucket, np.argsort(bucket, kind="stable")
+
+
+def _pairs_row(row: dict, tokens: Tokens, buckets: int) -> pa.Table:
+    """A block's states, and its pairs in lists by bucket with their counts in training texts."""
+    pairs = _pairs(tokens)
+    counts = np.bincount(pairs.which, tokens.trained[pairs.places], len(pairs.states)).astype(np.int64)
+    suffix = np.zeros(len(pairs.states))
+    suffix[pairs.which] = -np.log(tokens.chance[pairs.places]) * STEPS
+    bucket, order = _bucket_order(pairs, buckets)
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+    lists = []
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        own = order[a:b]
+        steps = np.diff(pairs.states[own], prepend=0)  # sorted, so never below 0
+        lists.append({
+            "bucket": int(bucket[own[0]]), "states": pack_ids(steps), "nexts": pack_ids(pairs.nexts[own]),
+            "counts": pack_numbers(counts[own]), "suffix": pack_numbers(np.rint(suffix[own]).astype(np.int64)),
+        })
+    return pa.Table.from_pylist([{"block": row["block"], "states": np.unique(pairs.states), "lists": lists}], PAIRS_SCHEMA)
+
+
+def _look_up(pairs: DataFrame, length: int, model: Model, min_gain: float) -> DataFrame:
+    """For each block, what its pairs and states of contexts of ``length`` words are worth."""
+    lists = pairs.select("block", F.inline("lists"))
+    found = stage(lists.groupBy("bucket").applyInArrow(lambda table: _sum_pairs(table, model), FOUND), "pair-counts")
+    tree = retained_states(found.where("block is null").select(F.inline("sums")), model.min_count, min_gain)
+    own = pairs.select("block", F.explode("states").alias("state")).join(tree, "state")
+    own = own.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("state", "total", "rest"))).alias("retained"))
+    values = found.where("block is not null").select("block", "bucket", "counts", "children", F.lit(None).cast(RETAINED).alias("retained"))
+    both = values.unionByName(own.selectExpr("block", "-1 as bucket", "cast(null as binary) counts", "cast(null as binary) children", "retained"))
+    return stage(both.withColumn("length", F.lit(length)), "context-values")
+
+
+def retained_states(sums: DataFrame, min_count: int, min_gain: float) -> DataFrame:
+    """``state, total, rest`` of the states that are frequent and diverge from their suffixes.
+
+    ``rest`` is the share of the suffix's distribution in that of the state.
     """
-    text, codes, _, room = _laid_out(words)
-    place = np.arange(len(codes))
-    shortest = depths[0] - 1
-    likely = np.ones(len(codes), bool)
-    if shortest > 0:
-        listed = _code_points("".join(frequent)).reshape(-1, shortest)
-        ends = pd.Series(_hashes(codes, place[shortest - 1 :], shortest))
-        likely[shortest - 1 :] = ends.isin(_hashes(listed.ravel(), np.arange(1, len(listed) + 1) * shortest - 1, shortest))
-    states, after, counts = [], [], []
-    for depth in depths:
-        at = place[max(depth, 1) :]
-        at = at[room[at] >= depth]
-        for back in range(1, depth - shortest + 2 if shortest > 0 else 1):
-            at = at[likely[at - back]]
-        group, _ = pd.factorize(_hashes(codes, at, depth + 1))
-        n = np.bincount(group)
-        first = np.empty(len(n), np.int64)
-        first[group] = at
-        first = first.tolist()
-        states += [text[i - depth : i] for i in first]
-        after += [text[i] for i in first]
-        counts += n.tolist()
-    columns = [pa.array(states, pa.string()), pa.array(after, pa.string()), pa.array(counts, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["state", "next", "n"])
-
-
-def _laid_out(words: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
-    """Words in one text, its code points, the places of edges, and how far each place is from the edge before it."""
-    text = EDGE + EDGE.join(words) + EDGE
-    codes = _code_points(text)
-    edges = np.flatnonzero(codes == ord(EDGE))
-    before = np.repeat(edges[:-1], np.diff(edges))
-    return text, codes, edges, np.arange(len(codes)) - np.r_[0, before]
-
-
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
-
-
-def _hashes(codes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` characters up to each of ``ends``."""
-    hashed = np.zeros(len(ends), np.uint64)
-    for back in range(length):
-        hashed = (hashed ^ codes[ends - back]) * np.uint64(0x9E3779B97F4A7C15)
-        hashed ^= hashed >> np.uint64(32)
-    return hashed
-
-
-def _gain(state: tuple[int, dict[str, int]], suffix: tuple[int, dict[str, int]]) -> float:
-    """How much better, in nats, the state's own distribution fits what followed it."""
-    (n, after), (m, usual) = state, suffix
-    return sum(k * math.log(k * m / (n * usual[c])) for c, k in after.items())
-
-
-class Model:
-    """Probabilities of words from the retained states of a suffix tree."""
-
-    def __init__(self, states: States) -> None:
-        by_depth: dict[int, dict[str, int]] = defaultdict(dict)
-        for state, (total, _) in states.items():
-            by_depth[len(state)][state] = total
-            for start in range(1, len(state)):  # suffixes lead to the state, retained or not
-                by_depth[len(state) - start].setdefault(state[start:], 0)
-        self.levels = []
-        for depth in sorted(by_depth):
-            level = by_depth[depth]
-            after = {state + c: n for state, total in level.items() if total for c, n in states[state][1].items()}
-            self.levels.append((depth, *_table(level, depth), *_table(after, depth + 1)))
-
-    def spellings(self, words: list[str]) -> np.ndarray:
-        """Log10 probability of each word's characters up to its end.
-
-        Each character is predicted by the longest retained state before it.
-        """
-        _, codes, edges, room = _laid_out(words)
-        p = np.full(len(codes), 1 / CODE_POINTS)
-        at = np.arange(1, len(codes))
-        for depth, known, totals, followed, counts in self.levels:
-            at = at[room[at] >= depth]
-            state = known.get_indexer(_hashes(codes, at - 1, depth))
-            at, state = at[state >= 0], state[state >= 0]
-            total = totals[state]
-            read, total = at[total > 0], total[total > 0]
-            symbol = followed.get_indexer(_hashes(codes, read, depth + 1))
-            seen = np.where(symbol >= 0, counts[symbol], 0)
-            p[read] = (seen + PRIOR * p[read]) / (total + PRIOR)
-        return np.add.reduceat(np.log10(p), edges[:-1] + 1)
-
-
-def _table(strings: dict[str, int], length: int) -> tuple[pd.Index, np.ndarray]:
-    """Hashes of strings of one length, and their numbers."""
-    ends = np.arange(1, len(strings) + 1) * length - 1
-    return pd.Index(_hashes(_code_points("".join(strings)), ends, length)), np.array([*strings.values(), 0])
+    states = sums.groupBy("state").agg(*[F.sum(name).alias(name) for name in ("total", "kept", "known", "fit")])
+    rest = 1 - F.col("kept") / F.col("total")
+    gain = F.col("fit") - F.col("known") * F.log("total") + (F.col("total") - F.col("known")) * F.log(rest)
+    frequent = states.where(F.col("total") >= min_count)
+    return frequent.where(gain >= min_gain).select("state", "total", rest.alias("rest"))
+
+
+def _sum_pairs(lists: pa.Table, model: Model) -> pa.Table:
+    """Add up a bucket's pairs over all blocks: the counts go back to each list, sums per state into a row of their own."""
+    rows = lists.to_pylist()
+    bucket = rows[0]["bucket"]
+    states = [np.cumsum(unpack_ids(row["states"])) for row in rows]
+    known, state = np.unique(np.concatenate(states), return_inverse=True)
+    nexts = np.concatenate([unpack_ids(row["nexts"]) for row in rows])
+    found, which = np.unique(state << 40 | nexts, return_inverse=True)
+    n = np.bincount(which, np.concatenate([unpack_numbers(row["counts"]) for row in rows]), len(found)).astype(np.int64)
+    suffix = np.zeros(len(found))
+    suffix[which] = np.concatenate([unpack_numbers(row["suffix"]) for row in rows]) / -STEPS
+    state, again = found >> 40, (n > 1) & (found & LOW != NONE)
+    counts, frequent = np.where(again, n, 0), again & (n >= model.min_count)
+    children = np.where(frequent, FIRST_ID + bucket + model.buckets * (np.cumsum(frequent) - 1), NONE)
+    add = lambda weights: np.bincount(state, weights, len(known))
+    fit = np.where(again, n * (np.log(np.maximum(n - DISCOUNT, 1)) - suffix), 0)
+    sums = pa.StructArray.from_arrays(
+        [pa.array(known), pa.array(add(n).astype(np.int64)), pa.array(add(np.where(again, n - DISCOUNT, 0))), pa.array(add(counts).astype(np.int64)), pa.array(add(fit))],
+        ["state", "total", "kept", "known", "fit"],
+    )
+    ends = np.cumsum([len(s) for s in states])
+    own = [which[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+    nothing = pa.array([[]] * len(rows), pa.list_(sums.type))
+    columns = [
+        pa.array([*(row["block"] for row in rows), None], pa.int64()),
+        pa.array([bucket] * (len(rows) + 1), pa.int32()),
+        pa.array([*(pack_numbers(counts[w]) for w in own), None], pa.binary()),
+        pa.array([*(pack_ids(children[w]) for w in own), None], pa.binary()),
+        pa.concat_arrays([nothing, pa.ListArray.from_arrays(pa.array([0, len(sums)], pa.int32()), sums)]),
+    ]
+    return pa.Table.from_arrays(columns, ["block", "bucket", "counts", "children", "sums"])
+
+
+def _apply(tokens: Tokens, values: list[dict], retained: pa.Array, buckets: int) -> Tokens:
+    """Read tokens by their retained states, and go on to states one word longer."""
+    pairs = _pairs(tokens)
+    _, order = _bucket_order(pairs, buckets)
+    counts, children = np.empty((2, len(order)), np.int64)
+    counts[order] = _joined([unpack_numbers(v["counts"]) for v in values])
+    children[order] = _joined([unpack_ids(v["children"]) for v in values])
+    state, total, rest = (retained.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+    chance = tokens.chance.copy()
+    if len(state):
+        place = np.minimum(np.searchsorted(state, pairs.states), len(state) - 1)
+        own = np.where(counts > 0, counts - DISCOUNT, 0) / total[place]
+        known = state[place] == pairs.states
+        own, rest = np.where(known, own, 0), np.where(known, rest[place], 1)
+        chance[pairs.places] = own[pairs.which] + rest[pairs.which] * chance[pairs.places]
+    longer = np.zeros(len(chance), np.int64)
+    longer[pairs.places] = children[pairs.which]
+    return tokens._replace(states=_after(longer, tokens.starts, NONE), chance=chance)
+
+
+def _with_blocks(numbered: DataFrame, values: DataFrame, read: Callable[[dict, dict], pa.Table], schema: str) -> DataFrame:
+    """Apply ``read`` to each block and the values of its pairs and states, by length of context."""
+
+    def together(block: pa.Table, found: pa.Table) -> pa.Table:
+        levels = {}
+        for length in pc.unique(found["length"]).to_pylist():
+            level = found.filter(pc.equal(found["length"], length)).sort_by("bucket")
+            lists = level.filter(pc.greater_equal(level["bucket"], 0)).select(["counts", "children"]).to_pylist()
+            levels[length] = lists, level["retained"].combine_chunks().flatten()
+        return read(block.to_pylist()[0], levels)
+
+    own = numbered.select("block", "doc_ids", "trained", "lengths", "numbers", "ids", "uses")
+    return own.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(together, schema)
+
+
+def _scores(row: dict, tokens: Tokens, model: Model) -> pa.Table:
+    """One row per text of a block."""
+    lengths = np.array(row["lengths"], np.int64) + 1
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    add = lambda values: np.bincount(text, values, len(lengths))
+    columns = [
+        pa.array(row["doc_ids"], pa.int64()), pa.array(lengths), pa.array(add(tokens.uses > 0).astype(np.int64)),
+        pa.array(add(np.log10(model.probability(tokens.uses)))), pa.array(add(np.log10(tokens.chance))),
+    ]
+    return pa.Table.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])

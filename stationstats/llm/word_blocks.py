@@ -31,9 +31,9 @@ from stationstats.llm.staging import stage
 #: Characters of text in a block, at most, unless one document is longer.
 BLOCK_CHARS = 32_000_000
 
-#: Buckets for each shuffle partition. One task holds the distinct words of
-#: one bucket, so more shuffle partitions mean less memory in each task.
-BUCKETS_PER_PARTITION = 4
+#: Characters of all texts for each bucket. One task holds the distinct words
+#: of one bucket, so the number of buckets follows the corpus.
+BUCKET_CHARS = 4_000_000
 
 BLOCK_SCHEMA = (
     "block bigint, doc_ids array<bigint>, positions array<bigint>, lengths array<bigint>, numbers binary, places binary, "
@@ -41,21 +41,29 @@ BLOCK_SCHEMA = (
 )
 
 
+def count_buckets(docs: DataFrame, bucket_chars: int = BUCKET_CHARS) -> int:
+    """How many buckets share the distinct words of the texts."""
+    chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    return max(1, -(-chars // bucket_chars))
+
+
 def deal_blocks(
     docs: DataFrame,
     split: Callable[[str], list[str] | list[bytes]],
     block_chars: int = BLOCK_CHARS,
     count_documents: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Staged blocks of the documents ``doc_id, text, counted``.
 
     ``counts`` in a list holds how often each word occurs in the block's
     ``counted`` documents, or in how many of them with ``count_documents``. A
     null text has no words. A column ``position`` of ``docs`` is kept with
-    each document.
+    each document. The words are dealt into ``buckets``, by default as many as
+    :func:`count_buckets` says.
     """
+    buckets = buckets or count_buckets(docs)
     position = F.col("position") if "position" in docs.columns else F.lit(None)
-    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, block, chars = count(TaskContext.get().partitionId() << 32), _Block(count_documents), 0
@@ -215,6 +223,35 @@ def sum_counts(lists: DataFrame) -> DataFrame:
     return lists.mapInArrow(add_up, "bucket int, words binary, counts binary, total bigint, seen bigint")
 
 
+def beside_dictionary(
+    lists: DataFrame, dictionary: DataFrame, meet: Callable[[int, list[bytes], np.ndarray], Callable[[list[bytes]], bytes]]
+) -> DataFrame:
+    """``block, bucket, values`` for every list of words of every block.
+
+    ``meet`` gets a bucket with its distinct words and their counts, and
+    returns what packs the values of a list. Lists stream past the dictionary
+    of their bucket, so a task holds one of each, however many blocks there are.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = None
+        for batch in batches:
+            found = []
+            for bucket, block, words, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if block is None:
+                    values = meet(bucket, unpack_words(words), unpack_numbers(counts).astype(np.int64))
+                else:
+                    found.append((block, bucket, values(unpack_words(words))))
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            types = (pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["block", "bucket", "values"])
+
+    known = dictionary.select("bucket", F.lit(None).cast("bigint").alias("block"), "words", "counts")
+    both = known.unionByName(lists.select("bucket", "block", "words", F.lit(None).cast("binary").alias("counts")))
+    ordered = both.repartition("bucket").sortWithinPartitions("bucket", F.asc_nulls_first("block"))
+    return ordered.mapInArrow(answer, "block bigint, bucket int, values binary")
+
+
 def rebuild_documents(
     blocks: DataFrame,
     values: DataFrame,

@@ -183,32 +183,6 @@ def test_text_scores_are_probabilities_and_count_tokens(odd_docs, no_docs):
     assert suffix_tree.score_texts(no_docs.withColumn("counted", F.lit(True))).count() == 0
 
 
-def test_suffix_tree_equals_brute_force():
-    words = sorted(set(PROSE.split())) + ["é\U0001f600", "aaaaaaaaaaaa", "thethe"]
-    counts = Counter()
-    for text in (f" {word} " for word in words):
-        counts.update(text[i - depth : i + 1] for i in range(1, len(text)) for depth in range(min(i, 9) + 1))
-    follows = lambda state: {s[-1]: n for s, n in counts.items() if s[:-1] == state}
-    frequent = {s for s in {c[:-1] for c in counts if len(c) == 3} if sum(follows(s).values()) > 1}
-    for depths, known in (((0, 1, 2), set()), ((3, 4), frequent)):
-        found = suffix_tree.followers(words, depths, known).to_pylist()
-        parts = lambda s: {s[i : i + 2] for i in range(len(s) - 1)}
-        wanted = {c: n for c, n in counts.items() if len(c) - 1 in depths and (not known or parts(c[:-1]) <= known)}
-        assert {r["state"] + r["next"]: r["n"] for r in found} == wanted
-
-    states = {s: (sum(follows(s).values()), follows(s)) for s in ("", "e", "the", " th", "\U0001f600")}
-    for word, spelled in zip(words, suffix_tree.Model(states).spellings(words), strict=True):
-        total, text = 0.0, f" {word} "
-        for i in range(1, len(text)):
-            p = 1 / suffix_tree.CODE_POINTS
-            for state in (text[j:i] for j in range(i, -1, -1)):
-                if state in states:
-                    n, after = states[state]
-                    p = (after.get(text[i], 0) + suffix_tree.PRIOR * p) / (n + suffix_tree.PRIOR)
-            total += math.log10(p)
-        assert spelled == pytest.approx(total)
-
-
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vocabulary = [f"w{i}" for i in range(60)]
