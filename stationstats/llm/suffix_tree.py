@@ -30,6 +30,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -37,7 +38,6 @@ from pyspark.sql import functions as F
 
 from stationstats.llm.staging import stage
 from stationstats.llm.word_blocks import (
-    BLOCK_CHARS,
     BUCKET_CHARS,
     beside_dictionary,
     bucket_lists,
@@ -49,6 +49,8 @@ from stationstats.llm.word_blocks import (
 )
 from stationstats.sources.workspace import fresh_dir
 
+#: Characters of text in a block, at most, unless one document is longer. Reading one takes some 25 bytes for each.
+BLOCK_CHARS = 8_000_000
 #: Words in a context, at most. On invented prose in four languages, few longer ones diverge from their suffixes.
 MAX_CONTEXT = 3
 #: Times that a context must occur in the training texts.
@@ -235,11 +237,23 @@ class Pairs(NamedTuple):
     nexts: np.ndarray
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place there of each key."""
+    which, found = pd.factorize(keys)
+    order = np.argsort(found)
+    rank = np.empty(len(found), np.int64)
+    rank[order] = np.arange(len(found))
+    return found[order], rank[which]
+
+
 def _pairs(tokens: Tokens) -> Pairs:
     places = np.flatnonzero(tokens.states)
-    known, state = np.unique(tokens.states[places], return_inverse=True)
-    found, which = np.unique(state << 40 | tokens.nexts[places], return_inverse=True)
-    return Pairs(places, which, known[found >> 40], found & LOW)
+    states, known = tokens.states[places], None
+    if states.max(initial=0) >> 23:  # beside the next word's 40 bits, a key has room for 23
+        known, states = _distinct(states)
+    found, which = _distinct(states << 40 | tokens.nexts[places])
+    states = found >> 40
+    return Pairs(places, which, states if known is None else known[states], found & LOW)
 
 
 def _bucket_order(pairs: Pairs, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -297,9 +311,9 @@ def _sum_pairs(lists: pa.Table, model: Model) -> pa.Table:
     rows = lists.to_pylist()
     bucket = rows[0]["bucket"]
     states = [np.cumsum(unpack_ids(row["states"])) for row in rows]
-    known, state = np.unique(np.concatenate(states), return_inverse=True)
+    known, state = _distinct(np.concatenate(states))
     nexts = np.concatenate([unpack_ids(row["nexts"]) for row in rows])
-    found, which = np.unique(state << 40 | nexts, return_inverse=True)
+    found, which = _distinct(state << 40 | nexts)
     n = np.bincount(which, np.concatenate([unpack_numbers(row["counts"]) for row in rows]), len(found)).astype(np.int64)
     suffix = np.zeros(len(found))
     suffix[which] = np.concatenate([unpack_numbers(row["suffix"]) for row in rows]) / -STEPS
