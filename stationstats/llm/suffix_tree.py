@@ -26,6 +26,7 @@ repeated rows count and are scored as often as they occur.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -36,13 +37,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationstats.llm.staging import stage
+from stationstats.llm.staging import read_staged, remove_staged, stage, write_staged
 from stationstats.llm.word_blocks import (
     BUCKET_CHARS,
     beside_dictionary,
+    block_rows,
     bucket_lists,
     count_buckets,
-    deal_blocks,
     pack_numbers,
     sum_counts,
     unpack_numbers,
@@ -55,6 +56,8 @@ BLOCK_CHARS = 8_000_000
 MAX_CONTEXT = 3
 #: Times that a context must occur in the training texts.
 MIN_COUNT = 20
+#: From this count on, the pairs of a state are dealt out to all buckets.
+SHARED_COUNT = 1_000_000
 #: Log-likelihood, in nats, that a state must add over its suffix.
 MIN_GAIN = 12.0
 #: What each count of a next word gives up for the suffix's distribution.
@@ -67,22 +70,15 @@ UNSEEN = 0.1
 STEPS = 8
 LOW = (1 << 40) - 1
 
-PAIRS = "array<struct<bucket:int,states:binary,nexts:binary,counts:binary,suffix:binary>>"
-BLOCK_PAIRS = f"block bigint, states array<bigint>, lists {PAIRS}"
-TEXTS = (
-    "block bigint, doc_ids array<bigint>, trained array<bigint>, lengths array<bigint>, "
-    f"numbers binary, ids binary, uses binary, states array<bigint>, lists {PAIRS}"
-)
+TEXTS = "block bigint, doc_ids array<bigint>, trained array<bigint>, lengths array<bigint>, numbers binary, ids binary, uses binary"
+LISTS = "block bigint, bucket int, states binary, nexts binary, counts binary, suffix binary, shared array<bigint>"
 SUMS = "array<struct<state:bigint,total:bigint,kept:double,known:bigint,fit:double>>"
-FOUND = f"block bigint, bucket int, counts binary, children binary, sums {SUMS}"
+VALUES = "block bigint, bucket int, counts binary, children binary, totals binary, rests binary, shared array<bigint>"
 RETAINED = "array<struct<state:bigint,total:bigint,rest:double>>"
 
+NUMBERED = ["block", "doc_ids", "trained", "lengths", "numbers", "ids", "uses"]
 IDS = pa.list_(pa.int64())
-LIST_TYPE = pa.list_(pa.struct([("bucket", pa.int32()), *((name, pa.binary()) for name in ("states", "nexts", "counts", "suffix"))]))
-PAIRS_SCHEMA = pa.schema([("block", pa.int64()), ("states", IDS), ("lists", LIST_TYPE)])
-TEXT_SCHEMA = pa.schema(
-    [("block", pa.int64()), ("doc_ids", IDS), ("trained", IDS), ("lengths", IDS), *((n, pa.binary()) for n in ("numbers", "ids", "uses")), ("states", IDS), ("lists", LIST_TYPE)]
-)
+BINARY = pa.binary()
 
 
 def words_of(text: str) -> list[bytes]:
@@ -108,6 +104,7 @@ def score_texts(
     min_gain: float = MIN_GAIN,
     block_chars: int = BLOCK_CHARS,
     bucket_chars: int = BUCKET_CHARS,
+    shared_count: int = SHARED_COUNT,
 ) -> DataFrame:
     """Score the rows ``doc_id, text, counted``; the model learns from the counted ones.
 
@@ -116,34 +113,36 @@ def score_texts(
     texts, all tokens there, and the text's log10 probability by word
     frequency alone and by the suffix tree.
     """
-    buckets = count_buckets(docs, bucket_chars)
+    spark, buckets = docs.sparkSession, count_buckets(docs, bucket_chars)
     # Blocks keep a number with each document: here, whether it trains.
-    blocks = deal_blocks(docs.withColumn("position", F.col("counted").cast("bigint")), words_of, block_chars, buckets=buckets)
+    dealt = block_rows(docs.withColumn("position", F.col("counted").cast("bigint")), words_of, block_chars, False, buckets)
+    path = write_staged(dealt, "word-blocks")
+    blocks = read_staged(dealt, path)
     dictionary = stage(sum_counts(bucket_lists(blocks)), "dictionary")
     texts = docs.where("counted").count()
     total, distinct = dictionary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
-    model = Model(texts, total + texts, distinct + (texts > 0), buckets, min_count)
+    model = Model(texts, total + texts, distinct + (texts > 0), buckets, min_count, min_gain, shared_count)
     numbered = _number_words(blocks, dictionary, model)
-    pairs, found = numbered, None
+    remove_staged(spark, path)
+    found = spark.createDataFrame([], f"{VALUES}, retained {RETAINED}, length int")
     for length in range(1, max_context + 1):
-        if found is not None:
-            longer = lambda row, levels: _pairs_row(row, _read(row, levels, model), buckets)
-            pairs = stage(_with_blocks(numbered, found, longer, BLOCK_PAIRS), "context-pairs")
-        level = _look_up(pairs, length, model, min_gain)
-        found = level if found is None else found.unionByName(level)
+        lists = _with_blocks(numbered, found, lambda row, levels: _pair_lists(row, _read(row, levels, model), model), LISTS)
+        found = found.unionByName(_look_up(lists, length, model))
     columns = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     scored = _with_blocks(numbered, found, lambda row, levels: _scores(row, _read(row, levels, model), model), columns)
     return scored.withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))
 
 
 class Model(NamedTuple):
-    """The training texts, their tokens, the distinct ones among these, and the buckets that share the counting, and the least count of a state."""
+    """The training texts, their tokens, the distinct ones among these, and the buckets that share the counting, and thresholds of states."""
 
     texts: int
     tokens: int
     kinds: int
     buckets: int
     min_count: int
+    min_gain: float
+    shared_count: int
 
     def probability(self, uses: np.ndarray) -> np.ndarray:
         """That of tokens which occur ``uses`` times, whatever the context."""
@@ -158,11 +157,12 @@ class Tokens(NamedTuple):
     starts: np.ndarray  # where texts begin
     trained: np.ndarray  # whether each is in a training text
     states: np.ndarray  # the longest context before each that may be a state
+    sizes: np.ndarray  # how often that occurs
     chance: np.ndarray  # the probability of each, by its retained states so far
 
 
 def _number_words(blocks: DataFrame, dictionary: DataFrame, model: Model) -> DataFrame:
-    """The blocks with ids and frequencies of their words, and their pairs of one word and the next.
+    """The blocks with ids and frequencies of their words.
 
     The table is stored by block, so that later joins don't move the texts.
     """
@@ -186,10 +186,9 @@ def _number_words(blocks: DataFrame, dictionary: DataFrame, model: Model) -> Dat
         ends = [4 + int.from_bytes(v[:4], "little") for v in values]
         uses = _joined([unpack_numbers(v[4:e]) for v, e in zip(values, ends, strict=True)])[places]
         ids = _joined([unpack_ids(v[e:]) for v, e in zip(values, ends, strict=True)])[places]
-        own = {"block": row["block"], "doc_ids": row["doc_ids"], "trained": row["positions"], "lengths": row["lengths"]}
-        own |= {"numbers": row["numbers"], "ids": pack_ids(ids), "uses": pack_numbers(uses)}
-        pairs = _pairs_row(own, _read(own, {}, model), model.buckets)
-        return pa.Table.from_pylist([own | pairs.to_pylist()[0]], TEXT_SCHEMA)
+        columns = [row["block"], row["doc_ids"], row["positions"], row["lengths"], row["numbers"], pack_ids(ids), pack_numbers(uses)]
+        types = [pa.int64(), IDS, IDS, IDS, BINARY, BINARY, BINARY]
+        return pa.Table.from_arrays([pa.array([c], t) for c, t in zip(columns, types, strict=True)], NUMBERED)
 
     values = beside_dictionary(bucket_lists(blocks), dictionary, meet)
     own = blocks.select("block", "doc_ids", "positions", "lengths", "numbers", "places")
@@ -215,9 +214,9 @@ def _read(row: dict, levels: dict[int, tuple[list[dict], pa.Array]], model: Mode
     starts = ends - lengths + np.arange(len(lengths))
     trained = np.repeat(np.array(row["trained"], bool), lengths + 1)
     states = _after(np.where(uses >= model.min_count, nexts, NONE), starts, EDGE)
-    tokens = Tokens(nexts, uses, starts, trained, states, model.probability(uses))
+    tokens = Tokens(nexts, uses, starts, trained, states, _after(uses, starts, model.texts), model.probability(uses))
     for _, level in sorted(levels.items()):
-        tokens = _apply(tokens, *level, model.buckets)
+        tokens = _apply(tokens, *level, model)
     return tokens
 
 
@@ -235,6 +234,9 @@ class Pairs(NamedTuple):
     which: np.ndarray  # the pair of each of them
     states: np.ndarray
     nexts: np.ndarray
+    shared: np.ndarray  # whether the state's pairs are dealt out to all buckets
+    order: np.ndarray  # of the pairs by bucket, state and next word
+    bucket: np.ndarray  # of each pair in that order
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -246,52 +248,54 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[order], rank[which]
 
 
-def _pairs(tokens: Tokens) -> Pairs:
+def _pairs(tokens: Tokens, model: Model) -> Pairs:
     places = np.flatnonzero(tokens.states)
     states, known = tokens.states[places], None
     if states.max(initial=0) >> 23:  # beside the next word's 40 bits, a key has room for 23
         known, states = _distinct(states)
     found, which = _distinct(states << 40 | tokens.nexts[places])
-    states = found >> 40
-    return Pairs(places, which, states if known is None else known[states], found & LOW)
-
-
-def _bucket_order(pairs: Pairs, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each pair, and the pairs' order by it."""
-    mixed = (pairs.states.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (pairs.nexts.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-    bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    return bucket, np.argsort(bucket, kind="stable")
-
-
-def _pairs_row(row: dict, tokens: Tokens, buckets: int) -> pa.Table:
-    """A block's states, and its pairs in lists by bucket with their counts in training texts."""
-    pairs = _pairs(tokens)
+    states, nexts = found >> 40, found & LOW
+    states = states if known is None else known[states]
+    shared = np.zeros(len(found), bool)
+    shared[which] = tokens.sizes[places] >= model.shared_count
+    mixed = states.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= np.where(shared, nexts, 0).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    bucket = ((mixed >> np.uint64(32)) % np.uint64(model.buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return Pairs(places, which, states, nexts, shared, order, bucket[order])
+
+
+def _pair_lists(row: dict, tokens: Tokens, model: Model) -> pa.Table:
+    """The pairs of a block in lists by bucket, with their counts in training texts."""
+    pairs = _pairs(tokens, model)
     counts = np.bincount(pairs.which, tokens.trained[pairs.places], len(pairs.states)).astype(np.int64)
     suffix = np.zeros(len(pairs.states))
     suffix[pairs.which] = -np.log(tokens.chance[pairs.places]) * STEPS
-    bucket, order = _bucket_order(pairs, buckets)
-    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+    edges = np.flatnonzero(np.diff(pairs.bucket, prepend=-1, append=model.buckets))
     lists = []
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-        own = order[a:b]
-        steps = np.diff(pairs.states[own], prepend=0)  # sorted, so never below 0
-        lists.append({
-            "bucket": int(bucket[own[0]]), "states": pack_ids(steps), "nexts": pack_ids(pairs.nexts[own]),
-            "counts": pack_numbers(counts[own]), "suffix": pack_numbers(np.rint(suffix[own]).astype(np.int64)),
-        })
-    return pa.Table.from_pylist([{"block": row["block"], "states": np.unique(pairs.states), "lists": lists}], PAIRS_SCHEMA)
-
-
-def _look_up(pairs: DataFrame, length: int, model: Model, min_gain: float) -> DataFrame:
-    """For each block, what its pairs and states of contexts of ``length`` words are worth."""
-    lists = pairs.select("block", F.inline("lists"))
-    found = stage(lists.groupBy("bucket").applyInArrow(lambda table: _sum_pairs(table, model), FOUND), "pair-counts")
-    tree = retained_states(found.where("block is null").select(F.inline("sums")), model.min_count, min_gain)
-    own = pairs.select("block", F.explode("states").alias("state")).join(tree, "state")
+        own = pairs.order[a:b]
+        states = pairs.states[own]
+        packed = pack_ids(np.diff(states, prepend=0)), pack_ids(pairs.nexts[own]), pack_numbers(counts[own])
+        lists.append((row["block"], int(pairs.bucket[a]), *packed, pack_numbers(np.rint(suffix[own]).astype(np.int64)), np.unique(states[pairs.shared[own]])))
+    types = [pa.int64(), pa.int32(), BINARY, BINARY, BINARY, BINARY, IDS]
+    columns = zip(*lists, strict=True) if lists else [[]] * len(types)
+    names = ["block", "bucket", "states", "nexts", "counts", "suffix", "shared"]
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+
+def _look_up(lists: DataFrame, length: int, model: Model) -> DataFrame:
+    """For each block, what its pairs and states of contexts of ``length`` words are worth.
+
+    A bucket decides on the states that it has alone. Those shared by all
+    buckets are summed up in a table and joined to the blocks that hold them.
+    """
+    found = stage(lists.groupBy("bucket").applyInArrow(lambda table: _sum_pairs(table, model), f"{VALUES}, sums {SUMS}"), "context-values")
+    tree = retained_states(found.where("block is null").select(F.inline("sums")), model.min_count, model.min_gain)
+    own = found.select("block", F.explode("shared").alias("state")).distinct().join(tree, "state")
     own = own.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("state", "total", "rest"))).alias("retained"))
-    values = found.where("block is not null").select("block", "bucket", "counts", "children", F.lit(None).cast(RETAINED).alias("retained"))
-    both = values.unionByName(own.selectExpr("block", "-1 as bucket", "cast(null as binary) counts", "cast(null as binary) children", "retained"))
-    return stage(both.withColumn("length", F.lit(length)), "context-values")
+    values = found.where("block is not null").drop("sums").unionByName(own.withColumn("bucket", F.lit(-1)), allowMissingColumns=True)
+    return values.withColumn("length", F.lit(length))
 
 
 def retained_states(sums: DataFrame, min_count: int, min_gain: float) -> DataFrame:
@@ -307,7 +311,7 @@ def retained_states(sums: DataFrame, min_count: int, min_gain: float) -> DataFra
 
 
 def _sum_pairs(lists: pa.Table, model: Model) -> pa.Table:
-    """Add up a bucket's pairs over all blocks: the counts go back to each list, sums per state into a row of their own."""
+    """Add up a bucket's pairs over all blocks: each list gets its values back, and shared states a row of their sums."""
     rows = lists.to_pylist()
     bucket = rows[0]["bucket"]
     states = [np.cumsum(unpack_ids(row["states"])) for row in rows]
@@ -317,46 +321,58 @@ def _sum_pairs(lists: pa.Table, model: Model) -> pa.Table:
     n = np.bincount(which, np.concatenate([unpack_numbers(row["counts"]) for row in rows]), len(found)).astype(np.int64)
     suffix = np.zeros(len(found))
     suffix[which] = np.concatenate([unpack_numbers(row["suffix"]) for row in rows]) / -STEPS
-    state, again = found >> 40, (n > 1) & (found & LOW != NONE)
+    owner, again = found >> 40, (n > 1) & (found & LOW != NONE)
     counts, frequent = np.where(again, n, 0), again & (n >= model.min_count)
     children = np.where(frequent, FIRST_ID + bucket + model.buckets * (np.cumsum(frequent) - 1), NONE)
-    add = lambda weights: np.bincount(state, weights, len(known))
-    fit = np.where(again, n * (np.log(np.maximum(n - DISCOUNT, 1)) - suffix), 0)
-    sums = pa.StructArray.from_arrays(
-        [pa.array(known), pa.array(add(n).astype(np.int64)), pa.array(add(np.where(again, n - DISCOUNT, 0))), pa.array(add(counts).astype(np.int64)), pa.array(add(fit))],
-        ["state", "total", "kept", "known", "fit"],
-    )
-    ends = np.cumsum([len(s) for s in states])
-    own = [which[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+    add = lambda weights: np.bincount(owner, weights, len(known))
+    total, kept, seen = add(n), add(np.where(again, n - DISCOUNT, 0)), add(counts)
+    fit = add(np.where(again, n * (np.log(np.maximum(n - DISCOUNT, 1)) - suffix), 0))
+    rest = 1 - kept / np.maximum(total, 1)
+    gain = fit - seen * np.log(np.maximum(total, 1)) + (total - seen) * np.log(rest)
+    shared = np.isin(known, np.concatenate([np.array(row["shared"], np.int64) for row in rows]))
+    total_kept = np.where(~shared & (total >= model.min_count) & (gain >= model.min_gain), total, 0).astype(np.int64)
+
+    sums = [known[shared], total[shared].astype(np.int64), kept[shared], seen[shared].astype(np.int64), fit[shared]]
+    sums = pa.StructArray.from_arrays([pa.array(c) for c in sums], ["state", "total", "kept", "known", "fit"])
+    values, start = [], 0
+    for row, listed in zip(rows, states, strict=True):
+        own = which[start : start + len(listed)]
+        first = np.searchsorted(known, np.unique(listed))
+        packed = pack_numbers(counts[own]), pack_ids(children[own]), pack_ids(total_kept[first]), zlib.compress(rest[first].astype("<f4").tobytes())
+        values.append((row["block"], bucket, *packed, row["shared"]))
+        start += len(listed)
+    values.append((None, bucket, None, None, None, None, None))
+    types = [pa.int64(), pa.int32(), BINARY, BINARY, BINARY, BINARY, IDS]
+    columns = [pa.array(c, t) for c, t in zip(zip(*values, strict=True), types, strict=True)]
     nothing = pa.array([[]] * len(rows), pa.list_(sums.type))
-    columns = [
-        pa.array([*(row["block"] for row in rows), None], pa.int64()),
-        pa.array([bucket] * (len(rows) + 1), pa.int32()),
-        pa.array([*(pack_numbers(counts[w]) for w in own), None], pa.binary()),
-        pa.array([*(pack_ids(children[w]) for w in own), None], pa.binary()),
-        pa.concat_arrays([nothing, pa.ListArray.from_arrays(pa.array([0, len(sums)], pa.int32()), sums)]),
-    ]
-    return pa.Table.from_arrays(columns, ["block", "bucket", "counts", "children", "sums"])
+    columns.append(pa.concat_arrays([nothing, pa.ListArray.from_arrays(pa.array([0, len(sums)], pa.int32()), sums)]))
+    return pa.Table.from_arrays(columns, ["block", "bucket", "counts", "children", "totals", "rests", "shared", "sums"])
 
 
-def _apply(tokens: Tokens, values: list[dict], retained: pa.Array, buckets: int) -> Tokens:
+def _apply(tokens: Tokens, values: list[dict], retained: pa.Array, model: Model) -> Tokens:
     """Read tokens by their retained states, and go on to states one word longer."""
-    pairs = _pairs(tokens)
-    _, order = _bucket_order(pairs, buckets)
-    counts, children = np.empty((2, len(order)), np.int64)
-    counts[order] = _joined([unpack_numbers(v["counts"]) for v in values])
-    children[order] = _joined([unpack_ids(v["children"]) for v in values])
-    state, total, rest = (retained.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-    chance = tokens.chance.copy()
+    pairs = _pairs(tokens, model)
+    states = pairs.states[pairs.order]
+    counts = _joined([unpack_numbers(v["counts"]) for v in values])
+    children = _joined([unpack_ids(v["children"]) for v in values])
+    # Totals and rests are listed once for each state of a bucket.
+    listed = np.cumsum((np.diff(states, prepend=-1) != 0) | (np.diff(pairs.bucket, prepend=-1) != 0)) - 1
+    total = _joined([unpack_ids(v["totals"]) for v in values])[listed]
+    rest = np.concatenate([np.zeros(0), *(np.frombuffer(zlib.decompress(v["rests"]), "<f4") for v in values)])[listed]
+    state, own_total, own_rest = (retained.field(i).to_numpy(zero_copy_only=False) for i in range(3))
     if len(state):
-        place = np.minimum(np.searchsorted(state, pairs.states), len(state) - 1)
-        own = np.where(counts > 0, counts - DISCOUNT, 0) / total[place]
-        known = state[place] == pairs.states
-        own, rest = np.where(known, own, 0), np.where(known, rest[place], 1)
-        chance[pairs.places] = own[pairs.which] + rest[pairs.which] * chance[pairs.places]
-    longer = np.zeros(len(chance), np.int64)
-    longer[pairs.places] = children[pairs.which]
-    return tokens._replace(states=_after(longer, tokens.starts, NONE), chance=chance)
+        place = np.minimum(np.searchsorted(state, states), len(state) - 1)
+        known = state[place] == states
+        total, rest = np.where(known, own_total[place], total), np.where(known, own_rest[place], rest)
+    share, suffix, longer, sizes = np.zeros(len(states)), np.ones(len(states)), np.zeros(len(states), np.int64), np.zeros(len(states), np.int64)
+    share[pairs.order] = np.where(total > 0, np.where(counts > 0, counts - DISCOUNT, 0) / np.maximum(total, 1), 0)
+    suffix[pairs.order] = np.where(total > 0, rest, 1)
+    longer[pairs.order], sizes[pairs.order] = children, counts
+    chance = tokens.chance.copy()
+    chance[pairs.places] = share[pairs.which] + suffix[pairs.which] * chance[pairs.places]
+    after = np.zeros((2, len(chance)), np.int64)
+    after[:, pairs.places] = longer[pairs.which], sizes[pairs.which]
+    return tokens._replace(states=_after(after[0], tokens.starts, NONE), sizes=_after(after[1], tokens.starts, 0), chance=chance)
 
 
 def _with_blocks(numbered: DataFrame, values: DataFrame, read: Callable[[dict, dict], pa.Table], schema: str) -> DataFrame:
@@ -366,7 +382,7 @@ def _with_blocks(numbered: DataFrame, values: DataFrame, read: Callable[[dict, d
         levels = {}
         for length in pc.unique(found["length"]).to_pylist():
             level = found.filter(pc.equal(found["length"], length)).sort_by("bucket")
-            lists = level.filter(pc.greater_equal(level["bucket"], 0)).select(["counts", "children"]).to_pylist()
+            lists = level.filter(pc.greater_equal(level["bucket"], 0)).select(["counts", "children", "totals", "rests"]).to_pylist()
             levels[length] = lists, level["retained"].combine_chunks().flatten()
         return read(block.to_pylist()[0], levels)
 

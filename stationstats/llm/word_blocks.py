@@ -62,7 +62,13 @@ def deal_blocks(
     each document. The words are dealt into ``buckets``, by default as many as
     :func:`count_buckets` says.
     """
-    buckets = buckets or count_buckets(docs)
+    return stage(block_rows(docs, split, block_chars, count_documents, buckets or count_buckets(docs)), "word-blocks")
+
+
+def block_rows(
+    docs: DataFrame, split: Callable[[str], list[str] | list[bytes]], block_chars: int, count_documents: bool, buckets: int
+) -> DataFrame:
+    """:func:`deal_blocks`, not staged yet."""
     position = F.col("position") if "position" in docs.columns else F.lit(None)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +84,7 @@ def deal_blocks(
         if chars:
             yield block.record(next(blocks), buckets)
 
-    return stage(docs.select("doc_id", "text", "counted", position.cast("bigint")).mapInArrow(deal, BLOCK_SCHEMA), "word-blocks")
+    return docs.select("doc_id", "text", "counted", position.cast("bigint")).mapInArrow(deal, BLOCK_SCHEMA)
 
 
 class _Block:

@@ -42,14 +42,15 @@ def plain_scores(rows, max_context, min_count):
         yield score
 
 
-@pytest.mark.parametrize("block_chars, bucket_chars", [(10**9, 10**9), (700, 900)])
-def test_scores_equal_plain_counting(spark, block_chars, bucket_chars):
+@pytest.mark.parametrize("block_chars, bucket_chars, shared_count", [(10**9, 10**9, 10**9), (700, 900, 60), (700, 900, 0)])
+def test_scores_equal_plain_counting(spark, block_chars, bucket_chars, shared_count):
     rng = random.Random(2)
     speech = [[rng.choice("abcdefghij") * rng.randrange(1, 4) for _ in range(12)] for _ in range(3)]
     rows = [(i, " ".join(rng.choice(speech[i % 3]) for _ in range(rng.randrange(0, 90))), i % 7 != 0) for i in range(120)]
     rows += [(200, None, True), (201, " \n", True), (202, "Never seen BEFORE", False), (5, rows[5][1], True), (203, "x " * 3000, False)]
     found = S.score_texts(
-        spark.createDataFrame(rows, DOCS), min_count=5, min_gain=-1e9, block_chars=block_chars, bucket_chars=bucket_chars
+        spark.createDataFrame(rows, DOCS), min_count=5, min_gain=-1e9,
+        block_chars=block_chars, bucket_chars=bucket_chars, shared_count=shared_count,
     )
     got = sorted((r.doc_id, r.n_tokens, r.score) for r in found.collect())
     want = sorted((row[0], len((row[1] or "").split()) + 1, score) for row, score in zip(rows, plain_scores(rows, 3, 5), strict=True))
