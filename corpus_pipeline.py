@@ -22,9 +22,10 @@ MAX_BIT_DISTANCE = 2
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text has a language; texts without any letter go."""
-    found = docs.withColumn("_found", language_id.identify(F.col("text"), language_id.fit(docs)))
-    return found.where(F.col("_found.lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    """Documents whose text has a language, which those without a label get; texts without any letter go."""
+    predicted = language_id.identify(F.col("text"), language_id.fit(docs))["lang_pred"]
+    named = docs.select("*", predicted.alias("predicted language")).where(F.col("predicted language") != language_id.UNKNOWN)
+    return named.withColumn("lang", F.coalesce("lang", "predicted language")).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,9 +36,10 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates, once if its row is repeated."""
     found = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    others = found.where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).distinct()
 
 
 def mix_in_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
