@@ -47,6 +47,6 @@ def test_every_stage_takes_effect(spark):
     shortened = stage(corpus_pipeline.drop_boilerplate(spark, named, ""), "shortened")
     assert shortened.where(F.col("text").contains(NOTICE)).count() == 1
 
-    single = stage(corpus_pipeline.keep_one_of_each_group(spark, shortened, ""), "single")
+    single = stage(corpus_pipeline.keep_one_of_each_group(spark, named, ""), "single")
     assert sorted(r.doc_id for r in single.collect()) == list(range(60))
     assert single.columns == docs.columns
