@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationstats.operators import aggregates as A
+from stationstats.operators import batches as B
 from stationstats.operators import lines as L
+from stationstats.plans import changes as CH
 from stationstats.plans import daily as DT
 from stationstats.plans import folder_reports as FR
 from stationstats.plans import ingest as I
 from stationstats.plans import reports as R
 from stationstats.plans import screening as SC
+from stationstats.plans import station_ids as SI
 from stationstats.plans import store as ST
+from stationstats.plans import versions as V
 from stationstats.sources import tables as T
 from stationstats.sources.workspace import fresh_dir
 
@@ -82,6 +86,32 @@ def report_file_balance(spark: SparkSession, folder: str) -> DataFrame:
     return R.file_balance(spark, out, REPORT_FILES)
 
 
+def maintain_summary_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the versions of the summary store, merge and expire them, and return each kept one's totals."""
+    out = fresh_dir(spark, "summary_versions")
+    store = V.maintain_summary_store(T.prior_summaries(spark, folder), T.batch_log(spark, folder), out)
+    # Nobody else reads this new folder.
+    store.remove_unused()
+    return store.totals()
+
+
+def report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the report over the stored summaries with the one that includes the newest deliveries."""
+    out = fresh_dir(spark, "report_changes")
+    log, prior = T.batch_log(spark, folder), T.prior_summaries(spark, folder)
+    fresh = L.temperature_readings(B.uncovered_lines(T.landed_lines(spark, folder), log))
+    store = B.upsert_station_year_store(prior, log, A.summarize(fresh, ["station_id", "year"]))
+    CH.report_changes(B.store_station_means(B.compact_summary_store(prior, log)), B.store_station_means(store), out)
+    return CH.read_changes(spark, out)
+
+
+def unify_station_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the table of id spellings and return the means per unified id."""
+    out = fresh_dir(spark, "station_ids")
+    SI.unify_station_ids(L.temperature_readings(T.landed_lines(spark, folder)), out)
+    return SI.unified_means(SI.read_spellings(spark, out))
+
+
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the station-means report lines with the report writer; read them back."""
     out = fresh_dir(spark, "report")

@@ -656,3 +656,53 @@ SELECT regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS folder, station_id,
        avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
        avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax
 FROM readings GROUP BY folder, station_id"""
+
+
+MAINTAIN_SUMMARY_STORE_SQL = _BATCHES + """,
+commits AS (
+    SELECT batch_id, min(logged_at) AS committed_at FROM batch_log WHERE status = 'committed' GROUP BY batch_id
+),
+versions AS (
+    SELECT row_number() OVER (ORDER BY committed_at, batch_id) AS version, batch_id, committed_at FROM commits
+),
+kept AS (
+    SELECT * FROM versions
+    WHERE epoch_us(committed_at) >= (SELECT epoch_us(max(committed_at)) FROM versions) - 60 * 86400000000
+)
+SELECT k.version, k.batch_id, k.committed_at,
+       count(DISTINCT (r.station_id, r.year)) FILTER (WHERE r.station_id IS NOT NULL) AS station_years,
+       coalesce(sum(r.tmin_sum), 0.0) AS tmin_sum, CAST(coalesce(sum(r.tmin_count), 0) AS BIGINT) AS tmin_count,
+       coalesce(sum(r.tmax_sum), 0.0) AS tmax_sum, CAST(coalesce(sum(r.tmax_count), 0) AS BIGINT) AS tmax_count
+FROM kept k JOIN versions v ON v.version <= k.version LEFT JOIN committed_rows r ON r.batch_id = v.batch_id
+GROUP BY k.version, k.batch_id, k.committed_at"""
+
+REPORT_CHANGES_SQL = "WITH " + _UPSERT + """,
+old_report AS (
+    SELECT station_id, true AS was,
+           CASE WHEN sum(tmin_count) > 0 THEN sum(tmin_sum) / sum(tmin_count) END AS old_tmin,
+           CASE WHEN sum(tmax_count) > 0 THEN sum(tmax_sum) / sum(tmax_count) END AS old_tmax
+    FROM compact GROUP BY station_id
+),
+new_report AS (
+    SELECT station_id, true AS is_new,
+           CASE WHEN sum(tmin_count) > 0 THEN sum(tmin_sum) / sum(tmin_count) END AS new_tmin,
+           CASE WHEN sum(tmax_count) > 0 THEN sum(tmax_sum) / sum(tmax_count) END AS new_tmax
+    FROM store GROUP BY station_id
+)
+SELECT station_id, CASE WHEN was IS NULL THEN 'new' WHEN is_new IS NULL THEN 'gone' ELSE 'changed' END AS change,
+       old_tmin, new_tmin, old_tmax, new_tmax
+FROM old_report FULL JOIN new_report USING (station_id)
+WHERE was IS NULL OR is_new IS NULL
+   OR (old_tmin IS DISTINCT FROM new_tmin AND NOT coalesce(round(abs(old_tmin - new_tmin), 12) <= 0.000001, false))
+   OR (old_tmax IS DISTINCT FROM new_tmax AND NOT coalesce(round(abs(old_tmax - new_tmax), 12) <= 0.000001, false))"""
+
+UNIFY_STATION_IDS_SQL = _W + r""",
+unified AS (
+    SELECT *, translate(upper(regexp_replace(station_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
+                        'ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ', 'ABEZHIKMNOPTYX') AS unified_id
+    FROM readings
+)
+SELECT unified_id, list_sort(list(DISTINCT station_id)) AS spellings, count(*) AS readings,
+       avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+       avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax
+FROM unified GROUP BY unified_id"""

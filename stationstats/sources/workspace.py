@@ -54,6 +54,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in system.listStatus(target) if s.isDirectory()] if system.exists(target) else []
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files in a folder."""
+    system, target = _file_system(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def _file_system(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
