@@ -9,7 +9,10 @@ anything stay in it, since they make instances of others likelier. Scores go
 back and forth over it: a pattern is as good as the share of its instances
 that are identifiers, and an instance is as likely an identifier as its
 patterns are good together. Patterns that stay good discover identifiers
-whose form nobody listed, such as badge or account numbers.
+whose form nobody listed, such as badge or account numbers. Wherever a discovered
+identifier stands, the words before it count as a pattern that introduced one,
+and the search starts again with these patterns too, until it discovers
+nothing new.
 
 Defined results for odd rows: a null text is empty; documents without an id
 have spans of known forms only; repeated rows are searched as often as they
@@ -97,15 +100,22 @@ def find_personal_data(
         )
 
     base = stage(forms.select("doc_id", F.concat(*[seed(kind) for kind in KINDS]).alias("seeds")), "known-identifiers")
-    seeds = base.select("doc_id", F.inline("seeds")).where("pattern is not null")
-    patterns = seeds.groupBy("pattern").agg(F.countDistinct("value").alias("n"), F.mode("kind", True).alias("kind"))
-    sure = seeds.groupBy("pattern").agg(F.count(F.lit(1)).alias("sure"))
-    patterns = patterns.where(F.col("n") >= min_instances).join(sure, "pattern").select("pattern", "kind", "sure")
-    found = _discovered(docs, stage(patterns, "patterns"), seeds, rounds, min_score)
+    seeds = base.select("doc_id", F.inline("seeds"))
+    apart = lambda span, spans: ~F.exists(spans, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    while True:
+        found = stage(_discovered(docs, _patterns(seeds, min_instances), seeds, rounds, min_score), "discovered-identifiers")
+        unknown = found.join(seeds, "value", "left_anti").join(base, "doc_id").where(apart(F.struct("start", "end"), F.col("seeds")))
+        values = unknown.groupBy("value").agg(F.min("kind").alias("kind"))
+        values = stage(values, "new-identifiers")
+        if values.isEmpty():
+            break
+        seeds = seeds.unionByName(stage(_places(docs, values), "places-of-new-identifiers"))
+    spans = F.struct("kind", "start", "end")
+    found = found.groupBy(F.col("doc_id").alias("found_in")).agg(F.sort_array(F.collect_set(spans)).alias("new"))
     joined = base.join(found, base.doc_id == found.found_in, "left")
     known = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    apart = lambda span: ~F.exists(F.col("base"), lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    new = F.filter(F.coalesce("new", F.array().cast("array<struct<kind:int,start:int,end:int>>")), apart)
+    new = F.coalesce("new", F.array().cast("array<struct<kind:int,start:int,end:int>>"))
+    new = F.filter(new, lambda span: apart(span, F.col("base")))
     return joined.withColumn("base", known).select(base.doc_id, "base", new.alias("found"))
 
 
@@ -119,27 +129,53 @@ def _pattern(first: Column, second: Column) -> Column:
     return F.xxhash64(F.lower(first), F.lower(second))
 
 
-def _discovered(docs: DataFrame, patterns: DataFrame, seeds: DataFrame, rounds: int, min_score: float) -> DataFrame:
-    """``found_in, new``: spans after patterns that score at least ``min_score``."""
-    small = lambda table: F.broadcast(table) if table.count() <= MAX_BROADCAST_PATTERNS else table
+def _patterns(seeds: DataFrame, min_instances: int) -> DataFrame:
+    """``pattern, kind, sure``: the patterns of ``min_instances`` different identifiers, and how often they introduce one."""
+    seeds = seeds.where("pattern is not null")
+    patterns = seeds.groupBy("pattern").agg(F.countDistinct("value").alias("n"), F.mode("kind", True).alias("kind"))
+    sure = seeds.groupBy("pattern").agg(F.count(F.lit(1)).alias("sure"))
+    return stage(patterns.where(F.col("n") >= min_instances).join(sure, "pattern").select("pattern", "kind", "sure"), "patterns")
+
+
+def _introduced_words(docs: DataFrame) -> DataFrame:
+    """``doc_id, words, i, word, pattern``: every word with two words before it."""
     words = docs.where("doc_id is not null").select("doc_id", F.split(_spaced(F.col("text")), " ").alias("words"))
     placed = words.select("doc_id", "words", F.posexplode("words").alias("i", "word"))
-    placed = placed.withColumn("pattern", _pattern(F.get("words", F.col("i") - 2), F.get("words", F.col("i") - 1)))
-    placed = placed.where("i >= 2")
-    # Other words count in a pattern's total, but are no instances.
-    like_one = (F.length("word") >= 6) & F.col("word").rlike("[0-9]")
-    total = placed.groupBy("pattern").agg(F.count(F.lit(1)).alias("total"))
-    patterns = stage(total.join(small(patterns), "pattern"), "counted-patterns")
-    met = placed.where(like_one).join(small(patterns.select("pattern", "kind")), "pattern")
-    # An identifier has a digit and five more letters, digits or joining signs.
+    pattern = _pattern(F.get("words", F.col("i") - 2), F.get("words", F.col("i") - 1))
+    return placed.withColumn("pattern", pattern).where("i >= 2")
+
+
+def _like_identifiers(placed: DataFrame) -> DataFrame:
+    """The longer words with a digit, with the ``value``, ``start`` and ``end`` of the identifier in them, or nulls.
+
+    An identifier has a digit and five more letters, digits or joining signs.
+    """
     value = F.regexp_extract("word", r"[\p{L}\p{N}](?:\S*[\p{L}\p{N}])?", 0)
     alike = value.rlike("[0-9]") & (F.length(value) >= 6)
     start = F.length(F.array_join(F.slice("words", 1, F.col("i")), " ")) + F.regexp_instr("word", F.lit(r"[\p{L}\p{N}]"))
-    met = met.select("doc_id", "pattern", "kind", F.when(alike, value).alias("value"), F.when(alike, start).alias("start"))
-    met = stage(met, "pattern-instances")
+    others = [name for name in placed.columns if name not in ("words", "i", "word")]
+    like = placed.where((F.length("word") >= 6) & F.col("word").rlike("[0-9]"))
+    like = like.select(*others, F.when(alike, value).alias("value"), F.when(alike, start).cast("int").alias("start"))
+    return like.withColumn("end", (F.col("start") + F.length("value")).cast("int"))
+
+
+def _places(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """Every place of ``value, kind`` in the texts, as seeds of further patterns."""
+    found = _like_identifiers(_introduced_words(docs)).join(values, "value")
+    return found.select("doc_id", "kind", "start", "end", "pattern", "value")
+
+
+def _discovered(docs: DataFrame, patterns: DataFrame, seeds: DataFrame, rounds: int, min_score: float) -> DataFrame:
+    """``doc_id, kind, value, start, end`` of what patterns introduce that score at least ``min_score``."""
+    small = lambda table: F.broadcast(table) if table.count() <= MAX_BROADCAST_PATTERNS else table
+    placed = _introduced_words(docs)
+    # Other words count in a pattern's total, but are no instances.
+    total = placed.groupBy("pattern").agg(F.count(F.lit(1)).alias("total"))
+    patterns = stage(total.join(small(patterns), "pattern"), "counted-patterns")
+    met = _like_identifiers(placed.join(small(patterns.select("pattern", "kind")), "pattern"))
+    met = stage(met, "pattern-instances").where("value is not null")
     certain = seeds.join(patterns, "pattern", "left_semi").select("value").distinct()
-    edges = met.where("value is not null").groupBy("pattern", "value").agg(F.count(F.lit(1)).alias("n"))
-    edges = edges.join(certain, "value", "left_anti")
+    edges = met.groupBy("pattern", "value").agg(F.count(F.lit(1)).alias("n")).join(certain, "value", "left_anti")
     scores = patterns.select("pattern", "total", "sure", F.least(F.col("sure") / F.col("total"), F.lit(1.0)).alias("score"))
     for _ in range(rounds):
         doubt = F.sum(F.log(F.greatest(1 - F.col("score"), F.lit(1e-9))))
@@ -149,13 +185,7 @@ def _discovered(docs: DataFrame, patterns: DataFrame, seeds: DataFrame, rounds:
         scores = scores.join(gained, "pattern", "left").select("pattern", "total", "sure", score.alias("score"))
         scores = stage(scores, "pattern-scores")
     good = scores.where(F.col("score") >= min_score).select("pattern")
-    spans = F.struct("kind", F.col("start").cast("int").alias("start"), (F.col("start") + F.length("value")).cast("int").alias("end"))
-    return (
-        met.where("value is not null")
-        .join(good, "pattern", "left_semi")
-        .groupBy(F.col("doc_id").alias("found_in"))
-        .agg(F.sort_array(F.collect_set(spans)).alias("new"))
-    )
+    return met.join(good, "pattern", "left_semi").select("doc_id", "kind", "value", "start", "end")
 
 
 def span_text(spans: Column) -> Column:
