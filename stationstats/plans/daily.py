@@ -31,7 +31,7 @@ from stationstats.operators import lines as L
 from stationstats.operators.climate import real_date
 from stationstats.operators.deliveries import first_landings
 from stationstats.sources.tables import read_or_empty
-from stationstats.sources.workspace import remove_folder
+from stationstats.sources.workspace import path_exists, remove_folder
 
 DAILY, OBSERVATIONS, QUARANTINE = "daily", "observations", "quarantine"
 
@@ -57,6 +57,16 @@ def newest_values(observations: DataFrame) -> DataFrame:
     return observations.groupBy("station_id", "date").agg(*newest)
 
 
+def corrected_days(observations: DataFrame) -> DataFrame:
+    """:func:`newest_values` of observations that may hold several landings of a line.
+
+    All rows of a line are of one station and date, so one shuffle serves both
+    steps.
+    """
+    day = ("station_id", "date")
+    return newest_values(first_landings(observations.repartition(*day), day))
+
+
 def update_daily_table(landed: DataFrame, output: str) -> None:
     """Bring the daily table in ``output`` up to date with landed rows."""
     spark = landed.sparkSession
@@ -72,13 +82,15 @@ def update_daily_table(landed: DataFrame, output: str) -> None:
     # At most one row per year of the calendar.
     years = F.broadcast(observed.select("year").distinct())
     history = os.path.join(output, OBSERVATIONS)
-    stored = read_or_empty(spark, history, OBSERVED).join(years, "year", "left_semi")
-    landings = stored.groupBy(*L.LINE_KEY).agg(F.min("received_at").alias("known_at"))
-    new = observed.join(landings, L.LINE_KEY, "left").where("known_at is null or received_at < known_at").drop("known_at")
+    new = observed
+    if path_exists(spark, history):
+        stored = read_or_empty(spark, history, OBSERVED).join(years, "year", "left_semi")
+        landings = stored.groupBy(*L.LINE_KEY).agg(F.min("received_at").alias("known_at"))
+        new = observed.join(landings, L.LINE_KEY, "left").where("known_at is null or received_at < known_at").drop("known_at")
     new.hint("rebalance", "year").write.mode("append").partitionBy("year").parquet(history)
 
     touched = read_or_empty(spark, history, OBSERVED).join(years, "year", "left_semi")
-    days = newest_values(first_landings(touched.drop("year"))).withColumn("year", F.year("date"))
+    days = corrected_days(touched.drop("year")).withColumn("year", F.year("date"))
     (
         days.hint("rebalance", "year")
         .write.mode("overwrite")

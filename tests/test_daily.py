@@ -85,3 +85,12 @@ def test_no_lines(spark):
     out = fresh_dir(spark, "daily-test")
     D.update_daily_table(spark.createDataFrame([], LANDED_SCHEMA), out)
     assert days(spark, out) == []
+
+
+def test_observations_are_shuffled_once_for_their_days(spark):
+    rows = [("a.csv", 1, dt.datetime(2026, 1, day), "S", dt.date(2020, 1, 1), "TMAX", 1.0) for day in (1, 3)]
+    rows.append(("b.csv", 1, dt.datetime(2026, 1, 2), "S", dt.date(2020, 1, 1), "TMAX", 2.0))
+    found = D.corrected_days(spark.createDataFrame(rows, D.OBSERVED.removesuffix(", year int")))
+    assert [tuple(r)[:3] for r in found.collect()] == [("S", dt.date(2020, 1, 1), 2.0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
