@@ -63,12 +63,19 @@ def scan_lines(
     blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
-        "_path", "_block", "_first_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+        "_path",
+        "_block",
+        # Names are worked out once for a block, not for every line.
+        _file_name(path).alias("source_file"),
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first_id") + 1).alias("_shift"),
     )
-    side = F.broadcast(offsets) if blocks.count() <= max_broadcast_splits else offsets
-    numbered = lines.join(side, ["_path", "_block"])
-    line_no = (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).cast("bigint")
-    return numbered.select(_file_name(path).alias("source_file"), line_no.alias("line_no"), "line", "received_at")
+    # Staged too, so that counting the blocks and joining them read the lines once.
+    staged_offsets = fresh_dir(spark, "line-offsets")
+    offsets.write.parquet(staged_offsets)
+    offsets = spark.read.schema(offsets.schema).parquet(staged_offsets)
+    side = F.broadcast(offsets) if offsets.count() <= max_broadcast_splits else offsets
+    line_no = (F.col("_id") + F.col("_shift")).cast("bigint")
+    return lines.join(side, ["_path", "_block"]).select("source_file", line_no.alias("line_no"), "line", "received_at")
 
 
 def _file_name(path: str) -> Column:

@@ -64,3 +64,12 @@ def test_names_of_single_files_globs_and_paths_with_spaces(spark):
     assert names(root) == [("y1/a b+c.csv", 1, "x"), ("y2/d.csv", 1, "y")]
     assert names(os.path.join(root, "y*", "*.csv")) == [("y1/a b+c.csv", 1, "x"), ("y2/d.csv", 1, "y")]
     assert names(os.path.join(root, "y1", "a b+c.csv")) == [("a b+c.csv", 1, "x")]
+
+
+def test_file_names_are_worked_out_once_for_a_block(spark):
+    root = fresh_dir(spark, "scan-once")
+    _write(os.path.join(root, "a b.csv"), ["x", "y"])
+    lines = scan_lines(spark, root)
+    assert {r.source_file for r in lines.collect()} == {"a b.csv"}
+    plan = lines._jdf.queryExecution().toString().lower()
+    assert "regexp_replace" not in plan
