@@ -137,3 +137,13 @@ def test_series_table_renders_like_flat_rows(spark, sf0001):
     fixture = L.temperature_readings(_first_fixture(spark))
     got = {r.station_id: r.line for r in R.format_time_series(A.station_time_series(fixture)).collect()}
     assert got == Q2_EXPECTED
+
+
+def test_small_input_is_deduplicated_by_as_many_tasks_as_large_input(spark):
+    # Two files across several stretches, each line landed three times.
+    n = 2 * L.STRETCH + 5
+    landed = spark.range(n * 6).selectExpr("concat('f', id % 2) source_file", f"id div 2 % {n} + 1 line_no")
+    distinct = L.distinct_lines(landed)
+    assert distinct.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert distinct.columns == ["source_file", "line_no"]
+    assert distinct.count() == distinct.distinct().count() == 2 * n
