@@ -254,6 +254,17 @@ def test_search_is_exact_however_a_shard_is_cut(monkeypatch):
         assert search() == whole
 
 
+def test_search_bounds_like_documents_together(monkeypatch):
+    monkeypatch.setattr(top_documents, "RUN", 5)
+    # Documents of two kinds by turns, which have no common words.
+    parts = np.zeros((12, 6))
+    parts[::2, :3], parts[1::2, 3:] = 2.0, 1.0
+    order, runs = top_documents._alike(parts)
+    assert sorted(order.tolist()) == list(range(12))
+    assert [runs[0], runs[-1]] == [0, 12]
+    assert all(len(set(order[a:b] % 2)) == 1 for a, b in zip(runs[:-1], runs[1:], strict=True))
+
+
 def test_search_of_odd_and_no_documents(odd_docs, no_docs):
     found = top_documents.top_documents(odd_docs, odd_docs).collect()
     copies = {(row.query_id, row.doc_id) for row in found if row["rank"] == 1}
