@@ -58,7 +58,7 @@ def heat_waves(landed: DataFrame, above: float = 300.0, min_days: int = 3) -> Da
 def precipitation_totals(landed: DataFrame, wet: float = 10.0) -> DataFrame:
     """Precipitation readings, their sum and the days with ``wet`` or more, per station and year."""
     parsed = L.classify(landed).where((F.col("class") != P.MALFORMED) & (F.col("element") == "PRCP"))
-    readings = L.distinct_lines(L.drop_missing(parsed).select(*L.LINE_KEY, "station_id", "year", "date", "value"))
+    readings = L.distinct_lines(L.drop_missing(parsed).select(*L.LINE_KEY, "station_id", "year", "date", "value"), landed)
     is_wet = ~F.isnan("value") & (F.col("value") >= wet)
     days = readings.groupBy("station_id", "year", "date").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("value").alias("total"), F.bool_or(is_wet).alias("wet")
@@ -81,7 +81,7 @@ def tavg_consistency(landed: DataFrame, tolerance: float = 50.0) -> DataFrame:
     """Reported daily averages against the midpoint of the day's minimum and maximum, per station."""
     parsed = L.classify(landed).where((F.col("class") != P.MALFORMED) & F.col("element").isin("TMIN", "TMAX", "TAVG"))
     readings = L.drop_missing(parsed.where(finite("value"))).select(*L.LINE_KEY, "station_id", "date", "element", "value")
-    values = L.distinct_lines(readings).groupBy("station_id", "date", "element", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = L.distinct_lines(readings, landed).groupBy("station_id", "date", "element", "value").agg(F.count(F.lit(1)).alias("n"))
     day = Window.partitionBy("station_id", "date")
     lowest = F.min(F.when(F.col("element") == "TMIN", F.col("value"))).over(day)
     highest = F.max(F.when(F.col("element") == "TMAX", F.col("value"))).over(day)

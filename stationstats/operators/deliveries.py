@@ -99,5 +99,6 @@ def late_readings(landed: DataFrame) -> DataFrame:
         late.select(
             "source_file", "line_no", "station_id", "year", "newest_year",
             (F.col("newest_year") - F.col("year")).cast("int").alias("lag"),
-        )
+        ),
+        landed,
     )

@@ -32,7 +32,7 @@ def record_counts(landed: DataFrame) -> DataFrame:
     grid — and that small table gives every figure.
     """
     cls = L.classify(landed)
-    per_line = L.distinct_lines(cls.select("source_file", "line_no", "class", "station_id", "year"))
+    per_line = L.distinct_lines(cls.select("source_file", "line_no", "class", "station_id", "year"), landed)
     groups = per_line.groupBy("class", "station_id", "year").agg(F.count(F.lit(1)).alias("_n"))
 
     def lines_of(name: str) -> Column:
@@ -60,7 +60,7 @@ def malformed_by_reason(malformed: DataFrame) -> DataFrame:
 def file_quality_report(landed: DataFrame) -> DataFrame:
     """Per delivered file, lines per class and the stations its kept lines feed."""
     cls = L.classify(landed)
-    per_line = L.distinct_lines(cls.select("source_file", "line_no", "class", "station_id"))
+    per_line = L.distinct_lines(cls.select("source_file", "line_no", "class", "station_id"), landed)
     return per_line.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         _count_if(_class_is(P.MALFORMED)).alias("malformed"),

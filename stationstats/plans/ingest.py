@@ -41,7 +41,8 @@ def ingest_observations(landed: DataFrame, output: str) -> None:
         cls.select(
             "source_file", "line_no", kept_text, "class", "reason",
             "station_id", "year", "element", "value",
-        )
+        ),
+        landed,
     )
     per_line.write.mode("overwrite").parquet(staging)
     lines = spark.read.parquet(staging)

@@ -139,7 +139,8 @@ def _stage_lines(landed: DataFrame, path: str) -> DataFrame:
         wanted.select(
             "source_file", "line_no", text, "class", "reason",
             "station_id", "year", "element", "value",
-        )
+        ),
+        landed,
     )
     staged.write.parquet(path)
     return landed.sparkSession.read.schema(staged.schema).parquet(path)

@@ -147,3 +147,13 @@ def test_small_input_is_deduplicated_by_as_many_tasks_as_large_input(spark):
     assert distinct.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert distinct.columns == ["source_file", "line_no"]
     assert distinct.count() == distinct.distinct().count() == 2 * n
+
+
+def test_large_input_is_deduplicated_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(L, "ROWS_PER_TASK", 100)
+    # Lines of two files, each landed twice.
+    line = "concat('S', id % 7, ',18000101,TMAX,', id % 50, ',,,E,') line"
+    landed = spark.range(6000).selectExpr("concat('f', id % 2) source_file", "id % 3000 line_no", line)
+    readings = L.temperature_readings(landed)
+    assert readings.rdd.getNumPartitions() == 60
+    assert readings.count() == readings.select(*L.LINE_KEY).distinct().count() == 3000
