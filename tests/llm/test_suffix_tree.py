@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from stationstats.llm import suffix_tree as S
@@ -76,3 +77,16 @@ def test_contexts_predict_new_texts(spark):
     # word at best; the model has to learn most of that from some 170 occurrences of each word.
     gains = [(r.score - r.base_score) / r.n_tokens for r in new]
     assert min(gains) > 0.2 and 0.3 < sum(gains) / len(gains) <= math.log10(3)
+
+
+def test_stored_texts_and_values_are_not_moved_again(spark, capsys):
+    S.score_texts(spark.createDataFrame([(i, "to and fro " * 20, i > 3) for i in range(40)], DOCS)).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "Exchange" not in plan
+
+
+def test_next_words_are_packed_as_differences_within_a_state():
+    states, nexts = np.array([3, 3, 3, 7, 9, 9]), np.array([0, 5, 1 << 35, 2, 0, 6])
+    assert S.unpack_nexts(states, S.pack_nexts(states, nexts)).tolist() == nexts.tolist()
+    many = np.arange(1 << 20, (1 << 20) + 50_000)
+    assert len(S.pack_nexts(np.ones(len(many), np.int64), many)) < len(S.pack_ids(many)) / 10
