@@ -29,9 +29,10 @@ def first_landings(rows: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame
     """One row per file line with the earliest ``received_at`` of its rows.
 
     All other columns follow from the line, so any copy's will do. Rows that
-    are already dealt out by some of them (``dealt_by``) are not moved again.
+    are already dealt out by some of them (``dealt_by``) are not moved again,
+    and leave in the order of these.
     """
-    keys = [*L.LINE_KEY, *dealt_by]
+    keys = [*dealt_by, *(name for name in L.LINE_KEY if name not in dealt_by)]
     others = [name for name in rows.columns if name not in (*keys, "received_at")]
     merged = rows.groupBy(*keys).agg(F.min("received_at").alias("received_at"), *[F.first(name).alias(name) for name in others])
     return merged.select(*rows.columns)

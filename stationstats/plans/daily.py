@@ -23,7 +23,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationstats.functions import parsing as P
@@ -60,8 +60,8 @@ def newest_values(observations: DataFrame) -> DataFrame:
 def corrected_days(observations: DataFrame) -> DataFrame:
     """:func:`newest_values` of observations that may hold several landings of a line.
 
-    All rows of a line are of one station and date, so one shuffle serves both
-    steps.
+    All rows of a line are of one station and date, so one shuffle and one sort
+    serve both steps.
     """
     day = ("station_id", "date")
     return newest_values(first_landings(observations.repartition(*day), day))
@@ -71,7 +71,7 @@ def update_daily_table(landed: DataFrame, output: str) -> None:
     """Bring the daily table in ``output`` up to date with landed rows."""
     spark = landed.sparkSession
     staging = f"{output.rstrip('/')}-staging-{uuid.uuid4().hex}"
-    lines = _stage_lines(landed, staging)
+    lines, years = _stage_lines(landed, staging)
 
     malformed = lines.where("reason is not null").select("source_file", "line_no", "line", "reason")
     quarantine = os.path.join(output, QUARANTINE)
@@ -79,18 +79,17 @@ def update_daily_table(landed: DataFrame, output: str) -> None:
     malformed.join(known, L.LINE_KEY, "left_anti").write.mode("append").parquet(quarantine)
 
     observed = lines.where("reason is null").select("*", F.year("date").alias("year")).drop("line", "reason")
-    # At most one row per year of the calendar.
-    years = F.broadcast(observed.select("year").distinct())
+    touched = F.col("year").isin(years)
     history = os.path.join(output, OBSERVATIONS)
     new = observed
     if path_exists(spark, history):
-        stored = read_or_empty(spark, history, OBSERVED).join(years, "year", "left_semi")
+        stored = read_or_empty(spark, history, OBSERVED).where(touched)
         landings = stored.groupBy(*L.LINE_KEY).agg(F.min("received_at").alias("known_at"))
         new = observed.join(landings, L.LINE_KEY, "left").where("known_at is null or received_at < known_at").drop("known_at")
     new.hint("rebalance", "year").write.mode("append").partitionBy("year").parquet(history)
 
-    touched = read_or_empty(spark, history, OBSERVED).join(years, "year", "left_semi")
-    days = corrected_days(touched.drop("year")).withColumn("year", F.year("date"))
+    observations = read_or_empty(spark, history, OBSERVED).where(touched)
+    days = corrected_days(observations.drop("year")).withColumn("year", F.year("date"))
     (
         days.hint("rebalance", "year")
         .write.mode("overwrite")
@@ -101,19 +100,25 @@ def update_daily_table(landed: DataFrame, output: str) -> None:
     remove_folder(spark, staging)
 
 
-def _stage_lines(landed: DataFrame, path: str) -> DataFrame:
-    """Malformed lines with their text, and dated observations of core elements, each file line once."""
+def _stage_lines(landed: DataFrame, path: str) -> tuple[DataFrame, list[int]]:
+    """Malformed lines with their text, and dated observations of core elements, each file line once.
+
+    Also returns the years of the observations, noted while these are written.
+    Stretches of a file stay together, since similar rows take less space.
+    """
+    spark = landed.sparkSession
     rows = L.classify(landed, keep=["source_file", "line_no", "line", "received_at"]).withColumn("date", real_date("date"))
     bad = F.col("class") == P.MALFORMED
     wanted = F.col("date").isNotNull() & F.col("element").isin(*CORE_ELEMENTS) & ~P.is_missing_value(F.col("value"))
-    staged = first_landings(
-        rows.where(bad | wanted).select(
-            "source_file", "line_no", "received_at", F.when(bad, F.col("line")).alias("line"),
-            "reason", "station_id", "date", "element", "value",
-        )
+    chosen = rows.where(bad | wanted).select(
+        "source_file", "line_no", "received_at", F.when(bad, F.col("line")).alias("line"),
+        "reason", "station_id", "date", "element", "value", F.floor(F.col("line_no") / L.STRETCH).alias("stretch"),
     )
-    staged.write.parquet(path)
-    return landed.sparkSession.read.schema(staged.schema).parquet(path)
+    dealt = chosen.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source_file", "stretch")
+    staged = first_landings(dealt, ("stretch", "source_file")).drop("stretch")
+    noted = Observation()
+    staged.observe(noted, F.collect_set(F.year("date")).alias("years")).write.parquet(path)
+    return spark.read.schema(staged.schema).parquet(path), sorted(noted.get["years"])
 
 
 def read_daily(spark: SparkSession, output: str) -> DataFrame:

@@ -93,4 +93,24 @@ def test_observations_are_shuffled_once_for_their_days(spark):
     found = D.corrected_days(spark.createDataFrame(rows, D.OBSERVED.removesuffix(", year int")))
     assert [tuple(r)[:3] for r in found.collect()] == [("S", dt.date(2020, 1, 1), 2.0)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
-    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1
+    assert plan.count("- Sort ") == 1
+
+
+def test_years_are_noted_while_lines_are_staged(spark):
+    lines = ["S,20200101,TMAX,12", "S,20210101,TMAX,-9999", "S,19990101,TAVG,1", "broken", "S,20180101,SNOW,0"]
+    landed = delivery(spark, 1, "a.csv", *lines)
+    staged, years = D._stage_lines(landed.unionByName(landed), fresh_dir(spark, "staged"))
+    assert years == [2018, 2020]
+    assert sorted(r.line_no for r in staged.collect()) == [1, 4, 5]
+    assert D._stage_lines(landed.where("line = 'broken'"), fresh_dir(spark, "staged"))[1] == []
+    assert D._stage_lines(landed.where("false"), fresh_dir(spark, "staged"))[1] == []
+
+
+def test_lines_without_a_file_or_number(spark):
+    out = fresh_dir(spark, "daily-test")
+    at = [dt.datetime(2026, 1, day) for day in (1, 2)]
+    rows = [(None, 1, "S,20200101,TMAX,1", at[0]), ("a.csv", None, "S,20200102,TMAX,2", at[1]), (None, None, None, at[0])]
+    D.update_daily_table(spark.createDataFrame(rows + rows, LANDED_SCHEMA), out)
+    assert [r[1:3] for r in days(spark, out)] == [(dt.date(2020, 1, 1), 1.0), (dt.date(2020, 1, 2), 2.0)]
