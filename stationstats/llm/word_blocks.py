@@ -35,6 +35,9 @@ BLOCK_CHARS = 32_000_000
 #: of one bucket, so the number of buckets follows the corpus.
 BUCKET_CHARS = 4_000_000
 
+#: Packs numbers as small as zlib does, in a fraction of the time, and finds repeats that are far apart.
+NUMBER_CODEC = pa.Codec("zstd", compression_level=3)
+
 BLOCK_SCHEMA = (
     "block bigint, doc_ids array<bigint>, positions array<bigint>, lengths array<bigint>, numbers binary, places binary, "
     "lists array<struct<bucket:int,words:binary,counts:binary>>"
@@ -153,7 +156,8 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
     """Numbers below 2**32 as compressed bytes, small ones in one byte.
 
     First bytes, second bytes and so on are kept apart. A first byte below
-    192 is the number, below 248 it has one more byte, else four more.
+    192 is the number, below 248 it has one more byte, else four more. The size
+    of all these bytes comes first.
     """
     numbers = numbers.astype("<u4", copy=False)
     middle, large = (numbers >= 192) & (numbers < 14528), numbers >= 14528
@@ -163,12 +167,14 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
     second = (numbers[middle] - 192).astype(np.uint8)
     rest = numbers[large].view(np.uint8).reshape(-1, 4).T
     head = np.array([len(numbers), len(second)], "<i8").tobytes()
-    return zlib.compress(head + first.tobytes() + second.tobytes() + rest.tobytes(), 6)
+    octets = head + first.tobytes() + second.tobytes() + rest.tobytes()
+    return len(octets).to_bytes(8, "little") + NUMBER_CODEC.compress(octets, asbytes=True)
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:
     """The numbers that :func:`pack_numbers` was given."""
-    octets = np.frombuffer(zlib.decompress(packed), np.uint8)
+    size = int.from_bytes(packed[:8], "little")
+    octets = np.frombuffer(NUMBER_CODEC.decompress(packed[8:], size), np.uint8)
     n, m = octets[:16].view("<i8").tolist()
     numbers = octets[16 : 16 + n].astype("<u4")
     middle, large = (numbers >= 192) & (numbers < 248), numbers == 248

@@ -63,6 +63,9 @@ def test_packed_numbers_read_back():
     numbers = np.array([0, 191, 192, 14527, 14528, 2**32 - 1, 5], np.uint32)
     assert word_blocks.unpack_numbers(word_blocks.pack_numbers(numbers)).tolist() == numbers.tolist()
     assert word_blocks.unpack_words(word_blocks.pack_pieces([b"", b"ab", b"c"])) == [b"", b"ab", b"c"]
+    # A text that comes again much later takes hardly more space.
+    text = np.random.default_rng(1).integers(0, 190, 100_000)
+    assert len(word_blocks.pack_numbers(np.tile(text, 2))) < 1.1 * len(word_blocks.pack_numbers(text))
 
 
 @pytest.mark.parametrize("limit", [10_000, 7])
